@@ -160,3 +160,32 @@ def run_reviews_lookup_replay(spark: SparkSession, root: str, limit: int | None
         part = appended.select(F.lit(name).alias("log"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def places_enrichment(spark: SparkSession, root: str, fetch, limit: int | None = None, as_of=DEFAULT_AS_OF,
+                      log_folder: str | None = None, partitions: int = 8, pause_s: float = 0.1) -> DataFrame:
+    """Look up each places worklist venue with ``fetch`` (request body -> (status, body))
+    and append the successful answers to the places log; returns the appended rows."""
+    folder = log_folder or run_folder(spark, "places_enrichment")
+    bodies = E.places_request_bodies(run_places_worklist(spark, root, limit, as_of))
+    answers = E.successful(E.call_provider(bodies, "body", fetch, pause_s, partitions))
+    log_path = ensure_response_log(spark, f"{folder}/places_log")
+    return append_responses(spark, answers.select("meta_osm_id", "response"), log_path)
+
+
+def reviews_enrichment(spark: SparkSession, root: str, search_fetch, details_fetch, limit: int | None = None,
+                       as_of=DEFAULT_AS_OF, log_folder: str | None = None, partitions: int = 8,
+                       pause_s: float = 0.02) -> DataFrame:
+    """Search each reviews worklist venue with ``search_fetch``, then fetch the details of
+    the first hit of that same search with ``details_fetch``; both answers are appended to
+    their logs under the venue id. Returns the appended rows with their log name."""
+    folder = log_folder or run_folder(spark, "reviews_enrichment")
+    urls = E.reviews_request_urls(run_reviews_worklist(spark, root, limit, as_of))
+    searches = E.successful(E.call_provider(urls, "search_url", search_fetch, pause_s, partitions))
+    search_path = ensure_response_log(spark, f"{folder}/search_log")
+    logged = append_responses(spark, searches.select("meta_osm_id", "response"), search_path)
+    details = E.successful(E.call_provider(E.details_request_urls(logged), "details_url", details_fetch, pause_s, partitions))
+    details_path = ensure_response_log(spark, f"{folder}/details_log")
+    logged_details = append_responses(spark, details.select("meta_osm_id", "response"), details_path)
+    return logged.select(F.lit("search").alias("log"), "*").unionByName(
+        logged_details.select(F.lit("details").alias("log"), "*"))

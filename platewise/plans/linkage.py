@@ -95,3 +95,32 @@ def run_match_filter(spark: SparkSession, root: str, max_edits: int = L.MAX_EDIT
 def links(spark: SparkSession, root: str, max_edits: int = L.MAX_EDITS) -> DataFrame:
     """The links computed from the raw tables of ``root`` (lazy, nothing written)."""
     return L.link_inspections(candidates(spark, root), max_edits)
+
+
+def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and read it back, cutting the lineage so
+    later readers do not recompute it."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = False, folder: str | None = None,
+                         hot_cell_rows: int | None = None) -> DataFrame:
+    """Flagship: the latest matching inspection, inspection count and history per link.
+
+    Runs the quality checks first (``enforce_gate`` makes a failed check stop the job before
+    any write; otherwise the report is kept with the run), writes the staged venue and
+    inspection tables, computes the links from them and writes the links once; returns the
+    links as read back."""
+    from ..operators.quality import quality_gate, quality_report, report_frame
+    from ..session import run_folder
+
+    folder = folder or run_folder(spark, "link_inspections")
+    venues_raw, inspections_raw = read_raw(spark, root, "venues"), read_raw(spark, root, "inspections")
+    report = quality_gate(quality_report(venues_raw, inspections_raw), enforce=enforce_gate)
+    report_frame(spark, report).write.mode("overwrite").parquet(f"{folder}/quality_report")
+    venues = write_table(spark, S.stage_venues(venues_raw), f"{folder}/staged/venues")
+    inspections = write_table(spark, S.stage_inspections(inspections_raw), f"{folder}/staged/inspections")
+    cands = L.linkage_candidates(S.prepare_venues(venues), S.prepare_inspections(inspections),
+                                 hot_cell_rows=hot_cell_rows)
+    return write_table(spark, L.link_inspections(cands), f"{folder}/links")
