@@ -3,14 +3,18 @@
 
 Points are ``struct<lon: double, lat: double>`` in WGS84 degrees. WKB values are 21-byte
 two-dimensional points. Coordinates move between bytes and doubles through their IEEE-754
-bit patterns (``Double.longBitsToDouble`` / ``doubleToRawLongBits`` and
-``Long.reverseBytes``, called with ``reflect``), so every finite double round-trips bit for
-bit, and each expression references its input once.
+bit patterns with integer and power-of-two arithmetic only, so every finite double
+round-trips bit for bit and the expressions stay inside whole-stage code generation.
+
+The DataFrame helpers :func:`with_points_from_wkb` and :func:`with_wkb_from_points` compute
+the bit patterns as intermediate columns first, so each expression references a plain
+column and the generated code stays small; the Column functions :func:`wkb_to_point` and
+:func:`point_to_wkb` give the same values as single expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sphere radius in metres used for every distance (the mean Earth radius).
@@ -19,25 +23,18 @@ EARTH_RADIUS_M = 6371008.8
 WKB_POINT_LE_HEADER = "0101000000"  # byte order 1 (little-endian), geometry type 1
 WKB_POINT_BE_HEADER = "0000000001"  # byte order 0 (big-endian), geometry type 1
 
+_TWO_52 = 4503599627370496.0  # 2**52
+_MANTISSA_MASK = (1 << 52) - 1
+_MIN_NORMAL = 2.2250738585072014e-308  # smallest positive normal double
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _static_call(cls: str, method: str, arg: Column) -> Column:
-    return F.reflect(F.lit(cls), F.lit(method), arg)
-
-
-def _reverse_bytes(bits: Column) -> Column:
-    return _static_call("java.lang.Long", "reverseBytes", bits).cast("bigint")
-
-
-def _bits_to_double(bits: Column) -> Column:
-    return _static_call("java.lang.Double", "longBitsToDouble", bits).cast("double")
-
-
-def _double_to_bits(value: Column) -> Column:
-    return _static_call("java.lang.Double", "doubleToRawLongBits", value).cast("bigint")
+def _swap_bytes(hex16: Column) -> Column:
+    """Reverse the byte order of a 16-character hex string (8 bytes)."""
+    return F.concat(*[F.substring(hex16, 15 - 2 * i, 2) for i in range(8)])
 
 
 def is_wkb_point(c) -> Column:
@@ -47,29 +44,106 @@ def is_wkb_point(c) -> Column:
     return (F.octet_length(b) == 21) & head.isin(WKB_POINT_LE_HEADER, WKB_POINT_BE_HEADER)
 
 
-def _coordinate(b: Column, offset: int, little: Column) -> Column:
-    bits = F.conv(F.hex(F.substring(b, offset, 8)), 16, -10).cast("bigint")
-    return _bits_to_double(F.when(little, _reverse_bytes(bits)).otherwise(bits))
+def wkb_coordinate_bits(c, offset: int) -> Column:
+    """IEEE-754 bits (as bigint) of the double at byte ``offset`` (6 for x, 14 for y) of a
+    WKB point, honouring its byte-order flag."""
+    b = _col(c)
+    raw = F.hex(F.substring(b, offset, 8))
+    little = F.substring(b, 1, 1) == F.unhex(F.lit("01"))
+    return F.conv(F.when(little, _swap_bytes(raw)).otherwise(raw), 16, -10).cast("bigint")
+
+
+def bits_to_double(bits) -> Column:
+    """The double whose IEEE-754 bit pattern is ``bits``: sign x (mantissa + implicit bit)
+    x 2^(exponent - 1075), with subnormals, infinities and NaN."""
+    x = _col(bits)
+    exponent = F.shiftright(x, 52).bitwiseAND(F.lit(0x7FF))
+    mantissa = x.bitwiseAND(F.lit(_MANTISSA_MASK)).cast("double")
+    sign = F.when(x < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    finite = sign * (mantissa + F.lit(_TWO_52) * F.signum(exponent)) * F.pow(F.lit(2.0), F.greatest(exponent, F.lit(1)) - 1075)
+    special = F.when(mantissa == 0, sign * F.lit(float("inf"))).otherwise(F.lit(float("nan")))
+    return F.when(exponent == 0x7FF, special).otherwise(finite)
+
+
+def binary_exponent(v) -> Column:
+    """floor(log2(|v|)) computed exactly (log2 can be off by one next to a power of two)."""
+    a = F.abs(_col(v))
+    guess = F.floor(F.log2(F.greatest(a, F.lit(_MIN_NORMAL)))).cast("int")
+    return (guess - F.when(F.pow(F.lit(2.0), guess) > a, 1).otherwise(0)
+            + F.when(F.pow(F.lit(2.0), guess + 1) <= a, 1).otherwise(0))
+
+
+def double_to_hex(v, exponent) -> Column:
+    """Big-endian IEEE-754 hex (16 characters) of a finite double ``v`` whose exact binary
+    exponent is ``exponent`` (see :func:`binary_exponent`)."""
+    v, e = _col(v), _col(exponent)
+    a = F.abs(v)
+    negative = F.when((v < 0) | ((v == 0) & v.cast("string").startswith("-")), 2048).otherwise(0)  # keeps -0.0
+    normal = a >= F.lit(_MIN_NORMAL)
+    biased = F.when(normal, e + 1023).otherwise(0)
+    scaled = F.when(normal, a / F.pow(F.lit(2.0), e) - 1.0).otherwise(a * F.pow(F.lit(2.0), F.lit(1022)))
+    mantissa = (scaled * F.lit(_TWO_52)).cast("bigint")
+    return F.concat(
+        F.lpad(F.conv((biased + negative).cast("string"), 10, 16), 3, "0"),
+        F.lpad(F.conv(mantissa.cast("string"), 10, 16), 13, "0"),
+    )
 
 
 def wkb_to_point(c) -> Column:
     """Decode a WKB point into ``struct<lon, lat>``; NULL for NULL or non-point input."""
     b = _col(c)
-    little = F.substring(b, 1, 1) == F.unhex(F.lit("01"))
-    point = F.struct(_coordinate(b, 6, little).alias("lon"), _coordinate(b, 14, little).alias("lat"))
+    point = F.struct(bits_to_double(wkb_coordinate_bits(b, 6)).alias("lon"),
+                     bits_to_double(wkb_coordinate_bits(b, 14)).alias("lat"))
     return F.when(is_wkb_point(b), point)
 
 
-def _little_endian_hex(value: Column) -> Column:
-    return F.lpad(F.hex(_reverse_bytes(_double_to_bits(value))), 16, "0")
-
-
 def point_to_wkb(c) -> Column:
     """Encode ``struct<lon, lat>`` as 21-byte little-endian WKB: an exact identity of the
     point, used as a grouping and join key. NULL for a NULL point or coordinate."""
     p = _col(c)
-    body = F.concat(F.lit(WKB_POINT_LE_HEADER), _little_endian_hex(p["lon"]), _little_endian_hex(p["lat"]))
-    return F.when(p["lon"].isNotNull() & p["lat"].isNotNull(), F.unhex(body))
+    lon, lat = p["lon"], p["lat"]
+    body = F.concat(F.lit(WKB_POINT_LE_HEADER), _swap_bytes(double_to_hex(lon, binary_exponent(lon))),
+                    _swap_bytes(double_to_hex(lat, binary_exponent(lat))))
+    return F.when(lon.isNotNull() & lat.isNotNull(), F.unhex(body))
+
+
+def with_points_from_wkb(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Replace or add point columns decoded from WKB columns (``{target: source}``)."""
+    bits = {}
+    for target, source in columns.items():
+        bits[f"_{target}_ok"] = is_wkb_point(source)
+        bits[f"_{target}_x"] = wkb_coordinate_bits(source, 6)
+        bits[f"_{target}_y"] = wkb_coordinate_bits(source, 14)
+    staged = df.withColumns(bits)
+    points = {
+        target: F.when(F.col(f"_{target}_ok"), F.struct(bits_to_double(f"_{target}_x").alias("lon"),
+                                                         bits_to_double(f"_{target}_y").alias("lat")))
+        for target in columns
+    }
+    return staged.withColumns(points).drop(*bits)
+
+
+def with_wkb_from_points(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add little-endian WKB columns encoding point columns (``{target: source}``)."""
+    exps = {}
+    for target, source in columns.items():
+        exps[f"_{target}_ex"] = binary_exponent(F.col(source)["lon"])
+        exps[f"_{target}_ey"] = binary_exponent(F.col(source)["lat"])
+    staged = df.withColumns(exps)
+    hexes = {}
+    for target, source in columns.items():
+        hexes[f"_{target}_hx"] = double_to_hex(F.col(source)["lon"], f"_{target}_ex")
+        hexes[f"_{target}_hy"] = double_to_hex(F.col(source)["lat"], f"_{target}_ey")
+    staged = staged.withColumns(hexes)
+    out = {
+        target: F.when(
+            F.col(source)["lon"].isNotNull() & F.col(source)["lat"].isNotNull(),
+            F.unhex(F.concat(F.lit(WKB_POINT_LE_HEADER), _swap_bytes(F.col(f"_{target}_hx")),
+                             _swap_bytes(F.col(f"_{target}_hy")))),
+        )
+        for target, source in columns.items()
+    }
+    return staged.withColumns(out).drop(*exps, *hexes)
 
 
 def make_point(lon, lat) -> Column:

@@ -148,8 +148,9 @@ def _latest_order(max_edits: int) -> Column:
 def link_inspections(candidates: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """One row per K with no NULL part that has a passing candidate: the latest passing
     candidate, the count of dated candidates and the history over all candidates of K."""
-    keyed = candidates.where(F.col(LINK_KEY[0]).isNotNull() & F.col(LINK_KEY[2]).isNotNull()
-                             & F.col(LINK_KEY[1]).isNotNull() & F.col(LINK_KEY[3]).isNotNull())
+    # Candidates always have both points, so their point bytes are never NULL; only the
+    # names can be.
+    keyed = candidates.where(F.col(LINK_KEY[0]).isNotNull() & F.col(LINK_KEY[2]).isNotNull())
     per_date = _per_date_grade(keyed, {"_best": F.min(_latest_order(max_edits))})
     per_key = per_date.groupBy(*LINK_KEY).agg(*_history_aggs(), F.min("_best").alias("_best"))
     best = per_key.where(F.col("_best").isNotNull())

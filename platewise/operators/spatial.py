@@ -29,14 +29,13 @@ MAX_BROADCAST_HOT_CELLS = 100_000
 _CELL = ("_cx", "_cy", "_cz")
 
 
-def _valid_point(c: str):
-    return F.col(c).isNotNull() & F.col(c)["lon"].isNotNull() & F.col(c)["lat"].isNotNull()
-
-
 def _with_xyz(df: DataFrame, point: str) -> DataFrame:
-    # Materialise the 3-D coordinates once so that cell expressions reference plain columns.
+    # The 3-D coordinates become columns so that cell expressions reference plain columns.
+    # A NULL point or coordinate gives NULL cells, which neither explode nor equi-join, so
+    # no filter on the point is needed (a filter would be pushed below the projection that
+    # decodes the point and repeat the decoding in its condition).
     x, y, z = to_cartesian(point)
-    return df.where(_valid_point(point)).withColumns({"_x": x, "_y": y, "_z": z})
+    return df.withColumns({"_x": x, "_y": y, "_z": z})
 
 
 def _with_home(df: DataFrame, point: str, side: float) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.geo import point_to_wkb, rounded_latitude, rounded_longitude, wkb_to_point
+from ..functions.geo import rounded_latitude, rounded_longitude, with_points_from_wkb, with_wkb_from_points
 from ..functions.json import json_scalar
 from ..functions.text import full_address, normalize_name, safe_cast, strict_cast, trim_text
 from ..schemas import INSPECTION_COLUMNS, VENUE_COLUMNS
@@ -27,11 +27,14 @@ def _text(df: DataFrame, name: str) -> Column:
     return c if isinstance(df.schema[name].dataType, T.StringType) else c.cast("string")
 
 
-def _point(df: DataFrame, name: str) -> Column:
+def _decoded(df: DataFrame, name: str) -> tuple[DataFrame, Column]:
+    """The frame with a decoded ``_<name>_point`` column (from WKB or an existing struct)."""
     dtype = df.schema[name].dataType
+    target = f"_{name}_point"
     if isinstance(dtype, T.StructType):
-        return F.struct(F.col(name)["lon"].cast("double").alias("lon"), F.col(name)["lat"].cast("double").alias("lat"))
-    return wkb_to_point(name)
+        return df.withColumn(target, F.struct(F.col(name)["lon"].cast("double").alias("lon"),
+                                              F.col(name)["lat"].cast("double").alias("lat"))), F.col(target)
+    return with_points_from_wkb(df, {target: name}), F.col(target)
 
 
 def _safe_number(df: DataFrame, name: str, data_type: str) -> Column:
@@ -42,6 +45,7 @@ def _safe_number(df: DataFrame, name: str, data_type: str) -> Column:
 def stage_venues(raw: DataFrame) -> DataFrame:
     """Trim every text column except ``capacity``; safe-cast ``stars`` to double and the
     area codes and venue id to bigint; decode the point. One row per input row."""
+    raw, point = _decoded(raw, "meta_geo_point")
     cols = []
     for name in VENUE_COLUMNS:
         if name in VENUE_DOUBLE_COLUMNS:
@@ -51,7 +55,7 @@ def stage_venues(raw: DataFrame) -> DataFrame:
         elif name in VENUE_PASSTHROUGH_COLUMNS:
             c = F.col(name)
         elif name == "meta_geo_point":
-            c = _point(raw, name)
+            c = point
         else:
             c = trim_text(_text(raw, name))
         cols.append(c.alias(name))
@@ -75,6 +79,7 @@ def stage_inspections(raw: DataFrame) -> DataFrame:
     """Trim every text column; turn the inspection instant into its UTC date; cast the
     grade code to bigint strictly (a value that does not cast fails the job); decode the
     point. One row per input row."""
+    raw, point = _decoded(raw, "geores")
     cols = []
     for name in INSPECTION_COLUMNS:
         if name == "date_inspection":
@@ -82,7 +87,7 @@ def stage_inspections(raw: DataFrame) -> DataFrame:
         elif name == "app_code_synthese_eval_sanit":
             c = strict_cast(name, "bigint", name)
         elif name == "geores":
-            c = _point(raw, name)
+            c = point
         else:
             c = trim_text(_text(raw, name))
         cols.append(c.alias(name))
@@ -92,24 +97,24 @@ def stage_inspections(raw: DataFrame) -> DataFrame:
 def prepare_venues(staged: DataFrame, types=VENUE_TYPES) -> DataFrame:
     """Restaurant and fast-food venues (exact, case-sensitive type match) with their
     matching key, rounded coordinates and WKB point bytes."""
-    return staged.where(F.col("type").isin(*types)).withColumns({
+    kept = staged.where(F.col("type").isin(*types)).withColumns({
         "normalized_name": normalize_name("name"),
         "meta_geo_point_latitude": rounded_latitude("meta_geo_point"),
         "meta_geo_point_longitude": rounded_longitude("meta_geo_point"),
-        "meta_geo_point_binary": point_to_wkb("meta_geo_point"),
     })
+    return with_wkb_from_points(kept, {"meta_geo_point_binary": "meta_geo_point"})
 
 
 def prepare_inspections(staged: DataFrame, category: str = INSPECTION_CATEGORY) -> DataFrame:
     """Restaurant inspections (exact category match) with their matching key, full address,
     rounded coordinates and WKB point bytes."""
-    return staged.where(F.col("filtre") == category).withColumns({
+    kept = staged.where(F.col("filtre") == category).withColumns({
         "normalized_app_libelle_etablissement": normalize_name("app_libelle_etablissement"),
         "full_address": full_address("adresse_2_ua", "code_postal", "libelle_commune"),
         "geores_latitude": rounded_latitude("geores"),
         "geores_longitude": rounded_longitude("geores"),
-        "geores_binary": point_to_wkb("geores"),
     })
+    return with_wkb_from_points(kept, {"geores_binary": "geores"})
 
 
 PLACES_FIELDS = {

@@ -32,9 +32,17 @@ def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
     return df.select(*columns)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores (a small
+    table in one file), so the per-row cleaning work runs on every core. Large inputs
+    already split into many partitions and are left as they are, with no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Raw venues or inspections from ``root/<name>.parquet``, checked and in column order."""
-    return require_columns(scan_snapshot(spark, table_path(root, name)), REQUIRED_COLUMNS[name], name)
+    return spread_small_input(require_columns(scan_snapshot(spark, table_path(root, name)), REQUIRED_COLUMNS[name], name))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,7 +57,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A response log; an absent log reads as empty with the log schema."""
     if not _exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.parquet(path).select(*[f.name for f in LOG_SCHEMA.fields])
+    return spread_small_input(spark.read.parquet(path).select(*[f.name for f in LOG_SCHEMA.fields]))
 
 
 def read_logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:

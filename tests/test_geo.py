@@ -6,7 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from platewise.functions.geo import haversine_m, is_wkb_point, point_to_wkb, wkb_to_point
+from platewise.functions.geo import (
+    haversine_m,
+    is_wkb_point,
+    point_to_wkb,
+    with_points_from_wkb,
+    with_wkb_from_points,
+    wkb_to_point,
+)
 from platewise.operators.spatial import distance_join
 
 VECTOR = bytes.fromhex("0101000000a835cd3b4ed1024076e09c11a56d4840")
@@ -19,18 +26,21 @@ def test_known_vector(spark):
     assert bytes(row.w) == VECTOR
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.floats(allow_nan=False, allow_infinity=False),
-                          st.floats(allow_nan=False, allow_infinity=False)), min_size=1, max_size=50))
+                          st.floats(allow_nan=False, allow_infinity=False)), min_size=20, max_size=200))
 def test_wkb_round_trip_is_exact(spark, points):
+    points = points + [(0.0, -0.0), (5e-324, -2.2250738585072014e-308), (1.7976931348623157e308, 0.1)]
     rows = [(struct.pack("<BIdd", 1, 1, x, y),) for x, y in points] + [(struct.pack(">BIdd", 0, 1, 1.5, -2.25),)]
     df = spark.createDataFrame(rows, "b binary")
-    out = df.select(wkb_to_point("b").alias("p")).select("p.lon", "p.lat", point_to_wkb("p").alias("w")).collect()
+    decoded = with_points_from_wkb(df, {"p": "b"})
+    out = with_wkb_from_points(decoded, {"w": "p"}).select("p.lon", "p.lat", "w").collect()
     for (b,), r in zip(rows[:-1], out[:-1]):
         x, y = struct.unpack("<dd", b[5:])
         assert struct.pack("<d", r.lon) == struct.pack("<d", x) and struct.pack("<d", r.lat) == struct.pack("<d", y)
         assert bytes(r.w) == b
     assert (out[-1].lon, out[-1].lat) == (1.5, -2.25)
+    assert bytes(out[-1].w) == struct.pack("<BIdd", 1, 1, 1.5, -2.25)
 
 
 def test_non_points(spark):
