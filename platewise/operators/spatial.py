@@ -38,14 +38,29 @@ def _with_xyz(df: DataFrame, point: str) -> DataFrame:
     return df.withColumns({"_x": x, "_y": y, "_z": z})
 
 
+# A row without a point gets a cell far outside the grid, different on the two sides, so
+# it never matches. Keeping the cell columns non-NULL stops Spark from inferring NOT NULL
+# filters on them, which it would push below the projections and evaluate the point
+# decoding a second time in the scan stage.
+_NO_CELL = -(1 << 62)
+
+
+def _no_cell(side_tag: int):
+    return {"_cx": F.lit(_NO_CELL), "_cy": F.lit(0).cast("bigint"), "_cz": F.lit(side_tag).cast("bigint")}
+
+
 def _with_home(df: DataFrame, point: str, side: float) -> DataFrame:
-    cells = {n: F.floor(F.col(a) / side) for n, a in zip(_CELL, ("_x", "_y", "_z"))}
-    return _with_xyz(df, point).withColumns(cells).drop("_x", "_y", "_z")
+    xyz = _with_xyz(df, point)
+    missing = _no_cell(2)
+    cells = {n: F.coalesce(F.floor(F.col(a) / side), missing[n]) for n, a in zip(_CELL, ("_x", "_y", "_z"))}
+    return xyz.withColumns(cells).drop("_x", "_y", "_z")
 
 
 def _with_reach(df: DataFrame, point: str, side: float, reach: float) -> DataFrame:
     cells = reach_cells_xyz(F.col("_x"), F.col("_y"), F.col("_z"), side, reach)
-    exploded = _with_xyz(df, point).withColumn("_cell", F.explode(cells)).drop("_x", "_y", "_z")
+    missing = F.array(F.struct(*[c.alias(n[1:]) for n, c in _no_cell(1).items()]))
+    xyz = _with_xyz(df, point).withColumn("_cell", F.explode(F.coalesce(cells, missing)))
+    exploded = xyz.drop("_x", "_y", "_z")
     return exploded.withColumns({n: F.col("_cell")[f] for n, f in zip(_CELL, ("cx", "cy", "cz"))}).drop("_cell")
 
 
