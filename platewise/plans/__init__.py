@@ -2,3 +2,11 @@
 ``inspections.parquet``, ``places_log.parquet``, ``search_log.parquet``,
 ``details_log.parquet``). Every ``run_*`` function takes ``(spark, root)`` plus optional
 parameters and returns a DataFrame."""
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """The text of a DuckDB query kept next to the jobs (``<name>.sql``), stating what a job
+    returns over the raw tables registered as views under their names."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()

@@ -19,6 +19,10 @@ from ..schemas import LOG_COLUMNS, LOG_SCHEMA
 from .tables import _exists
 
 
+# Fetch times are written to JSON with all six fractional digits (the default keeps three).
+_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 class NullFieldError(ValueError):
     """A log row lacks one of its required fields."""
 
@@ -86,7 +90,7 @@ def upsert_payload_archive(spark: SparkSession, logs: dict[str, DataFrame], arch
     fresh = latest_payloads(logs)
     merged = fresh if previous is None else latest_payloads_from(previous.unionByName(fresh))
     version = f"{archive.rstrip('/')}/v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    merged.write.partitionBy("log").mode("overwrite").json(version)
+    merged.write.partitionBy("log").mode("overwrite").option("timestampNTZFormat", _NTZ_FORMAT).json(version)
     spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(
         f"{archive.rstrip('/')}/CURRENT")
     return read_payload_archive(spark, archive)
@@ -104,5 +108,5 @@ def read_payload_archive(spark: SparkSession, archive: str) -> DataFrame | None:
         return None
     version = spark.read.text(pointer).first()[0]
     schema = "meta_osm_id bigint, response string, created_at timestamp_ntz, log string"
-    return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(version) \
+    return spark.read.schema(schema).option("timestampNTZFormat", _NTZ_FORMAT).json(version) \
         .select("log", "meta_osm_id", "response", "created_at")
