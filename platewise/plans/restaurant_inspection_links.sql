@@ -31,8 +31,11 @@ passing AS (
            OR osm_ffs__siret = ea__siret
            OR ea__normalized_app_libelle_etablissement IS NULL
            OR edit_distance__osm_ffs_nn__ea_nale <= 3)
+),
+links AS (
+    SELECT p.* EXCLUDE (rn), h.nombre_controles_sanitaires, h.controles_sanitaires
+    FROM passing p
+    JOIN history h USING (osm_ffs__name, osm_ffs__meta_geo_point_binary, ea__app_libelle_etablissement, ea__geores_binary)
+    WHERE p.rn = 1
 )
-SELECT p.* EXCLUDE (rn), h.nombre_controles_sanitaires, h.controles_sanitaires
-FROM passing p
-JOIN history h USING (osm_ffs__name, osm_ffs__meta_geo_point_binary, ea__app_libelle_etablissement, ea__geores_binary)
-WHERE p.rn = 1
+SELECT * FROM links
