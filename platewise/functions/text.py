@@ -9,9 +9,15 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode whitespace (Java's White_Space class, which covers
-# tab, newline, no-break space and the ideographic space).
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad through hair space,
+# line separator, paragraph separator, narrow no-break space, medium mathematical space
+# and ideographic space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Plain decimal text accepted by the safe casts: an optional sign, ASCII digits and,
 # for fractional targets, an optional fraction.
@@ -28,7 +34,7 @@ def _col(c) -> Column:
 
 def trim_text(c) -> Column:
     """Strip leading and trailing Unicode whitespace; blank text becomes '' (never NULL)."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def is_integer_text(c) -> Column:
