@@ -11,7 +11,11 @@ from ..operators import staging as S
 from ..operators.spatial import distance_join
 from ..sources.tables import read_raw
 
-# A cube whose home side holds more rows than this is salted over several tasks.
+# Geocoders put many records on one fallback point or town centre, so one cube of the
+# distance join can hold a large share of a national table. Adaptive execution's skew-join
+# handling (on in sessions from platewise.session.build_session) splits such partitions at
+# run time. Passing hot_cell_rows=HOT_CELL_ROWS instead salts every cube whose inspection
+# side holds more rows than this, at the cost of one extra pass over that side.
 HOT_CELL_ROWS = 250_000
 
 
@@ -31,8 +35,9 @@ def prepared_inspections(spark: SparkSession, root: str) -> DataFrame:
     return S.prepare_inspections(staged_inspections(spark, root))
 
 
-def candidates(spark: SparkSession, root: str, meters: float = 30.0) -> DataFrame:
-    return L.linkage_candidates(prepared_venues(spark, root), prepared_inspections(spark, root), meters)
+def candidates(spark: SparkSession, root: str, meters: float = 30.0, hot_cell_rows: int | None = None) -> DataFrame:
+    return L.linkage_candidates(prepared_venues(spark, root), prepared_inspections(spark, root), meters,
+                                hot_cell_rows=hot_cell_rows)
 
 
 def run_stage_venues(spark: SparkSession, root: str) -> DataFrame:
