@@ -129,3 +129,17 @@ def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = Fa
     cands = L.linkage_candidates(S.prepare_venues(venues), S.prepare_inspections(inspections),
                                  hot_cell_rows=hot_cell_rows)
     return write_table(spark, L.link_inspections(cands), f"{folder}/links")
+
+
+def run_link_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per venue department: restaurant venues with a location, how many of them link to at
+    least one inspection, and the linked share. A falling share flags geocoding or naming
+    drift in either source before it reaches the paid lookups."""
+    venues = prepared_venues(spark, root).where(F.col("meta_geo_point").isNotNull())
+    located = venues.groupBy(F.col("meta_name_dep").alias("department")).agg(
+        F.count_distinct("meta_osm_id").alias("venues"))
+    linked = links(spark, root).groupBy(F.col(L.OSM + "meta_name_dep").alias("department")).agg(
+        F.count_distinct(L.VENUE_ID).alias("linked_venues"))
+    out = located.join(linked, located["department"].eqNullSafe(linked["department"]), "left").select(
+        located["department"], "venues", F.coalesce("linked_venues", F.lit(0)).alias("linked_venues"))
+    return out.withColumn("linked_share", F.when(F.col("venues") > 0, F.col("linked_venues") / F.col("venues")))
