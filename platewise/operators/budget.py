@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A rank table of at most this many ids is broadcast to the eligible rows; larger budgets
@@ -97,8 +97,7 @@ def rank_within_budget(eligible: DataFrame, key: str, budget: float, rank_col: s
     return eligible.join(ranks, eligible[key].eqNullSafe(ranks[key]), "inner").drop(ranks[key])
 
 
-def worklist(links: DataFrame, log: DataFrame, as_of, limit: float, key: str, columns, halve: bool = False,
-             spark: SparkSession | None = None) -> DataFrame:
+def worklist(links: DataFrame, log: DataFrame, as_of, limit: float, key: str, columns, halve: bool = False) -> DataFrame:
     """Link rows not logged this month, within the remaining budget, with their rank.
 
     Reads one scalar (the remaining budget) on the driver; everything else stays lazy."""

@@ -22,7 +22,7 @@ from ..operators import staging as S
 from ..session import run_folder
 from ..sources import logs as LG
 from ..sources import snapshots as SN
-from ..sources.tables import _exists, read_logs, scan_snapshot, table_path
+from ..sources.tables import path_exists, read_logs, scan_snapshot, table_path
 from .enrichment import places_worklist, reviews_worklist
 
 Fetch = Callable[[str], tuple[int, str]]
@@ -53,7 +53,7 @@ class DailyRefresh:
         return "/".join([self.ws, *parts])
 
     def _done(self, path: str) -> bool:
-        return _exists(self.spark, f"{path}/_SUCCESS")
+        return path_exists(self.spark, f"{path}/_SUCCESS")
 
     def _step(self, name: str, path: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write ``build()`` to ``path`` unless a committed copy exists; read it back."""

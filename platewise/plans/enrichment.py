@@ -13,7 +13,7 @@ from ..operators import mart as M
 from ..operators import staging as S
 from ..sources.logs import append_responses, ensure_response_log, read_log_table, upsert_payload_archive
 from ..sources.tables import read_log, read_logs, table_path
-from ..session import run_folder
+from ..session import checkpoint_root, run_folder
 from .linkage import links
 
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
@@ -72,7 +72,6 @@ def _links_once(spark: SparkSession, root: str) -> DataFrame:
 def run_places_worklist(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lowest-id linked venues not looked up at the places provider this month, within the
     remaining budget."""
-    from ..session import checkpoint_root
     checkpoint_root(spark)
     return places_worklist(spark, _links_once(spark, root), _log(spark, root, "places"), limit, as_of)
 
@@ -80,7 +79,6 @@ def run_places_worklist(spark: SparkSession, root: str, limit: int | None = None
 def run_reviews_worklist(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lowest-id linked venues not searched at the reviews provider this month, within half
     the budget."""
-    from ..session import checkpoint_root
     checkpoint_root(spark)
     return reviews_worklist(spark, _links_once(spark, root), _log(spark, root, "search"), limit, as_of)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import LOG_COLUMNS, LOG_SCHEMA
-from .tables import _exists
+from .tables import path_exists
 
 
 # Fetch times are written to JSON with all six fractional digits (the default keeps three).
@@ -29,14 +29,14 @@ class NullFieldError(ValueError):
 
 def ensure_response_log(spark: SparkSession, path: str) -> str:
     """Create an empty log at ``path`` if there is none; existing rows stay."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(f"{path.rstrip('/')}/batch=init")
     return path
 
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a log written by :func:`append_responses` (or a plain Parquet log)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
@@ -104,7 +104,7 @@ def latest_payloads_from(rows: DataFrame) -> DataFrame:
 
 def read_payload_archive(spark: SparkSession, archive: str) -> DataFrame | None:
     pointer = f"{archive.rstrip('/')}/CURRENT"
-    if not _exists(spark, pointer):
+    if not path_exists(spark, pointer):
         return None
     version = spark.read.text(pointer).first()[0]
     schema = "meta_osm_id bigint, response string, created_at timestamp_ntz, log string"

@@ -45,7 +45,8 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread_small_input(require_columns(scan_snapshot(spark, table_path(root, name)), REQUIRED_COLUMNS[name], name))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a local path or a Hadoop file-system URI exists."""
     if "://" not in path:
         return os.path.exists(path)
     jvm = spark.sparkContext._jvm
@@ -55,7 +56,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A response log; an absent log reads as empty with the log schema."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
     return spread_small_input(spark.read.parquet(path).select(*[f.name for f in LOG_SCHEMA.fields]))
 

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from platewise.operators import quality as Q
 from platewise.plans.daily import DailyRefresh
