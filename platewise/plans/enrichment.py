@@ -14,7 +14,7 @@ from ..operators import staging as S
 from ..sources.logs import append_responses, ensure_response_log, read_log_table, upsert_payload_archive
 from ..sources.tables import read_log, read_logs, table_path
 from ..session import checkpoint_root, run_folder
-from .linkage import links
+from .linkage import links, write_table
 
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
 DEFAULT_RUN_AT = dt.datetime(2025, 1, 15, 12, 0, 0)
@@ -105,25 +105,36 @@ def run_search_first_hits(spark: SparkSession, root: str) -> DataFrame:
     return E.search_first_hits(_log(spark, root, "search"))
 
 
-def run_stage_places(spark: SparkSession, root: str) -> DataFrame:
-    """Rating, map link, rating count and display name per logged places response."""
-    return S.stage_places(_log(spark, root, "places"))
+def run_stage_places(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rating, map link, rating count and display name per logged places response, written
+    as the staged places table; returns the table."""
+    target = f"{folder or run_folder(spark, 'stage_places')}/staged/places"
+    return write_table(spark, S.stage_places(_log(spark, root, "places")), target)
 
 
-def run_stage_details(spark: SparkSession, root: str) -> DataFrame:
-    """Name, web link, rating and review count per logged details response."""
-    return S.stage_details(_log(spark, root, "details"))
+def run_stage_details(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Name, web link, rating and review count per logged details response, written as the
+    staged details table; returns the table."""
+    target = f"{folder or run_folder(spark, 'stage_details')}/staged/details"
+    return write_table(spark, S.stage_details(_log(spark, root, "details")), target)
 
 
-def run_restaurant_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Every link with the fields of every logged places and details response."""
-    return M.restaurant_mart(links(spark, root), run_stage_places(spark, root), run_stage_details(spark, root))
+def run_restaurant_mart(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every link with the fields of every logged places and details response. Writes the
+    staged places and details tables and the mart table; returns the mart."""
+    folder = folder or run_folder(spark, "restaurant_mart")
+    places = run_stage_places(spark, root, folder)
+    details = run_stage_details(spark, root, folder)
+    return write_table(spark, M.restaurant_mart(links(spark, root), places, details), f"{folder}/mart")
 
 
-def run_restaurant_mart_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Every link once, with its venue's latest places and details fields."""
-    return M.restaurant_mart_latest(links(spark, root), _log(spark, root, "places"), _log(spark, root, "details"),
+def run_restaurant_mart_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every link once, with its venue's latest places and details fields; writes the mart
+    table and returns it."""
+    folder = folder or run_folder(spark, "restaurant_mart_latest")
+    mart = M.restaurant_mart_latest(links(spark, root), _log(spark, root, "places"), _log(spark, root, "details"),
                                     S.stage_places, S.stage_details)
+    return write_table(spark, mart, f"{folder}/mart")
 
 
 def run_places_lookup_replay(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF,

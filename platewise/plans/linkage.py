@@ -42,14 +42,26 @@ def candidates(spark: SparkSession, root: str, meters: float = 30.0, hot_cell_ro
                                 hot_cell_rows=hot_cell_rows)
 
 
-def run_stage_venues(spark: SparkSession, root: str) -> DataFrame:
-    """Raw venues, trimmed and typed."""
-    return staged_venues(spark, root)
+def _gate_then_stage(spark: SparkSession, root: str, table: str, enforce_gate: bool, folder: str | None) -> DataFrame:
+    folder = folder or run_folder(spark, f"stage_{table}")
+    venues_raw, inspections_raw = read_raw(spark, root, "venues"), read_raw(spark, root, "inspections")
+    report = quality_gate(quality_report(venues_raw, inspections_raw), enforce=enforce_gate)
+    report_frame(spark, report).write.mode("overwrite").parquet(f"{folder}/quality_report")
+    staged = S.stage_venues(venues_raw) if table == "venues" else S.stage_inspections(inspections_raw)
+    return write_table(spark, staged, f"{folder}/staged/{table}")
+
+
+def run_stage_venues(spark: SparkSession, root: str, enforce_gate: bool = False, folder: str | None = None) -> DataFrame:
+    """Raw venues, trimmed and typed, written as the staged venue table after the quality
+    checks (``enforce_gate`` blocks the write when a check fails); returns the table."""
+    return _gate_then_stage(spark, root, "venues", enforce_gate, folder)
 
 
-def run_stage_inspections(spark: SparkSession, root: str) -> DataFrame:
-    """Raw inspections, trimmed and typed."""
-    return staged_inspections(spark, root)
+def run_stage_inspections(spark: SparkSession, root: str, enforce_gate: bool = False,
+                          folder: str | None = None) -> DataFrame:
+    """Raw inspections, trimmed and typed (a grade code that does not cast fails the job),
+    written as the staged inspection table after the quality checks; returns the table."""
+    return _gate_then_stage(spark, root, "inspections", enforce_gate, folder)
 
 
 def run_prepare_venues(spark: SparkSession, root: str) -> DataFrame:
@@ -111,16 +123,12 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = False, folder: str | None = None,
-                         hot_cell_rows: int | None = None) -> DataFrame:
-    """Flagship: the latest matching inspection, inspection count and history per link.
+def link_job(spark: SparkSession, venues_raw: DataFrame, inspections_raw: DataFrame, folder: str,
+             enforce_gate: bool = False, hot_cell_rows: int | None = None) -> DataFrame:
+    """Quality checks, staged tables and links written under ``folder``; returns the links.
 
-    Runs the quality checks first (``enforce_gate`` makes a failed check stop the job before
-    any write; otherwise the report is kept with the run), writes the staged venue and
-    inspection tables, computes the links from them and writes the links once; returns the
-    links as read back."""
-    folder = folder or run_folder(spark, "link_inspections")
-    venues_raw, inspections_raw = read_raw(spark, root, "venues"), read_raw(spark, root, "inspections")
+    A failed check stops the job before any write when ``enforce_gate`` is set; otherwise
+    the report is kept with the run."""
     report = quality_gate(quality_report(venues_raw, inspections_raw), enforce=enforce_gate)
     report_frame(spark, report).write.mode("overwrite").parquet(f"{folder}/quality_report")
     venues = write_table(spark, S.stage_venues(venues_raw), f"{folder}/staged/venues")
@@ -130,6 +138,18 @@ def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = Fa
     return write_table(spark, L.link_inspections(cands), f"{folder}/links")
 
 
+def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = False, folder: str | None = None,
+                         hot_cell_rows: int | None = None) -> DataFrame:
+    """Flagship: the latest matching inspection, inspection count and history per link.
+
+    Runs the quality checks first (``enforce_gate`` makes a failed check stop the job before
+    any write), writes the staged venue and inspection tables, computes the links from them
+    and writes the links once; returns the links as read back."""
+    folder = folder or run_folder(spark, "link_inspections")
+    return link_job(spark, read_raw(spark, root, "venues"), read_raw(spark, root, "inspections"), folder,
+                    enforce_gate, hot_cell_rows)
+
+
 def run_link_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per venue department: restaurant venues with a location, how many of them link to at
     least one inspection, and the linked share. A falling share flags geocoding or naming

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ..operators import quality as Q
 from ..sources import logs as LG
 from ..sources import snapshots as SN
-from ..sources.tables import read_logs, scan_snapshot, table_path
 from ..session import run_folder
+from ..sources.tables import read_logs, read_raw, scan_snapshot, table_path
+from .linkage import link_job
 
 VENUE_RUN_DATE = dt.date(2025, 1, 13)
 INSPECTION_RUN_DATE = dt.date(2025, 1, 15)
@@ -27,13 +28,20 @@ def run_load_venue_snapshot(spark: SparkSession, root: str, run_date=VENUE_RUN_D
 
 
 def run_load_inspection_snapshot(spark: SparkSession, root: str, run_date=INSPECTION_RUN_DATE,
-                                 archive: str | None = None, raw_path: str | None = None) -> DataFrame:
+                                 archive: str | None = None, raw_path: str | None = None,
+                                 start_chain: bool = True, enforce_gate: bool = False) -> DataFrame:
     """Archive the inspection snapshot under its run date and replace the raw inspection
-    table; returns the raw table as read back."""
-    folder = run_folder(spark, "inspection_load") if archive is None or raw_path is None else None
-    return SN.load_snapshot(spark, scan_snapshot(spark, table_path(root, "inspections")), "inspections",
-                            archive or f"{folder}/archive/inspections", raw_path or f"{folder}/raw/inspections",
-                            run_date)
+    table; a successful load then starts the daily checks and linkage (quality report,
+    staged tables and links written next to the raw table). Returns the raw inspection
+    table as read back."""
+    folder = run_folder(spark, "inspection_load")
+    raw = SN.load_snapshot(spark, scan_snapshot(spark, table_path(root, "inspections")), "inspections",
+                           archive or f"{folder}/archive/inspections", raw_path or f"{folder}/raw/inspections",
+                           run_date)
+    if start_chain:
+        venues = read_raw(spark, root, "venues")
+        link_job(spark, venues, raw, f"{folder}/chain/{run_date}", enforce_gate=enforce_gate)
+    return raw
 
 
 def run_restore_snapshot(spark: SparkSession, root: str, restore_date=INSPECTION_RUN_DATE,
