@@ -13,7 +13,7 @@ from ..operators import mart as M
 from ..operators import staging as S
 from ..sources.logs import append_responses, ensure_response_log, read_log_table, upsert_payload_archive
 from ..sources.tables import read_log, read_logs, table_path
-from ..session import checkpoint_root, run_folder
+from ..session import run_folder
 from .linkage import links, write_table
 
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
@@ -63,24 +63,24 @@ def reviews_worklist(spark: SparkSession, link_rows: DataFrame, search_log: Data
     return B.worklist(link_rows, search_log, as_of, limit, ID, REVIEWS_WORKLIST_COLUMNS, halve=True)
 
 
-def _links_once(spark: SparkSession, root: str) -> DataFrame:
-    """Links computed once and kept in the shared checkpoint folder, so the several actions
-    of a worklist job (limit, budget, rows) do not recompute the spatial join."""
-    return links(spark, root).checkpoint(eager=True)
+def _links_once(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Links computed once and written under the shared checkpoint folder, so the several
+    actions of a worklist job (limit, budget, rows) do not recompute the spatial join.
+    (An eager ``checkpoint()`` would compute them twice: once to count, once to save.)"""
+    return write_table(spark, links(spark, root), f"{run_folder(spark, job)}/links")
 
 
 def run_places_worklist(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lowest-id linked venues not looked up at the places provider this month, within the
     remaining budget."""
-    checkpoint_root(spark)
-    return places_worklist(spark, _links_once(spark, root), _log(spark, root, "places"), limit, as_of)
+    return places_worklist(spark, _links_once(spark, root, "places_worklist"), _log(spark, root, "places"), limit, as_of)
 
 
 def run_reviews_worklist(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lowest-id linked venues not searched at the reviews provider this month, within half
     the budget."""
-    checkpoint_root(spark)
-    return reviews_worklist(spark, _links_once(spark, root), _log(spark, root, "search"), limit, as_of)
+    return reviews_worklist(spark, _links_once(spark, root, "reviews_worklist"), _log(spark, root, "search"), limit,
+                            as_of)
 
 
 def run_places_request_bodies(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
