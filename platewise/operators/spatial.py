@@ -31,9 +31,9 @@ _CELL = ("_cx", "_cy", "_cz")
 
 def _with_xyz(df: DataFrame, point: str) -> DataFrame:
     # The 3-D coordinates become columns so that cell expressions reference plain columns.
-    # A NULL point or coordinate gives NULL cells, which neither explode nor equi-join, so
-    # no filter on the point is needed (a filter would be pushed below the projection that
-    # decodes the point and repeat the decoding in its condition).
+    # No filter on the point is applied: it would be pushed below the projection that
+    # decodes the point and repeat the decoding in its condition. Rows without a point get
+    # an unmatched cell instead (see _NO_CELL).
     x, y, z = to_cartesian(point)
     return df.withColumns({"_x": x, "_y": y, "_z": z})
 
@@ -67,7 +67,7 @@ def _with_reach(df: DataFrame, point: str, side: float, reach: float) -> DataFra
 def _hot_cells(home: DataFrame, hot_cell_rows: int) -> tuple[DataFrame, bool]:
     """Cubes of the home side holding more than ``hot_cell_rows`` rows, with the number of
     salt buckets each needs, and whether that table is small enough to broadcast."""
-    counts = home.groupBy(*_CELL).count().where(F.col("count") > hot_cell_rows)
+    counts = home.where(F.col("_cx") != F.lit(_NO_CELL)).groupBy(*_CELL).count().where(F.col("count") > hot_cell_rows)
     hot = counts.select(*_CELL, F.ceil(F.col("count") / F.lit(hot_cell_rows)).cast("int").alias("_buckets"))
     fits = hot.limit(MAX_BROADCAST_HOT_CELLS + 1).count() <= MAX_BROADCAST_HOT_CELLS
     return hot, fits
