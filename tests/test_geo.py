@@ -93,3 +93,16 @@ def test_haversine_expression(spark):
     df = spark.createDataFrame([((2.0, 48.0), (2.0, 48.0 + math.degrees(30 / 6371008.8)))],
                                "a struct<lon:double,lat:double>, b struct<lon:double,lat:double>")
     assert abs(df.select(haversine_m("a", "b")).first()[0] - 30.0) < 1e-6
+
+
+def test_hot_cube_of_copies_is_salted_without_changing_pairs(spark):
+    # A third of the home side is one repeated row at a single spot.
+    hot = [(i, 2.4017, 46.6123) for i in range(300)]
+    spread = [(1000 + i, 2.0 + i * 1e-3, 47.0) for i in range(600)]
+    near = [(1, 2.4017, 46.6124), (2, 2.4018, 46.6123), (3, 2.0, 47.0)]
+    lf = spark.createDataFrame(near, "lid long, lon double, lat double").select("lid", F.struct("lon", "lat").alias("lp"))
+    rf = spark.createDataFrame(hot + spread, "rid long, lon double, lat double").select("rid", F.struct("lon", "lat").alias("rp"))
+    plain = sorted((r.lid, r.rid) for r in distance_join(lf, rf, "lp", "rp").collect())
+    salted = distance_join(lf, rf, "lp", "rp", hot_cell_rows=50)
+    assert sorted((r.lid, r.rid) for r in salted.collect()) == plain
+    assert len(plain) == 2 * 300 + 1

@@ -57,3 +57,15 @@ def test_plan_has_no_nested_loop_or_python(spark):
     plan = L.link_inspections(_candidates(spark))._jdf.queryExecution().executedPlan().toString()
     for bad in ("NestedLoop", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_repeated_inspections_count_every_copy(spark):
+    venues, inspections = raw_tables(spark)
+    copies = inspections.where("agrement = 'a'")
+    for _ in range(5):
+        inspections = inspections.unionByName(copies)
+    cands = L.linkage_candidates(S.prepare_venues(S.stage_venues(venues)),
+                                 S.prepare_inspections(S.stage_inspections(inspections)))
+    row = L.link_inspections(cands).where(f"{L.VENUE_ID} = 1").collect()[0]
+    assert row[L.COUNT] == 2 + 5 and len(row[L.HISTORY]) == 3 + 5
+    assert json.loads(row[L.HISTORY][-1])["ea-date_inspection"] == "2024-09-01"
