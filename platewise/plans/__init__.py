@@ -6,7 +6,7 @@ parameters and returns a DataFrame."""
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The text of a DuckDB query kept next to the jobs (``<name>.sql``), stating what a job
     returns over the raw tables registered as views under their names. A line
     ``-- include <other>`` is replaced by the WITH list of ``<other>.sql`` (its text up to
@@ -15,7 +15,7 @@ def reference_sql(name: str) -> str:
     out = []
     for line in text.splitlines():
         if line.startswith("-- include "):
-            included = reference_sql(line.split()[-1]).rstrip().splitlines()
+            included = sql_statement(line.split()[-1]).rstrip().splitlines()
             out.extend(included[:-1])
         else:
             out.append(line)

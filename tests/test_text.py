@@ -19,7 +19,7 @@ CASES = [
 ]
 
 
-def reference_key(name):
+def unicodedata_key(name):
     """The matching key computed with Python's Unicode database, for comparison."""
     if name is None:
         return None
@@ -40,7 +40,7 @@ def test_normalize_cases(spark):
 def test_normalize_matches_unicodedata(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r[0] for r in df.select(normalize_name("name")).collect()]
-    assert got == [reference_key(n) for n in names]
+    assert got == [unicodedata_key(n) for n in names]
 
 
 def test_trim_unicode_whitespace(spark):
