@@ -52,6 +52,8 @@ def test_rank_within_budget_equals_rank_then_filter(spark):
         expected = sorted((r.i, r.ranking) for r in full.where(F.col("ranking") <= budget).collect())
         got = sorted((r.i, r.ranking) for r in B.rank_within_budget(df, "k", budget).collect())
         assert got == expected
+        by_range = sorted((r.i, r.ranking) for r in B.rank_within_budget(df, "k", budget, max_top_k=0).collect())
+        assert by_range == expected
 
 
 def test_null_ids_pass_only_when_nothing_was_logged(spark):
