@@ -12,7 +12,8 @@ def spark():
         "local[4]",
         app_name="platewise-tests",
         conf={"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g",
-              "spark.sql.autoBroadcastJoinThreshold": "-1"},
+              "spark.sql.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="platewise-warehouse-")},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():

@@ -112,3 +112,15 @@ def test_stream_archive_matches_batch_across_restarts(spark, scratch):
     assert usage[("places", dt.datetime(2024, 11, 1))] == (2, 2)
     assert usage[("places", dt.datetime(2024, 12, 1))] == (1, 2)
     assert usage[("places", dt.datetime(2025, 1, 1))] == (1, 1)
+
+
+def test_materialize_table_and_view(spark, scratch):
+    from platewise.sources.catalog import materialize_table, materialize_view
+
+    df = log(spark, "places")
+    table = materialize_table(df, "staging", "places_log_copy", f"{scratch}/places")
+    assert table.count() == 3 and spark.table("staging.places_log_copy").count() == 3
+    materialize_table(df.limit(1), "staging", "places_log_copy", f"{scratch}/places")
+    assert spark.table("staging.places_log_copy").count() == 1
+    view = materialize_view(df.where("meta_osm_id = 1"), "places_of_one")
+    assert view.count() == 2 and spark.sql("SELECT count(*) FROM places_of_one").first()[0] == 2
