@@ -16,9 +16,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_literal
+
 # A rank table of at most this many ids is broadcast to the eligible rows; larger budgets
 # join it with a shuffle.
 MAX_BROADCAST_RANKS = 1_000_000
@@ -37,7 +39,7 @@ def month_start(as_of) -> dt.datetime:
 
 def month_to_date(log: DataFrame, as_of, time_col: str = "created_at") -> DataFrame:
     """Log rows from midnight on the first of ``as_of``'s month onward (no upper bound)."""
-    return log.where(F.col(time_col) >= F.lit(month_start(as_of)).cast("timestamp_ntz"))
+    return log.where(F.col(time_col) >= ntz_literal(month_start(as_of)))
 
 
 def last_fetch_per_key(log: DataFrame, key: str = "meta_osm_id", time_col: str = "created_at") -> DataFrame:
@@ -57,7 +59,7 @@ def remaining_quota(log: DataFrame, as_of, limit: float, key: str = "meta_osm_id
     done = month_to_date(log, as_of).agg(F.count_distinct(key).alias("keys"))
     zero = F.lit(0.0) if halve else F.lit(0).cast("bigint")
     return done.select(
-        F.lit(month_start(as_of)).cast("timestamp_ntz").alias("month_start"),
+        ntz_literal(month_start(as_of)).alias("month_start"),
         F.col("keys").cast("bigint").alias("keys"),
         F.greatest(zero, budget - F.col("keys")).alias("remaining"),
     )
@@ -140,7 +142,3 @@ def default_limit(links: DataFrame, key: str) -> int:
 def distinct_key_limit(log: DataFrame, key: str = "meta_osm_id") -> int:
     """Distinct ids over a whole log, all months."""
     return log.agg(F.count_distinct(key)).first()[0]
-
-
-def first_of_month(c: Column) -> Column:
-    return F.date_trunc("month", c).cast("timestamp_ntz")

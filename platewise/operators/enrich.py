@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import ntz_literal
 from ..functions.json import first_hit_id, json_scalar
 from ..functions.requests import location_details_url, location_search_url, text_query_body
 from .mart import latest_per_key
@@ -112,7 +113,7 @@ def replay_places_lookup(worklist: DataFrame, places_log: DataFrame, run_at) ->
     """Log rows appended by a places lookup answered from recorded responses."""
     requests = places_request_bodies(worklist)
     answered = successful(answer_from_recorded(requests, recorded_answers(places_log)))
-    return answered.select("meta_osm_id", "response", F.lit(run_at).cast("timestamp_ntz").alias("created_at"))
+    return answered.select("meta_osm_id", "response", ntz_literal(run_at).alias("created_at"))
 
 
 def recorded_details(details_log: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def replay_reviews_lookup(worklist: DataFrame, search_log: DataFrame, details_lo
     """Log rows ``(log, meta_osm_id, response, created_at)`` appended by the chained reviews
     lookup answered from recorded responses: a search per worklist row, then details of the
     first hit of that same search."""
-    at = F.lit(run_at).cast("timestamp_ntz")
+    at = ntz_literal(run_at)
     requests = worklist.where(F.col("osm_ffs__meta_osm_id").isNotNull()).select(
         F.col("osm_ffs__meta_osm_id").alias("meta_osm_id"))
     searches = successful(answer_from_recorded(requests, recorded_answers(search_log))).select(

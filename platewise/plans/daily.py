@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_literal
 from ..operators import enrich as E
 from ..operators import linkage as L
 from ..operators import mart as M
@@ -81,7 +82,7 @@ class DailyRefresh:
             answers = E.call_provider(requests, request_col, fetch, partitions=self.lookup_partitions)
         else:
             answers = E.answer_from_recorded(requests.select("meta_osm_id"), E.recorded_answers(recorded))
-        return E.successful(answers).select("meta_osm_id", "response", F.lit(self.run_at).cast("timestamp_ntz").alias("created_at"))
+        return E.successful(answers).select("meta_osm_id", "response", ntz_literal(self.run_at).alias("created_at"))
 
     # -- the chain ---------------------------------------------------------------------------
     def load(self, venues: DataFrame, inspections: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,7 +147,7 @@ class DailyRefresh:
             recorded = E.recorded_details(self.recorded.get("details", logs["details"]))
             hits = E.search_first_hits(searched).where(F.col("location_id").isNotNull())
             details = hits.join(recorded, ["meta_osm_id", "location_id"]).select(
-                "meta_osm_id", "response", F.lit(self.run_at).cast("timestamp_ntz").alias("created_at"))
+                "meta_osm_id", "response", ntz_literal(self.run_at).alias("created_at"))
         self._append("details", details)
 
         logs = {name: LG.read_log_table(self.spark, self.log_path(name)) for name in ("places", "search", "details")}

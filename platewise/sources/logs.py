@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_literal
 from ..schemas import LOG_COLUMNS, LOG_SCHEMA
 from .tables import path_exists
 
@@ -57,7 +58,7 @@ def append_responses(spark: SparkSession, batch: DataFrame, path: str, batch_id:
     read back."""
     if "created_at" not in batch.columns:
         at = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        batch = batch.withColumn("created_at", F.lit(at).cast("timestamp_ntz"))
+        batch = batch.withColumn("created_at", ntz_literal(at))
     batch = batch.select(
         F.col("meta_osm_id").cast("bigint"), F.col("response").cast("string"),
         F.col("created_at").cast("timestamp_ntz"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.dates import month_start_of
 from ..schemas import LOG_SCHEMA
 from ..sources.logs import latest_payloads_from
 
@@ -79,7 +80,7 @@ def start_monthly_usage(spark: SparkSession, streams: dict[str, DataFrame], targ
     one running count per key, and each batch emits the keys it changed."""
     _use_rocksdb(spark)
     counted = tagged_union(streams).groupBy(
-        "log", F.date_trunc("month", F.col("created_at")).cast("timestamp_ntz").alias("month_start"), "meta_osm_id"
+        "log", month_start_of("created_at").alias("month_start"), "meta_osm_id"
     ).agg(F.count(F.lit(1)).alias("rows"))
     writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         _write_changes(target))
