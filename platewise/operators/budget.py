@@ -102,6 +102,20 @@ def _ranks_by_range(counts: DataFrame, key: str, rank_col: str) -> DataFrame:
         key, (F.col("_offset") + F.col("_before") + 1).cast("int").alias(rank_col))
 
 
+def filter_by_scalar(df: DataFrame, col: str, scalar: DataFrame, scalar_col: str) -> DataFrame:
+    """Rows whose ``col`` is at most the single value of a one-row DataFrame (an
+    uncorrelated scalar subquery). The one-row side is broadcast: its size is fixed."""
+    one = scalar.select(F.col(scalar_col).alias("_scalar"))
+    return df.crossJoin(F.broadcast(one)).where(F.col(col) <= F.col("_scalar")).drop("_scalar")
+
+
+def order_rows(df: DataFrame, *cols, descending: bool = False) -> DataFrame:
+    """Sort for presentation only (latest fetch first, or lowest rank first). Jobs never
+    rely on row order, so this is applied to final output when a reader wants it."""
+    keys = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in cols]
+    return df.orderBy(*keys)
+
+
 def rank_within_budget(eligible: DataFrame, key: str, budget: float, rank_col: str = "ranking",
                        max_top_k: int = MAX_TOP_K) -> DataFrame:
     """Rows of ``eligible`` whose competition rank by ``key`` (ascending, NULL first) is at

@@ -62,3 +62,10 @@ def test_null_ids_pass_only_when_nothing_was_logged(spark):
     assert sorted(r.k for r in B.exclude_processed(rows, done, "k").collect()) == [5]
     assert sorted(r.k for r in B.exclude_processed(rows, done.limit(0), "k").collect() if r.k) == [5]
     assert B.exclude_processed(rows, done.limit(0), "k").count() == 2
+
+
+def test_filter_by_scalar_and_order(spark):
+    rows = spark.createDataFrame([(1,), (2,), (3,), (None,)], "k long")
+    limit = spark.createDataFrame([(2.5,)], "remaining double")
+    assert sorted(r.k for r in B.filter_by_scalar(rows, "k", limit, "remaining").collect()) == [1, 2]
+    assert [r.k for r in B.order_rows(rows, "k", descending=True).collect()] == [3, 2, 1, None]
