@@ -155,3 +155,25 @@ def link_inspections(candidates: DataFrame, max_edits: int = MAX_EDITS) -> DataF
     per_key = per_date.groupBy(*LINK_KEY).agg(*_history_aggs(), F.min("_best").alias("_best"))
     best = per_key.where(F.col("_best").isNotNull())
     return best.select(*[F.col("_best")[c].alias(c) for c in CANDIDATE_COLUMNS], COUNT, HISTORY)
+
+
+# Inspection columns that decide whether an inspection can link (name, business id, point)
+# plus those that describe it; equal values mean equal match outcomes.
+INSPECTION_IDENTITY = (
+    "app_libelle_etablissement", "siret", "adresse_2_ua", "code_postal", "libelle_commune", "date_inspection",
+    "synthese_eval_sanit", "app_code_synthese_eval_sanit", "geores", "reg_name", "dep_name", "dep_code",
+    "com_name", "com_code",
+)
+
+
+def unlinked_inspections(inspections: DataFrame, candidates: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Prepared inspections with no passing candidate whose link key is complete, i.e. that
+    contribute to no link. Repeated rows stay repeated."""
+    linked = candidates.where(passes_match(max_edits) & F.col(LINK_KEY[0]).isNotNull()
+                              & F.col(LINK_KEY[2]).isNotNull()).select(
+        *[F.col(EA + c).alias("_l_" + c) for c in INSPECTION_IDENTITY]).distinct()
+    cond = None
+    for c in INSPECTION_IDENTITY:
+        term = inspections[c].eqNullSafe(linked["_l_" + c])
+        cond = term if cond is None else cond & term
+    return inspections.join(linked, cond, "left_anti")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,3 +164,20 @@ def run_link_coverage(spark: SparkSession, root: str) -> DataFrame:
     out = located.join(linked, located["department"].eqNullSafe(linked["department"]), "left").select(
         located["department"], "venues", F.coalesce("linked_venues", F.lit(0)).alias("linked_venues"))
     return out.withColumn("linked_share", F.when(F.col("venues") > 0, F.col("linked_venues") / F.col("venues")))
+
+
+def run_unlinked_inspections(spark: SparkSession, root: str, as_of=dt.date(2025, 1, 15), days: int = 365) -> DataFrame:
+    """Per inspection department: restaurant inspections of the ``days`` before ``as_of``
+    and how many of them link to no venue (no venue within 30 m, or none passing the match
+    rule), with the share. Unlinked inspections point at venues missing from the map export
+    or at names and points the matching cannot reconcile."""
+    as_of = dt.date.fromisoformat(str(as_of)[:10])
+    start = as_of - dt.timedelta(days=days)
+    recent = prepared_inspections(spark, root).where(
+        (F.col("date_inspection") > F.lit(start)) & (F.col("date_inspection") <= F.lit(as_of)))
+    unlinked = L.unlinked_inspections(recent, candidates(spark, root))
+    totals = recent.groupBy(F.col("dep_name").alias("department")).agg(F.count(F.lit(1)).alias("inspections"))
+    missing = unlinked.groupBy(F.col("dep_name").alias("department")).agg(F.count(F.lit(1)).alias("unlinked_inspections"))
+    out = totals.join(missing, totals["department"].eqNullSafe(missing["department"]), "left").select(
+        totals["department"], "inspections", F.coalesce("unlinked_inspections", F.lit(0)).alias("unlinked_inspections"))
+    return out.withColumn("unlinked_share", F.col("unlinked_inspections") / F.col("inspections"))

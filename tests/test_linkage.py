@@ -69,3 +69,13 @@ def test_repeated_inspections_count_every_copy(spark):
     row = L.link_inspections(cands).where(f"{L.VENUE_ID} = 1").collect()[0]
     assert row[L.COUNT] == 2 + 5 and len(row[L.HISTORY]) == 3 + 5
     assert json.loads(row[L.HISTORY][-1])["ea-date_inspection"] == "2024-09-01"
+
+
+def test_unlinked_inspections(spark):
+    venues, inspections = raw_tables(spark)
+    prepared = S.prepare_inspections(S.stage_inspections(inspections))
+    cands = L.linkage_candidates(S.prepare_venues(S.stage_venues(venues)), prepared)
+    left = {r.agrement for r in L.unlinked_inspections(prepared, cands).collect()}
+    # e is 30.1 m away, g and i fail the match rule, k's venue is a bar, l and m have a
+    # NULL name on one side; p is not a restaurant inspection.
+    assert left == {"e", "g", "i", "k", "l", "m"}
