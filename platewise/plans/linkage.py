@@ -181,3 +181,17 @@ def run_unlinked_inspections(spark: SparkSession, root: str, as_of=dt.date(2025,
     out = totals.join(missing, totals["department"].eqNullSafe(missing["department"]), "left").select(
         totals["department"], "inspections", F.coalesce("unlinked_inspections", F.lit(0)).alias("unlinked_inspections"))
     return out.withColumn("unlinked_share", F.col("unlinked_inspections") / F.col("inspections"))
+
+
+def run_stale_grades(spark: SparkSession, root: str, as_of=dt.date(2025, 1, 15), months: int = 18) -> DataFrame:
+    """Linked venues whose most recent linked inspection is older than ``months`` months
+    before ``as_of`` (or undated): their shown grade may no longer reflect the premises.
+    One row per venue id: a name, the latest linked inspection date and the months since."""
+    as_of = dt.date.fromisoformat(str(as_of)[:10])
+    per_venue = links(spark, root).where(F.col(L.VENUE_ID).isNotNull()).groupBy(L.VENUE_ID).agg(
+        F.min(L.OSM + "name").alias("name"), F.max(L.DATE).alias("latest_inspection"))
+    cutoff = F.add_months(F.lit(as_of), -months)
+    stale = per_venue.where(F.col("latest_inspection").isNull() | (F.col("latest_inspection") < cutoff))
+    return stale.select(
+        F.col(L.VENUE_ID).alias("meta_osm_id"), "name", "latest_inspection",
+        F.floor(F.months_between(F.lit(as_of), F.col("latest_inspection"))).cast("int").alias("months_since"))
