@@ -8,7 +8,7 @@ words inside repeated phrases.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,19 +109,29 @@ def fit_rules(x: np.ndarray, good: np.ndarray, lost: float = 0.004) -> Isolation
     return forest
 
 
+def _verdicts(documents: DataFrame, labels: DataFrame, sample_rows: int) -> Callable:
+    """A function that adds anomaly, failure of a plain rule, and the verdict to slices of texts."""
+    x, label = labelled_rates(documents, labels, "quality", sample_rows)
+    forest = fit_rules(x, label)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for part, c in counted(batches):
+            anomaly = forest.score(spread(rates(c))) if forest else np.zeros(part.num_rows)
+            failed = fails_plain_rules(c["n_words"], c["n_repeat_words"] / np.maximum(c["n_words"], 1))
+            yield part, c, anomaly, failed, ~failed & (anomaly <= (forest.threshold if forest else 1.0))
+
+    return judged
+
+
 def judge(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per document: its counts, ``anomaly`` (0 to 1), ``base_failed`` and ``kept``.
 
     Null and empty texts have no words and fail the rule on short texts. Repeated rows are judged
     alike, each on its own; other columns, whatever their names, are not read."""
-    x, label = labelled_rates(documents, labels, "quality", sample_rows)
-    forest = fit_rules(x, label)
+    judged = _verdicts(documents, labels, sample_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, c in counted(batches):
-            anomaly = forest.score(spread(rates(c))) if forest else np.zeros(part.num_rows)
-            failed = fails_plain_rules(c["n_words"], c["n_repeat_words"] / np.maximum(c["n_words"], 1))
-            kept = ~failed & (anomaly <= (forest.threshold if forest else 1.0))
+        for part, c, anomaly, failed, kept in judged(batches):
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *(pa.array(c[k], pa.int64()) for k in COUNTS), pa.array(anomaly), pa.array(failed), pa.array(kept)],
                 ["doc_id", *COUNTS, "anomaly", "base_failed", "kept"])
@@ -130,6 +140,17 @@ def judge(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
         score, f"doc_id long, {', '.join(f'{k} long' for k in COUNTS)}, anomaly double, base_failed boolean, kept boolean")
 
 
+def keep_good(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The documents that :func:`judge` keeps, with all their columns; no row is moved."""
+    judged = _verdicts(documents, labels, sample_rows)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, *_, kept in judged(batches):
+            yield part.filter(pa.array(kept))
+
+    return documents.mapInArrow(filtered, documents.schema)
+
+
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document of ``root`` by rules calibrated on its labels."""
     return judge(spark.read.parquet(table_path(root, "documents")), spark.read.parquet(table_path(root, "labels")))
