@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from .words import Text
 
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 
 class WordTokenizer:
@@ -27,7 +27,6 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.place: dict[int, int] = {}
-        self.pieces: dict[str, list[int]] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
@@ -38,11 +37,12 @@ class WordTokenizer:
         out: list[list[int]] = [[] for _ in words]
         ends = np.cumsum(lengths + 1)
         found = self.tokenizer.pre_tokenizer.pre_tokenize_str(joined)
+        pieces: dict[str, list[int]] = {}
         owner = np.searchsorted(ends, [at for _, (at, _) in found], side="right").tolist()
         for (piece, _), i in zip(found, owner, strict=True):
-            if piece not in self.pieces:
-                self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
-            out[i] += self.pieces[piece]
+            if piece not in pieces:
+                pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
+            out[i] += pieces[piece]
         return out
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
