@@ -29,8 +29,8 @@ from .elias_fano import EliasFano, encode
 from .stored import stored
 from .words import Text, slices
 
-#: Longest n-gram of the registered model.
-ORDER = 3
+#: Longest n-gram. Each further level costs another pass over the text.
+ORDER = 2
 #: Longer n-grams seen once say little beyond their parts and are left to smoothing.
 LEAST_COUNT = 2
 DISCOUNT = 0.75
@@ -117,7 +117,8 @@ class Reader:
             index, values, left = self._open(segment)
             r, f = index.rank(keys[at])
             number[at], found[at] = r + segment.at, f
-            value[at] = np.where(f, values[np.minimum(r, segment.n - 1)], 0)
+            if segment.n:
+                value[at] = np.where(f, values[np.minimum(r, segment.n - 1)], 0)
             if level:
                 width = self.model.width()
                 context = (keys[at] // np.uint64(width)).astype(np.int64) - segment.first // width
@@ -199,20 +200,22 @@ def _write_level(counts: DataFrame, model: Model, level: int, folder: str) -> No
             context = (keys // np.uint64(width)).astype(np.int64)
             parent, inverse = np.unique(context, return_inverse=True)
             # A context counts as often as all its successors, those left out included.
-            total = table.column("total").to_numpy()
-            share = to_byte(np.maximum(n - DISCOUNT, 0) / total)
+            total = np.bincount(inverse, n)
+            share = to_byte(np.maximum(n - DISCOUNT, 0) / total[inverse])
+            kept = n >= LEAST_COUNT
             left = np.zeros(int(context[-1] - context[0]) + 1, np.uint8)
-            left[parent - parent[0]] = to_byte(np.maximum(1 - np.bincount(inverse, from_byte(share)), 1e-6))
+            left[parent - parent[0]] = to_byte(np.maximum(1 - np.bincount(inverse[kept], from_byte(share[kept]), len(parent)), 1e-6))
+            first, keys, share = int(context[0]) * width, keys[kept], share[kept]
             values = share.tobytes() + left.tobytes()
         else:
-            left, values = np.zeros(0), n.astype(np.int64).tobytes()
+            first, left, values = int(keys[0]), np.zeros(0), n.astype(np.int64).tobytes()
         code = encode(keys)
         name = f"level{level}-{uuid.uuid4().hex}"
         system, path = fs.FileSystem.from_uri(f"{folder}/{name}" if "://" in folder or folder.startswith("file:") else f"file://{folder}/{name}")
         system.create_dir(path.rsplit("/", 1)[0])
         with system.open_output_stream(path) as out:
             out.write(np.array([len(code), 1 if level else 8], np.uint64).tobytes() + code.tobytes() + values + bytes(-len(values) % 8))
-        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (name, int(keys[0]), len(keys), len(left))], ["name", "first", "n", "parents"])
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (name, first, len(keys), len(left))], ["name", "first", "n", "parents"])
 
     by_context = F.expr(f"key div {width}") if level else F.col("key")
     parts = counts.repartitionByRange(by_context).sortWithinPartitions("key").mapInArrow(write, "name string, first long, n long, parents long").collect()
@@ -230,12 +233,7 @@ def fit(documents: DataFrame, order: int = ORDER) -> Model:
     model = Model()
     for level in range(order):
         counts = _counted(documents, model, level)
-        if level:
-            context = F.expr(f"key div {model.width()}")
-            totals = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-            kept = counts.where(F.col("n") >= LEAST_COUNT)
-            counts = stored(kept.join(totals, context == totals["context"]).select("key", "n", "total"), "ngrams")
-        else:
+        if not level:
             counts = stored(counts, "words")
             total = counts.agg(F.count("*"), F.sum("n")).first()
             model.vocabulary, model.tokens = total[0], total[1] or 0
