@@ -28,7 +28,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATES = {
-    "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+",
+    "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/=-]{12,}+",
     "number": r"(?<![A-Za-z0-9])[(]?[0-9](?:[() ./-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])",
 }
 # What a text must contain for a pattern to match at all.
@@ -110,6 +110,7 @@ def made_up_examples(n: int = 4000, seed: int = 5) -> list[dict]:
         lambda: (plain(), f"{rng.randint(1, 999)}.{pick(number, 5, 9)}"),
         lambda: (plain(), f"{rng.randint(1, 9)}000000{'0' * rng.randint(1, 6)}"),
         lambda: (plain(), "=" * rng.randint(10, 30) + pick(number, 1, 2)),
+        lambda: (plain(), str(rng.randint(10**6, 10**8))),
         lambda: (plain(), f"{rng.randint(1900, 2000)} - {rng.randint(2001, 2090)}"),
     )
     out = []
