@@ -20,15 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import ntz_literal
-
-# A rank table of at most this many ids is broadcast to the eligible rows; larger budgets
-# join it with a shuffle.
-MAX_BROADCAST_RANKS = 1_000_000
-# Budgets up to this many ids take the k smallest ids with a top-k (each task keeps k rows,
-# one task merges them); larger budgets rank every distinct id with a range-partitioned
-# running sum, so no task holds more than its own range.
-MAX_TOP_K = 100_000
-
+from ..session import run_folder
 
 def month_start(as_of) -> dt.datetime:
     """Midnight on the first day of ``as_of``'s month."""
@@ -85,21 +77,22 @@ def exclude_processed(rows: DataFrame, done: DataFrame, key: str, done_key: str
     return anti if done_is_empty else anti.where(F.col(key).isNotNull())
 
 
-def _ranks_by_range(counts: DataFrame, key: str, rank_col: str) -> DataFrame:
-    """Competition rank of every distinct ``key`` (with row multiplicity ``_n``), computed
-    in parallel: ids are range-partitioned and sorted, each partition takes a running sum,
-    and each partition's offset comes from the (one row per partition) partition totals."""
-    parts = counts.sparkSession.sparkContext.defaultParallelism
-    ordered = counts.repartitionByRange(parts, F.col(key).asc_nulls_first()).withColumn(
-        "_part", F.spark_partition_id())
-    before = Window.partitionBy("_part").orderBy(F.col(key).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = ordered.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    totals = ordered.groupBy("_part").agg(F.sum("_n").alias("_total"))
+def _ranks(counts: DataFrame, key: str, rank_col: str) -> DataFrame:
+    """Competition rank of every distinct ``key`` (with row multiplicity ``_n``), in parallel.
+
+    Ids are dealt out by range and sorted; each part takes a running sum and starts after the
+    total of the parts before it. The dealt ids are written once with their part, since another
+    run could draw the ranges differently."""
+    spark = counts.sparkSession
+    path = f"{run_folder(spark, 'ranks')}/ids"
+    counts.repartitionByRange(F.col(key).asc_nulls_first()).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    dealt = spark.read.parquet(path)
+    before = Window.partitionBy("_part").orderBy(F.col(key).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    local = dealt.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    return local.join(F.broadcast(offsets), "_part").select(
-        key, (F.col("_offset") + F.col("_before") + 1).cast("int").alias(rank_col))
+    offsets = dealt.groupBy("_part").agg(F.sum("_n").alias("_total")).select(
+        "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return local.join(offsets, "_part").select(key, (F.col("_offset") + F.col("_before") + 1).cast("int").alias(rank_col))
 
 
 def filter_by_scalar(df: DataFrame, col: str, scalar: DataFrame, scalar_col: str) -> DataFrame:
@@ -116,8 +109,7 @@ def order_rows(df: DataFrame, *cols, descending: bool = False) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def rank_within_budget(eligible: DataFrame, key: str, budget: float, rank_col: str = "ranking",
-                       max_top_k: int = MAX_TOP_K) -> DataFrame:
+def rank_within_budget(eligible: DataFrame, key: str, budget: float, rank_col: str = "ranking") -> DataFrame:
     """Rows of ``eligible`` whose competition rank by ``key`` (ascending, NULL first) is at
     most ``budget``, with that rank. Equivalent to ``RANK() OVER (ORDER BY key)`` followed by
     ``rank <= budget``, without a single-partition window over all rows."""
@@ -125,16 +117,7 @@ def rank_within_budget(eligible: DataFrame, key: str, budget: float, rank_col: s
     if k <= 0:
         return eligible.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
     counts = eligible.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    if k <= max_top_k:
-        # The k smallest ids (NULL first) cover every row of rank <= k.
-        smallest = counts.orderBy(F.col(key).asc_nulls_first()).limit(k)
-        before = Window.orderBy(F.col(key).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-        ranks = smallest.select(
-            key, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(rank_col))
-    else:
-        ranks = _ranks_by_range(counts, key, rank_col)
-    ranks = ranks.where(F.col(rank_col) <= k)
-    ranks = F.broadcast(ranks) if k <= MAX_BROADCAST_RANKS else ranks
+    ranks = _ranks(counts, key, rank_col).where(F.col(rank_col) <= k)
     return eligible.join(ranks, eligible[key].eqNullSafe(ranks[key]), "inner").drop(ranks[key])
 
 

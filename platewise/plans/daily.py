@@ -53,6 +53,10 @@ class DailyRefresh:
     def path(self, *parts: str) -> str:
         return "/".join([self.ws, *parts])
 
+    def day(self, *parts: str) -> str:
+        """A path of this run date alone. Logs and archives are shared by all days."""
+        return self.path("days", self.batch, *parts)
+
     def _done(self, path: str) -> bool:
         return path_exists(self.spark, f"{path}/_SUCCESS")
 
@@ -88,7 +92,7 @@ class DailyRefresh:
     def load(self, venues: DataFrame, inspections: DataFrame) -> tuple[DataFrame, DataFrame]:
         raw = {}
         for name, snapshot in (("venues", venues), ("inspections", inspections)):
-            raw_path = self.path("raw", name)
+            raw_path = self.day("raw", name)
             if not self._done(SN.snapshot_path(self.path("archive", name), self.run_date)) or not self._done(raw_path):
                 SN.load_snapshot(self.spark, snapshot, name, self.path("archive", name), raw_path, self.run_date)
                 status = "done"
@@ -100,10 +104,10 @@ class DailyRefresh:
 
     def gate(self, venues: DataFrame, inspections: DataFrame) -> bool:
         rows = Q.quality_gate(Q.quality_report(venues, inspections), enforce=False)
-        Q.report_frame(self.spark, rows).write.mode("overwrite").parquet(self.path("quality_report"))
+        Q.report_frame(self.spark, rows).write.mode("overwrite").parquet(self.day("quality_report"))
         passed = all(r["passed"] for r in rows)
         self.steps.append(("quality_gate", "passed" if passed else "failed", sum(1 for r in rows if not r["passed"]),
-                           self.path("quality_report")))
+                           self.day("quality_report")))
         return passed
 
     def seed_logs(self, logs: dict[str, DataFrame]) -> None:
@@ -120,9 +124,9 @@ class DailyRefresh:
         if not self.gate(raw_v, raw_i) and self.enforce_gate:
             self.steps.append(("staging", "blocked", None, ""))
             return self.summary()
-        staged_v = self._step("stage_venues", self.path("staged", "venues"), lambda: S.stage_venues(raw_v))
-        staged_i = self._step("stage_inspections", self.path("staged", "inspections"), lambda: S.stage_inspections(raw_i))
-        links = self._step("links", self.path("links"), lambda: L.link_inspections(
+        staged_v = self._step("stage_venues", self.day("staged", "venues"), lambda: S.stage_venues(raw_v))
+        staged_i = self._step("stage_inspections", self.day("staged", "inspections"), lambda: S.stage_inspections(raw_i))
+        links = self._step("links", self.day("links"), lambda: L.link_inspections(
             L.linkage_candidates(S.prepare_venues(staged_v), S.prepare_inspections(staged_i),
                                  hot_cell_rows=self.hot_cell_rows)))
 
@@ -130,12 +134,12 @@ class DailyRefresh:
             LG.ensure_response_log(self.spark, self.log_path(name))
         logs = {name: LG.read_log_table(self.spark, self.log_path(name)) for name in ("places", "search", "details")}
 
-        pw = self._step("places_worklist", self.path("worklists", "places", self.batch),
+        pw = self._step("places_worklist", self.day("worklists", "places"),
                         lambda: places_worklist(self.spark, links, logs["places"], self.limit, self.run_date))
         bodies = E.places_request_bodies(pw)
         self._append("places", self._lookup(bodies, "body", self.places_fetch, self.recorded.get("places", logs["places"])))
 
-        rw = self._step("reviews_worklist", self.path("worklists", "reviews", self.batch),
+        rw = self._step("reviews_worklist", self.day("worklists", "reviews"),
                         lambda: reviews_worklist(self.spark, links, logs["search"], self.limit, self.run_date))
         urls = E.reviews_request_urls(rw)
         self._append("search", self._lookup(urls, "search_url", self.search_fetch, self.recorded.get("search", logs["search"])))
@@ -152,9 +156,9 @@ class DailyRefresh:
 
         logs = {name: LG.read_log_table(self.spark, self.log_path(name)) for name in ("places", "search", "details")}
         LG.upsert_payload_archive(self.spark, logs, self.path("payloads"))
-        places = self._step("stage_places", self.path("staged", "places"), lambda: S.stage_places(logs["places"]))
-        details_staged = self._step("stage_details", self.path("staged", "details"), lambda: S.stage_details(logs["details"]))
-        self._step("mart", self.path("mart", self.batch), lambda: M.restaurant_mart(links, places, details_staged))
+        places = self._step("stage_places", self.day("staged", "places"), lambda: S.stage_places(logs["places"]))
+        details_staged = self._step("stage_details", self.day("staged", "details"), lambda: S.stage_details(logs["details"]))
+        self._step("mart", self.day("mart"), lambda: M.restaurant_mart(links, places, details_staged))
         return self.summary()
 
     def summary(self) -> DataFrame:

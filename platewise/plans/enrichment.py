@@ -12,7 +12,7 @@ from ..operators import enrich as E
 from ..operators import mart as M
 from ..operators import staging as S
 from ..sources.logs import append_responses, ensure_response_log, read_log_table, upsert_payload_archive
-from ..sources.tables import read_log, read_logs, table_path
+from ..sources.tables import path_exists, read_log, read_logs, table_path
 from ..session import run_folder
 from .linkage import links, write_table
 
@@ -70,17 +70,23 @@ def _links_once(spark: SparkSession, root: str, job: str) -> DataFrame:
     return write_table(spark, links(spark, root), f"{run_folder(spark, job)}/links")
 
 
-def run_places_worklist(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_places_worklist(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF,
+                        log: DataFrame | None = None, link_rows: DataFrame | None = None) -> DataFrame:
     """Lowest-id linked venues not looked up at the places provider this month, within the
-    remaining budget."""
-    return places_worklist(spark, _links_once(spark, root, "places_worklist"), _log(spark, root, "places"), limit, as_of)
+    remaining budget. ``link_rows`` takes finished links, ``log`` another log than that of
+    ``root``, which is created if there is none."""
+    log = read_log(spark, ensure_response_log(spark, table_path(root, "places_log"))) if log is None else log
+    link_rows = _links_once(spark, root, "places_worklist") if link_rows is None else link_rows
+    return places_worklist(spark, link_rows, log, limit, as_of)
 
 
-def run_reviews_worklist(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_reviews_worklist(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF,
+                         log: DataFrame | None = None, link_rows: DataFrame | None = None) -> DataFrame:
     """Lowest-id linked venues not searched at the reviews provider this month, within half
-    the budget."""
-    return reviews_worklist(spark, _links_once(spark, root, "reviews_worklist"), _log(spark, root, "search"), limit,
-                            as_of)
+    the budget; ``log`` and ``link_rows`` as for the places worklist."""
+    log = read_log(spark, ensure_response_log(spark, table_path(root, "search_log"))) if log is None else log
+    link_rows = _links_once(spark, root, "reviews_worklist") if link_rows is None else link_rows
+    return reviews_worklist(spark, link_rows, log, limit, as_of)
 
 
 def run_places_request_bodies(spark: SparkSession, root: str, limit: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -171,30 +177,43 @@ def run_reviews_lookup_replay(spark: SparkSession, root: str, limit: int | None
     return out
 
 
+def _lookup_log(spark: SparkSession, root: str, folder: str, name: str) -> str:
+    """The log that a lookup both reads and appends to. A new one starts with the rows of ``root``,
+    so that venues looked up before are not paid for again."""
+    path = f"{folder}/{name}_log"
+    if not path_exists(spark, path):
+        append_responses(spark, _log(spark, root, name), path, batch_id="start")
+    return path
+
+
 def places_enrichment(spark: SparkSession, root: str, fetch, limit: int | None = None, as_of=DEFAULT_AS_OF,
-                      log_folder: str | None = None, partitions: int = 8, pause_s: float = 0.1) -> DataFrame:
-    """Look up each places worklist venue with ``fetch`` (request body -> (status, body))
-    and append the successful answers to the places log; returns the appended rows."""
+                      log_folder: str | None = None, partitions: int = 8, pause_s: float = 0.1,
+                      link_rows: DataFrame | None = None) -> DataFrame:
+    """Look up each places worklist venue with ``fetch`` (request body -> (status, body)), append
+    the successful answers to the places log in ``log_folder`` and archive the latest payloads;
+    returns the appended rows. A later run with the same folder goes on where this one ended."""
     folder = log_folder or run_folder(spark, "places_enrichment")
-    bodies = E.places_request_bodies(run_places_worklist(spark, root, limit, as_of))
+    log_path = _lookup_log(spark, root, folder, "places")
+    bodies = E.places_request_bodies(run_places_worklist(spark, root, limit, as_of, read_log_table(spark, log_path), link_rows))
     answers = E.successful(E.call_provider(bodies, "body", fetch, pause_s, partitions))
-    log_path = ensure_response_log(spark, f"{folder}/places_log")
-    return append_responses(spark, answers.select("meta_osm_id", "response"), log_path)
+    appended = append_responses(spark, answers.select("meta_osm_id", "response"), log_path)
+    upsert_payload_archive(spark, {"places": appended}, f"{folder}/payloads")
+    return appended
 
 
 def reviews_enrichment(spark: SparkSession, root: str, search_fetch, details_fetch, limit: int | None = None,
                        as_of=DEFAULT_AS_OF, log_folder: str | None = None, partitions: int = 8,
-                       pause_s: float = 0.02) -> DataFrame:
+                       pause_s: float = 0.02, link_rows: DataFrame | None = None) -> DataFrame:
     """Search each reviews worklist venue with ``search_fetch``, then fetch the details of
     the first hit of that same search with ``details_fetch``; both answers are appended to
-    their logs under the venue id. Returns the appended rows with their log name."""
+    their logs under the venue id and archived. Returns the appended rows with their log name."""
     folder = log_folder or run_folder(spark, "reviews_enrichment")
-    urls = E.reviews_request_urls(run_reviews_worklist(spark, root, limit, as_of))
+    search_path, details_path = (_lookup_log(spark, root, folder, name) for name in ("search", "details"))
+    urls = E.reviews_request_urls(run_reviews_worklist(spark, root, limit, as_of, read_log_table(spark, search_path), link_rows))
     searches = E.successful(E.call_provider(urls, "search_url", search_fetch, pause_s, partitions))
-    search_path = ensure_response_log(spark, f"{folder}/search_log")
     logged = append_responses(spark, searches.select("meta_osm_id", "response"), search_path)
     details = E.successful(E.call_provider(E.details_request_urls(logged), "details_url", details_fetch, pause_s, partitions))
-    details_path = ensure_response_log(spark, f"{folder}/details_log")
     logged_details = append_responses(spark, details.select("meta_osm_id", "response"), details_path)
+    upsert_payload_archive(spark, {"search": logged, "details": logged_details}, f"{folder}/payloads")
     return logged.select(F.lit("search").alias("log"), "*").unionByName(
         logged_details.select(F.lit("details").alias("log"), "*"))

@@ -4,7 +4,7 @@
 , located AS (
     SELECT meta_name_dep AS department, count(DISTINCT meta_osm_id) AS venues FROM v GROUP BY 1
 ), linked AS (
-    SELECT osm_ffs__meta_name_dep AS department, count(DISTINCT osm_ffs__meta_osm_id) AS linked_venues FROM links GROUP BY 1
+    SELECT osm_ffs__meta_name_dep AS department, count(DISTINCT osm_ffs__meta_osm_id) AS linked_venues FROM passing GROUP BY 1
 )
 SELECT located.department, located.venues, coalesce(linked.linked_venues, 0) AS linked_venues,
        CASE WHEN located.venues > 0 THEN coalesce(linked.linked_venues, 0) / located.venues END AS linked_share

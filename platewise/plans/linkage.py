@@ -15,13 +15,6 @@ from ..operators.quality import quality_gate, quality_report, report_frame
 from ..session import run_folder
 from ..sources.tables import read_raw
 
-# Geocoders put many records on one fallback point or town centre, so one cube of the
-# distance join can hold a large share of a national table. Adaptive execution's skew-join
-# handling (on in sessions from platewise.session.build_session) splits such partitions at
-# run time. Passing hot_cell_rows=HOT_CELL_ROWS instead salts every cube whose inspection
-# side holds more rows than this, at the cost of one extra pass over that side.
-HOT_CELL_ROWS = 250_000
-
 
 def staged_venues(spark: SparkSession, root: str) -> DataFrame:
     return S.stage_venues(read_raw(spark, root, "venues"))
@@ -152,6 +145,13 @@ def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = Fa
                     enforce_gate, hot_cell_rows)
 
 
+def linked_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates behind the links: they pass the match rule and have a complete link key. A link
+    row names one venue only, though several may share its name and point."""
+    keyed = candidates(spark, root).where(F.col(L.OSM + "name").isNotNull() & F.col(L.EA + "app_libelle_etablissement").isNotNull())
+    return keyed.where(L.passes_match())
+
+
 def run_link_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per venue department: restaurant venues with a location, how many of them link to at
     least one inspection, and the linked share. A falling share flags geocoding or naming
@@ -159,7 +159,7 @@ def run_link_coverage(spark: SparkSession, root: str) -> DataFrame:
     venues = prepared_venues(spark, root).where(F.col("meta_geo_point").isNotNull())
     located = venues.groupBy(F.col("meta_name_dep").alias("department")).agg(
         F.count_distinct("meta_osm_id").alias("venues"))
-    linked = links(spark, root).groupBy(F.col(L.OSM + "meta_name_dep").alias("department")).agg(
+    linked = linked_candidates(spark, root).groupBy(F.col(L.OSM + "meta_name_dep").alias("department")).agg(
         F.count_distinct(L.VENUE_ID).alias("linked_venues"))
     out = located.join(linked, located["department"].eqNullSafe(linked["department"]), "left").select(
         located["department"], "venues", F.coalesce("linked_venues", F.lit(0)).alias("linked_venues"))
@@ -188,7 +188,7 @@ def run_stale_grades(spark: SparkSession, root: str, as_of=dt.date(2025, 1, 15),
     before ``as_of`` (or undated): their shown grade may no longer reflect the premises.
     One row per venue id: a name, the latest linked inspection date and the months since."""
     as_of = dt.date.fromisoformat(str(as_of)[:10])
-    per_venue = links(spark, root).where(F.col(L.VENUE_ID).isNotNull()).groupBy(L.VENUE_ID).agg(
+    per_venue = linked_candidates(spark, root).where(F.col(L.VENUE_ID).isNotNull()).groupBy(L.VENUE_ID).agg(
         F.min(L.OSM + "name").alias("name"), F.max(L.DATE).alias("latest_inspection"))
     cutoff = F.add_months(F.lit(as_of), -months)
     stale = per_venue.where(F.col("latest_inspection").isNull() | (F.col("latest_inspection") < cutoff))

@@ -3,7 +3,7 @@
 -- include restaurant_inspection_links
 , per_venue AS (
     SELECT osm_ffs__meta_osm_id AS meta_osm_id, min(osm_ffs__name) AS name, max(ea__date_inspection) AS latest_inspection
-    FROM links WHERE osm_ffs__meta_osm_id IS NOT NULL GROUP BY 1
+    FROM passing WHERE osm_ffs__meta_osm_id IS NOT NULL GROUP BY 1
 )
 SELECT meta_osm_id, name, latest_inspection,
        CAST(floor(datediff('month', latest_inspection, DATE '2025-01-15')

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import ntz_literal
 from ..schemas import LOG_COLUMNS, LOG_SCHEMA
+from ..session import run_folder
 from .tables import path_exists
 
 
@@ -37,8 +38,6 @@ def ensure_response_log(spark: SparkSession, path: str) -> str:
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a log written by :func:`append_responses` (or a plain Parquet log)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
@@ -53,9 +52,9 @@ def append_responses(spark: SparkSession, batch: DataFrame, path: str, batch_id:
                      fetched_at: dt.datetime | None = None) -> DataFrame:
     """Append ``(meta_osm_id, response[, created_at])`` rows to the log at ``path``.
 
-    ``created_at`` defaults to ``fetched_at`` (UTC now). Rows with a NULL field are refused
-    before anything is written; there is no deduplication. Returns the appended rows as
-    read back."""
+    ``created_at`` defaults to ``fetched_at`` (UTC now). The batch is computed once, into a work
+    folder: its rows may come from paid requests. Rows with a NULL field are refused before the
+    log changes; there is no deduplication. Returns the appended rows as read back."""
     if "created_at" not in batch.columns:
         at = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch = batch.withColumn("created_at", ntz_literal(at))
@@ -63,6 +62,9 @@ def append_responses(spark: SparkSession, batch: DataFrame, path: str, batch_id:
         F.col("meta_osm_id").cast("bigint"), F.col("response").cast("string"),
         F.col("created_at").cast("timestamp_ntz"),
     )
+    answers = f"{run_folder(spark, 'answers')}/batch"
+    batch.write.parquet(answers)
+    batch = spark.read.parquet(answers)
     _check_no_nulls(batch)
     ensure_response_log(spark, path)
     target = f"{path.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"

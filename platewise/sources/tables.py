@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import INSPECTION_COLUMNS, LOG_SCHEMA, VENUE_COLUMNS
@@ -32,33 +30,21 @@ def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
     return df.select(*columns)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores (a small
-    table in one file), so the per-row cleaning work runs on every core. Large inputs
-    already split into many partitions and are left as they are, with no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Raw venues or inspections from ``root/<name>.parquet``, checked and in column order."""
-    return spread_small_input(require_columns(scan_snapshot(spark, table_path(root, name)), REQUIRED_COLUMNS[name], name))
+    return require_columns(scan_snapshot(spark, table_path(root, name)), REQUIRED_COLUMNS[name], name)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a local path or a Hadoop file-system URI exists."""
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """Whether a path exists in its file system, or in the default one if it names none."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A response log; an absent log reads as empty with the log schema."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spread_small_input(spark.read.parquet(path).select(*[f.name for f in LOG_SCHEMA.fields]))
+    """A response log. A missing one is an error: read as empty, it would let every venue be
+    looked up, and paid for, again."""
+    return spark.read.parquet(path).select(*[f.name for f in LOG_SCHEMA.fields])
 
 
 def read_logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -52,8 +52,17 @@ def test_rank_within_budget_equals_rank_then_filter(spark):
         expected = sorted((r.i, r.ranking) for r in full.where(F.col("ranking") <= budget).collect())
         got = sorted((r.i, r.ranking) for r in B.rank_within_budget(df, "k", budget).collect())
         assert got == expected
-        by_range = sorted((r.i, r.ranking) for r in B.rank_within_budget(df, "k", budget, max_top_k=0).collect())
-        assert by_range == expected
+
+
+def test_ranks_of_many_ids_do_not_depend_on_exchange_reuse(spark):
+    ids = spark.range(300_000).select(((F.col("id") * 7919) % 300_007).alias("k"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        wrong = B.rank_within_budget(ids, "k", 150_000).join(
+            ids.select("k", F.rank().over(Window.orderBy("k")).alias("expected")), "k").where("ranking != expected")
+        assert wrong.count() == 0 and B.rank_within_budget(ids, "k", 150_000).count() == 150_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_null_ids_pass_only_when_nothing_was_logged(spark):

@@ -39,3 +39,47 @@ def test_replayed_reviews_never_borrow_another_venues_hit(spark):
     assert got == [("details", 1), ("search", 1), ("search", 3)]
     details = [r for r in rows if r.log == "details"][0]
     assert json.loads(details.response)["rating"] == "4.5"
+
+
+def test_lookups_ask_once_and_not_again_in_the_same_month(spark, scratch, data_dir):
+    from platewise.plans import enrichment
+
+    calls = f"{scratch}/calls"
+
+    def fetch(request):
+        import os
+        import uuid
+
+        os.makedirs(calls, exist_ok=True)
+        with open(f"{calls}/{uuid.uuid4().hex}", "w") as out:
+            out.write(request)
+        return 200, '{"places": []}'
+
+    import os
+
+    root = f"file:{data_dir}/sf0.001"
+    links = enrichment._links_once(spark, root, "test_links")
+    run = lambda limit: enrichment.places_enrichment(spark, root, fetch, limit, "2025-01-15", f"{scratch}/logs", 2, 0.0, links)
+    before = enrichment.run_last_fetch_per_key(spark, root, "2025-01-15").where("log = 'places'").count()
+    assert before > 0
+    first = {r.meta_osm_id for r in run(before + 5).collect()}
+    assert len(first) >= 5 and len(os.listdir(calls)) == spark.read.parquet(f"{scratch}/logs/places_log").where("response = '{\"places\": []}'").count()
+    second = {r.meta_osm_id for r in run(before + 12).collect()}
+    assert second and not first & second
+
+
+def test_each_day_uses_its_own_snapshot(spark, scratch, data_dir):
+    import datetime as dt
+
+    from platewise.plans.daily import DailyRefresh
+    from platewise.sources.tables import read_logs
+
+    root = f"{data_dir}/sf0.001"
+    logs = read_logs(spark, root)
+    venues, inspections = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("venues", "inspections"))
+    counts = []
+    for day, share in ((15, inspections.where("siret < '5'")), (16, inspections)):
+        job = DailyRefresh(spark, f"{scratch}/daily", dt.date(2025, 1, day), limit=3, enforce_gate=False, recorded=logs)
+        job.seed_logs(logs)
+        counts.append({r.step: r.rows for r in job.run(venues, share).collect()})
+    assert counts[0]["load_inspections"] < counts[1]["load_inspections"] and counts[0]["links"] < counts[1]["links"]
