@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from .words import Text
 
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 1_200_000
+REMEMBERED = 900_000
 
 
 class WordTokenizer:
