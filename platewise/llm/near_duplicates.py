@@ -10,7 +10,9 @@ skips its most common ones (the prefix filter of set joins). A posting list is n
 its pairs either: its members are compared with one of them, which links groups of copies at once.
 Members still apart after that are posted under their rarest shingles instead. A linked set misses at
 most a quarter of a partner's shingles, so it shares one of that many plus one; a set with more
-shingles of its own needs no comparison, however many half-similar neighbours it has.
+shingles of its own needs no comparison, however many half-similar neighbours it has. Sets that meet
+there are first compared by bitmap: differing bits bound the difference of the sets from below
+(Sandes et al. 2017), so a large group of merely similar texts yields hardly any pairs.
 """
 
 from __future__ import annotations
