@@ -9,9 +9,8 @@ Per K the linkage keeps:
 * the latest candidate that passes the match rule (equal matching keys, equal business
   ids, a missing establishment key, or an edit distance of at most 3).
 
-Both come out of one shuffle on K: candidates are first pre-aggregated per
-(K, date, grade), which collapses repeated inspections before the exchange and keeps a hot
-key from moving all its rows, then reduced per K.
+Links need no row per candidate: both sides are first reduced to one row per name and point, and
+each pair of those rows is one K (see :func:`link_inspections`).
 """
 
 from __future__ import annotations
@@ -110,51 +109,76 @@ def _history_from_counts(entries: Column) -> Column:
     return F.flatten(F.transform(ordered, lambda h: F.array_repeat(_history_entry(h["d"], h["g"]), h["n"].cast("int"))))
 
 
-def _per_date_grade(candidates: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Pre-aggregate candidates per (K, date, grade): how many, plus extra aggregates."""
-    aggs = [F.count(F.lit(1)).alias("_n")] + [c.alias(n) for n, c in (extra or {}).items()]
-    return candidates.groupBy(*LINK_KEY, DATE, GRADE).agg(*aggs)
+def _dated() -> Column:
+    return F.sum(F.when(F.col(DATE).isNotNull(), F.col("_n")).otherwise(F.lit(0))).cast("bigint")
 
 
-def _history_aggs() -> list[Column]:
-    return [
-        F.sum(F.when(F.col(DATE).isNotNull(), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias(COUNT),
-        _history_from_counts(
-            F.collect_list(F.struct(F.col(DATE).alias("d"), F.col(GRADE).alias("g"), F.col("_n").alias("n")))
-        ).alias(HISTORY),
-    ]
+def _date_counts() -> Column:
+    return F.collect_list(F.struct(F.col(DATE).alias("d"), F.col(GRADE).alias("g"), F.col("_n").alias("n")))
 
 
 def inspection_history(candidates: DataFrame) -> DataFrame:
     """Per K (NULL parts group together): the number of candidates with a date, repeats
     included, and every candidate's {date, grade} as JSON text, sorted by date then grade
     with NULLs first. No match rule applies here."""
-    return _per_date_grade(candidates).groupBy(*LINK_KEY).agg(*_history_aggs())
-
-
-def _latest_order(max_edits: int) -> Column:
-    """Ordering struct whose minimum is the wanted row: dated before undated, newest date
-    first, then venue id, grade and every other column ascending (NULLs first). NULL when
-    the candidate fails the match rule, so ``min`` skips it."""
-    rest = [c for c in CANDIDATE_COLUMNS if c not in (VENUE_ID, GRADE)]
-    key = F.struct(
-        F.col(DATE).isNull().alias("_undated"),
-        (-F.unix_date(F.col(DATE))).alias("_newest"),
-        F.col(VENUE_ID), F.col(GRADE), *[F.col(c) for c in rest],
-    )
-    return F.when(passes_match(max_edits), key)
+    per_date = candidates.groupBy(*LINK_KEY, DATE, GRADE).agg(F.count(F.lit(1)).alias("_n"))
+    return per_date.groupBy(*LINK_KEY).agg(_dated().alias(COUNT), _history_from_counts(_date_counts()).alias(HISTORY))
+
+
+def _reduced_venues(venues: DataFrame) -> DataFrame:
+    """One row per venue name and point: how many venues, and per business id the one a link shows
+    first (lowest venue id, then every other column ascending). Rows without a point stay, as a
+    filter would decode each point again; the distance join drops them."""
+    v = venues.select(*[F.col(c).alias(OSM + c) for c in VENUE_LINK_COLUMNS])
+    rest = [OSM + c for c in VENUE_LINK_COLUMNS if OSM + c != VENUE_ID]
+    per_id = v.where(F.col(LINK_KEY[0]).isNotNull()).groupBy(*LINK_KEY[:2], OSM + "siret").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(VENUE_ID, *rest)).alias("_first"))
+    return per_id.groupBy(*LINK_KEY[:2]).agg(F.sum("_n").alias("_venues"), F.collect_list("_first").alias("_venue")).withColumns({
+        OSM + "normalized_name": F.col("_venue")[0][OSM + "normalized_name"], "_vp": F.col("_venue")[0][OSM + "meta_geo_point"]})
+
 
+def _reduced_inspections(inspections: DataFrame) -> DataFrame:
+    """One row per establishment name and point: the number of dated inspections, how often each
+    date and grade occurs, and per business id the inspection a link shows first (dated before
+    undated, newest, lowest grade, then every other column ascending)."""
+    e = inspections.select(*[F.col(c).alias(EA + c) for c in INSPECTION_LINK_COLUMNS])
+    rest = [EA + c for c in INSPECTION_LINK_COLUMNS if EA + c != GRADE]
+    newest = F.struct(F.col(DATE).isNull().alias("_undated"), (-F.unix_date(DATE)).alias("_newest"), GRADE, *rest)
+    key = LINK_KEY[2:]
+    per_date = e.where(F.col(key[0]).isNotNull()).groupBy(*key, EA + "siret", DATE, GRADE).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(newest).alias("_first"))
+    per_id = per_date.groupBy(*key, EA + "siret").agg(_dated().alias("_dated"), _date_counts().alias("_dates"), F.min("_first").alias("_first"))
+    return per_id.groupBy(*key).agg(F.sum("_dated").alias("_dated"), F.flatten(F.collect_list("_dates")).alias("_dates"), F.collect_list("_first").alias("_inspection")).withColumns({
+        EA + "normalized_app_libelle_etablissement": F.col("_inspection")[0][EA + "normalized_app_libelle_etablissement"], "_ep": F.col("_inspection")[0][EA + "geores"]})
 
-def link_inspections(candidates: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+
+def _shown(v: Column, e: Column) -> Column:
+    """A venue and an inspection as one candidate, ordered by what a link shows first."""
+    rest = [c for c in CANDIDATE_COLUMNS if c not in (VENUE_ID, GRADE, EDIT_DISTANCE)]
+    side = lambda c: (v if c.startswith(OSM) else e)[c].alias(c)
+    return F.struct(e["_undated"].alias("_undated"), e["_newest"].alias("_newest"), *map(side, (VENUE_ID, GRADE, *rest)))
+
+
+def link_inspections(venues: DataFrame, inspections: DataFrame, max_edits: int = MAX_EDITS, meters: float = 30.0) -> DataFrame:
     """One row per K with no NULL part that has a passing candidate: the latest passing
-    candidate, the count of dated candidates and the history over all candidates of K."""
-    # Candidates always have both points, so their point bytes are never NULL; only the
-    # names can be.
-    keyed = candidates.where(F.col(LINK_KEY[0]).isNotNull() & F.col(LINK_KEY[2]).isNotNull())
-    per_date = _per_date_grade(keyed, {"_best": F.min(_latest_order(max_edits))})
-    per_key = per_date.groupBy(*LINK_KEY).agg(*_history_aggs(), F.min("_best").alias("_best"))
-    best = per_key.where(F.col("_best").isNotNull())
-    return best.select(*[F.col("_best")[c].alias(c) for c in CANDIDATE_COLUMNS], COUNT, HISTORY)
+    candidate, the count of dated candidates and the history over all candidates of K.
+
+    Names agree or differ for a whole K. Where they agree, every candidate passes, and the first
+    venue meets the first inspection; elsewhere those with a common business id do."""
+    pairs = distance_join(_reduced_venues(venues), _reduced_inspections(inspections), "_vp", "_ep", meters=meters,
+                          distance_col=None)
+    pairs = pairs.withColumn(EDIT_DISTANCE, edit_distance(OSM + "normalized_name", EA + "normalized_app_libelle_etablissement"))
+    flags = match_flags(max_edits)
+    names_agree = F.coalesce(flags["name_equal"] | flags["name_missing"] | flags["within_edits"], F.lit(False))
+    same_id = F.arrays_overlap(F.col("_venue")[OSM + "siret"], F.col("_inspection")[EA + "siret"])
+    by_id = F.flatten(F.transform("_venue", lambda v: F.transform(
+        F.filter("_inspection", lambda e: e[EA + "siret"] == v[OSM + "siret"]), lambda e: _shown(v, e))))
+    best = F.when(names_agree, _shown(F.array_min("_venue"), F.array_min("_inspection"))).otherwise(F.array_min(by_id))
+    every = F.transform("_dates", lambda h: F.struct(h["d"].alias("d"), h["g"].alias("g"), (h["n"] * F.col("_venues")).alias("n")))
+    # Unpacked by a generator, the choice is computed once and not again for every column.
+    linked = pairs.where(names_agree | same_id).select(
+        EDIT_DISTANCE, (F.col("_dated") * F.col("_venues")).alias(COUNT), _history_from_counts(every).alias(HISTORY), F.inline(F.array(best)))
+    return linked.select(*LINK_COLUMNS)
 
 
 # Inspection columns that decide whether an inspection can link (name, business id, point)

@@ -6,17 +6,14 @@ its reach ball touches (at most 8, about 3.4 on average with the default cube si
 4 x radius); the other side stays in its home cube. An equi-join on the cube finds every
 candidate exactly once, and the exact haversine test keeps the true pairs.
 
-Skew: many rows geocoded to one spot land in one cube. Adaptive execution splits skewed
-join partitions at run time; ``hot_cell_rows`` additionally salts cubes whose home side
-holds more rows than that, spreading them over several tasks and copying the other
-side's rows of those cubes to each. The hot-cube list is read with a bounded ``limit`` and
+Skew: many rows geocoded to one spot land in one cube, where the work is rows times rows. With
+``hot_cell_rows``, cubes whose home side holds more rows than that are spread over several tasks, each with
+a copy of the other side's rows. The hot-cube list is read with a bounded ``limit`` and
 broadcast only when it fits; beyond that bound it is joined as a normal table.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,8 +114,3 @@ def distance_join(
     pairs = pairs.withColumn(dist_name, haversine_m(left_point, right_point, radius))
     pairs = pairs.where(F.col(dist_name) <= F.lit(meters))
     return pairs if distance_col else pairs.drop(dist_name)
-
-
-def expected_copies(cell_factor: float = 4.0) -> float:
-    """Average number of cubes a replicated row lands in, for planning partition counts."""
-    return (1 + 2 / cell_factor) ** 3 if cell_factor >= 2 else math.inf

@@ -38,13 +38,12 @@ class DailyRefresh:
     def __init__(self, spark: SparkSession, workspace: str, run_date: dt.date, *, limit: int | None = None,
                  enforce_gate: bool = True, places_fetch: Fetch | None = None, search_fetch: Fetch | None = None,
                  details_fetch: Fetch | None = None, recorded: dict[str, DataFrame] | None = None,
-                 lookup_partitions: int = 8, run_at: dt.datetime | None = None, hot_cell_rows: int | None = None):
+                 lookup_partitions: int = 8, run_at: dt.datetime | None = None):
         self.spark, self.ws, self.run_date = spark, workspace.rstrip("/"), run_date
         self.limit, self.enforce_gate = limit, enforce_gate
         self.places_fetch, self.search_fetch, self.details_fetch = places_fetch, search_fetch, details_fetch
         self.recorded = recorded or {}
         self.lookup_partitions = lookup_partitions
-        self.hot_cell_rows = hot_cell_rows
         self.run_at = run_at or dt.datetime.combine(run_date, dt.time(18, 0))
         self.batch = f"{run_date:%Y%m%d}"
         self.steps: list[tuple[str, str, int | None, str]] = []
@@ -127,8 +126,7 @@ class DailyRefresh:
         staged_v = self._step("stage_venues", self.day("staged", "venues"), lambda: S.stage_venues(raw_v))
         staged_i = self._step("stage_inspections", self.day("staged", "inspections"), lambda: S.stage_inspections(raw_i))
         links = self._step("links", self.day("links"), lambda: L.link_inspections(
-            L.linkage_candidates(S.prepare_venues(staged_v), S.prepare_inspections(staged_i),
-                                 hot_cell_rows=self.hot_cell_rows)))
+            S.prepare_venues(staged_v), S.prepare_inspections(staged_i)))
 
         for name in ("places", "search", "details"):
             LG.ensure_response_log(self.spark, self.log_path(name))

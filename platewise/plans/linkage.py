@@ -108,7 +108,7 @@ def run_match_filter(spark: SparkSession, root: str, max_edits: int = L.MAX_EDIT
 
 def links(spark: SparkSession, root: str, max_edits: int = L.MAX_EDITS) -> DataFrame:
     """The links computed from the raw tables of ``root`` (lazy, nothing written)."""
-    return L.link_inspections(candidates(spark, root), max_edits)
+    return L.link_inspections(prepared_venues(spark, root), prepared_inspections(spark, root), max_edits)
 
 
 def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -119,7 +119,7 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def link_job(spark: SparkSession, venues_raw: DataFrame, inspections_raw: DataFrame, folder: str,
-             enforce_gate: bool = False, hot_cell_rows: int | None = None) -> DataFrame:
+             enforce_gate: bool = False) -> DataFrame:
     """Quality checks, staged tables and links written under ``folder``; returns the links.
 
     A failed check stops the job before any write when ``enforce_gate`` is set; otherwise
@@ -128,21 +128,18 @@ def link_job(spark: SparkSession, venues_raw: DataFrame, inspections_raw: DataFr
     report_frame(spark, report).write.mode("overwrite").parquet(f"{folder}/quality_report")
     venues = write_table(spark, S.stage_venues(venues_raw), f"{folder}/staged/venues")
     inspections = write_table(spark, S.stage_inspections(inspections_raw), f"{folder}/staged/inspections")
-    cands = L.linkage_candidates(S.prepare_venues(venues), S.prepare_inspections(inspections),
-                                 hot_cell_rows=hot_cell_rows)
-    return write_table(spark, L.link_inspections(cands), f"{folder}/links")
+    found = L.link_inspections(S.prepare_venues(venues), S.prepare_inspections(inspections))
+    return write_table(spark, found, f"{folder}/links")
 
 
-def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = False, folder: str | None = None,
-                         hot_cell_rows: int | None = None) -> DataFrame:
+def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = False, folder: str | None = None) -> DataFrame:
     """Flagship: the latest matching inspection, inspection count and history per link.
 
     Runs the quality checks first (``enforce_gate`` makes a failed check stop the job before
     any write), writes the staged venue and inspection tables, computes the links from them
     and writes the links once; returns the links as read back."""
     folder = folder or run_folder(spark, "link_inspections")
-    return link_job(spark, read_raw(spark, root, "venues"), read_raw(spark, root, "inspections"), folder,
-                    enforce_gate, hot_cell_rows)
+    return link_job(spark, read_raw(spark, root, "venues"), read_raw(spark, root, "inspections"), folder, enforce_gate)
 
 
 def linked_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -16,8 +16,7 @@ AS_OF = dt.date(2024, 12, 15)
 
 def _links(spark):
     venues, inspections = raw_tables(spark)
-    return L.link_inspections(L.linkage_candidates(S.prepare_venues(S.stage_venues(venues)),
-                                                   S.prepare_inspections(S.stage_inspections(inspections))))
+    return L.link_inspections(S.prepare_venues(S.stage_venues(venues)), S.prepare_inspections(S.stage_inspections(inspections)))
 
 
 def test_places_worklists(spark):

@@ -2,7 +2,7 @@ from urllib.parse import quote
 
 from pyspark.sql import functions as F
 
-from platewise.functions.json import first_hit_id, json_scalar
+from platewise.functions.json import first_hit_id, json_scalar, json_string
 from platewise.functions.requests import percent_encode, shortest_decimal, text_query_body
 
 
@@ -14,6 +14,19 @@ def test_json_scalar(spark):
     assert all(v is None for v in rows[1]) and all(v is None for v in rows[2])
 
 
+def test_numbers_stay_as_written(spark):
+    docs = ['{"a":4.50,"b":[1e3,-0.10E-2],"c":"a \\" 4.50, [7]","d":100000000.0,"e":12345678901234567890}', '{"a":1} x', '{"a":1},{"a":2}', '{"a":01}', '{"a":1.}', "", None,
+            '{"a":2,"c":"' + "1 \\n" * 100_000 + '"}']
+    df = spark.createDataFrame([(d,) for d in docs], "r string")
+    paths = ("$.a", "$.b[0]", "$.b[1]", "$.c", "$.d", "$.e")
+    rows = [tuple(r) for r in df.select(*[json_scalar("r", p).alias(f"c{i}") for i, p in enumerate(paths)]).collect()]
+    assert rows[0] == ("4.50", "1e3", "-0.10E-2", 'a " 4.50, [7]', "100000000.0", "12345678901234567890")
+    assert all(r == (None,) * 6 for r in rows[1:7])
+    assert rows[7][0] == "2" and rows[7][3] == "1 \n" * 100_000
+    found = df.select(json_string("r", "$.a"), json_string("r", "$.c")).first()
+    assert tuple(found) == (None, 'a " 4.50, [7]')
+
+
 def test_first_hit(spark):
     docs = ['{"data":[{"location_id":"71"},{"location_id":"72"}]}', '{"data":[]}', "{}",
             '{"data":[{"name":"x"},{"location_id":"9"}]}', '{"data":[{"location_id":12}]}', '{"data":{"location_id":"1"}}']

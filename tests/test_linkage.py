@@ -8,14 +8,17 @@ from .fixtures import EXPECTED_LINKS, INSPECTIONS, raw_tables
 ROW_KEYS = {row: (date, code) for row, _s, _n, _name, _siret, date, code, _f in INSPECTIONS}
 
 
-def _candidates(spark):
+def _prepared(spark):
     venues, inspections = raw_tables(spark)
-    return L.linkage_candidates(S.prepare_venues(S.stage_venues(venues)),
-                                S.prepare_inspections(S.stage_inspections(inspections)))
+    return S.prepare_venues(S.stage_venues(venues)), S.prepare_inspections(S.stage_inspections(inspections))
+
+
+def _candidates(spark):
+    return L.linkage_candidates(*_prepared(spark))
 
 
 def test_golden_links(spark):
-    links = L.link_inspections(_candidates(spark))
+    links = L.link_inspections(*_prepared(spark))
     assert tuple(links.columns) == L.LINK_COLUMNS
     got = sorted(
         (r[L.VENUE_ID], str(r[L.DATE]) if r[L.DATE] else None, r[L.GRADE], r[L.COUNT], len(r[L.HISTORY]))
@@ -26,7 +29,7 @@ def test_golden_links(spark):
 
 
 def test_history_entries_sorted_with_nulls_first(spark):
-    links = L.link_inspections(_candidates(spark)).where(f"{L.VENUE_ID} = 1").collect()
+    links = L.link_inspections(*_prepared(spark)).where(f"{L.VENUE_ID} = 1").collect()
     entries = [json.loads(x) for x in links[0][L.HISTORY]]
     assert entries == [
         {"ea-date_inspection": None, "ea-app_code_synthese_eval_sanit": 3},
@@ -54,7 +57,7 @@ def test_match_flags(spark):
 
 
 def test_plan_has_no_nested_loop_or_python(spark):
-    plan = L.link_inspections(_candidates(spark))._jdf.queryExecution().executedPlan().toString()
+    plan = L.link_inspections(*_prepared(spark))._jdf.queryExecution().executedPlan().toString()
     for bad in ("NestedLoop", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
 
@@ -64,9 +67,8 @@ def test_repeated_inspections_count_every_copy(spark):
     copies = inspections.where("agrement = 'a'")
     for _ in range(5):
         inspections = inspections.unionByName(copies)
-    cands = L.linkage_candidates(S.prepare_venues(S.stage_venues(venues)),
-                                 S.prepare_inspections(S.stage_inspections(inspections)))
-    row = L.link_inspections(cands).where(f"{L.VENUE_ID} = 1").collect()[0]
+    links = L.link_inspections(S.prepare_venues(S.stage_venues(venues)), S.prepare_inspections(S.stage_inspections(inspections)))
+    row = links.where(f"{L.VENUE_ID} = 1").collect()[0]
     assert row[L.COUNT] == 2 + 5 and len(row[L.HISTORY]) == 3 + 5
     assert json.loads(row[L.HISTORY][-1])["ea-date_inspection"] == "2024-09-01"
 
