@@ -1,7 +1,8 @@
 """Remove passages that other documents, or the same one, already have.
 
-A span is a run of consecutive sentences. Each is hashed and counted over the whole corpus; the first
-document, by id, keeps a repeated span, and everywhere else the sentences it covers go.
+A span is a run of consecutive sentences, as short as the least number of words allows. Each is hashed
+and counted over the whole corpus; the first document, by id, keeps a repeated span, and everywhere else
+the sentences it covers go.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from ..sources.tables import table_path
 from .stored import stored
 from .words import Text, mix, slices
 
-SPAN_SENTENCES = 3
-#: Fewer sentences make a span once they hold this many words.
+SPAN_SENTENCES = 2
+#: A single sentence makes a span once it holds this many words.
 SPAN_WORDS = 50
 #: Spans with fewer words than this recur by chance.
 LEAST_WORDS = 12
@@ -37,6 +38,20 @@ def split_sentences(text: Text) -> tuple[np.ndarray, np.ndarray]:
     return first, text.doc[first]
 
 
+def shortest_spans(n_words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First sentence and end of the shortest span from every sentence on, and of the shortest up to
+    every sentence. Together they cover each run of sentences that is long enough for a span."""
+    if not len(row):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    total, index = np.concatenate(([0], np.cumsum(n_words))), np.arange(len(row))
+    ahead = np.minimum(np.maximum(index + SPAN_SENTENCES, np.searchsorted(total, total[:-1] + LEAST_WORDS)), np.searchsorted(total, total[:-1] + SPAN_WORDS))
+    back = np.maximum(np.minimum(index + 1 - SPAN_SENTENCES, np.searchsorted(total, total[1:] - LEAST_WORDS, "right") - 1), np.searchsorted(total, total[1:] - SPAN_WORDS, "right") - 1)
+    other = (back >= 0) & (ahead[back] != index + 1)
+    start, end = np.concatenate((index, back[other])), np.concatenate((ahead, index[other] + 1))
+    inside = (end <= len(row)) & (row[start] == row[np.minimum(end, len(row)) - 1])
+    return start[inside], end[inside]
+
+
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         text = Text(part.column("text"))
@@ -49,16 +64,13 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sentence = text.hash_spans(text.starts[first], text.ends[last - 1]) + sums[last] - sums[first]
         per_row = np.bincount(row, minlength=text.rows)
         begin = np.cumsum(per_row) - per_row
-        index = np.arange(len(first))
-        length, total, run = np.zeros(len(first), np.int64), np.zeros(len(first), np.int64), np.zeros(len(first), np.uint64)
-        for k in range(SPAN_SENTENCES):
-            at = np.minimum(index + k, len(first) - 1)
-            more = (total < SPAN_WORDS) & (index + k < len(first)) & (row[at] == row) & (length == k)
-            total, length = total + more * (last - first)[at], length + more
-            run = np.where(more, mix(run + sentence[at]), run)
-        whole = ((length == SPAN_SENTENCES) & (total >= LEAST_WORDS)) | (total >= SPAN_WORDS)
+        start, end = shortest_spans(last - first, row)
+        run = np.zeros(len(start), np.uint64)
+        for k in range(int((end - start).max(initial=0))):
+            more = np.flatnonzero(start + k < end)
+            run[more] = mix(run[more] + sentence[start[more] + k])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(run[whole].view(np.int64)), part.column("doc_id").take(pa.array(row[whole])), pa.array((index - begin[row])[whole], pa.int32()), pa.array(length[whole], pa.int32())],
+            [pa.array(run.view(np.int64)), part.column("doc_id").take(pa.array(row[start])), pa.array(start - begin[row[start]], pa.int32()), pa.array(end - start, pa.int32())],
             ["span", "doc_id", "at", "sentences"])
 
 
@@ -90,7 +102,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     are left alone, and so are rows without an id. Rows that repeat an id share what is removed."""
     documents = documents.select("doc_id", "text")
     spans = stored(documents.where("doc_id IS NOT NULL").mapInArrow(_spans, "span long, doc_id long, at int, sentences int"), "spans")
-    repeated = spans.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1").drop("n")
+    # Stored, so that the join can split a span that very many documents have.
+    repeated = stored(spans.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1").drop("n"), "repeated")
     later = spans.join(repeated, "span").where(F.struct("doc_id", "at") != F.col("first"))
     repeats = later.groupBy("doc_id").agg(F.collect_set(F.struct("at", "sentences")).alias("repeats"))
     return documents.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(

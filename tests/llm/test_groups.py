@@ -3,10 +3,12 @@
 import re
 from itertools import combinations
 
+import numpy as np
+
 from platewise.llm.components import connected_components
 from platewise.llm.decontamination import contaminated
 from platewise.llm.near_duplicates import near_duplicates
-from platewise.llm.repeated_passages import remove_repeats
+from platewise.llm.repeated_passages import LEAST_WORDS, SPAN_SENTENCES, SPAN_WORDS, remove_repeats, shortest_spans
 
 from .helpers import ODD, documents, prose
 
@@ -81,3 +83,26 @@ def test_a_repeated_passage_stays_in_the_first_document_only(spark):
     assert found[24].text == "Yes. No. Yes." and found[1].text is None and found[2].text == ""
     assert found[5].text == ODD[6][1] and found[None].text == ODD[0][1]
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_repeated_short_lines_and_passages_cut_mid_sentence_are_removed(spark):
+    lines = "\n".join(prose(200, 160).replace(".", "").split())
+    sentence = [prose(210 + i, 20).replace(".", "") for i in range(6)]
+    shared = f"{sentence[0]}. {sentence[1]}. {sentence[2]}. {sentence[3]}"
+    rows = [(30, f"{prose(220, 9)}\n{lines}\nFirst end."), (31, f"Other start.\n{lines}\nOther end."),
+            (32, f"Before {shared} after."), (33, f"{sentence[4]} {shared} {sentence[5]}.")]
+    found = {r.doc_id: r for r in remove_repeats(documents(spark, rows)).collect()}
+    assert all(found[i].text == text for i, text in rows if i in (30, 32))
+    assert found[31].text == "Other start.\nOther end." and found[31].n_removed == 160
+    assert found[33].text == f"{sentence[4]} {sentence[0]}. {sentence[3]} {sentence[5]}." and found[33].n_removed == 2
+
+
+def test_shortest_spans_cover_every_run_that_is_long_enough():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        n_words = rng.choice([1, 2, 3, 5, 8, 13, 60], rng.integers(1, 12))
+        start, end = shortest_spans(n_words, np.zeros(len(n_words), np.int64))
+        for a, b in combinations(range(len(n_words) + 1), 2):
+            covered = {i for s, e in zip(start, end, strict=True) if a <= s and e <= b for i in range(s, e)}
+            enough = n_words[a:b].sum() >= (LEAST_WORDS if b - a >= SPAN_SENTENCES else SPAN_WORDS)
+            assert covered == (set(range(a, b)) if enough else set())
