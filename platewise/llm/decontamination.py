@@ -1,8 +1,8 @@
 """Benchmark decontamination: find test items inside training documents, edited copies included.
 
-Every run of a few words of an item is a seed. Documents are scanned for seeds, and an item is sought
-by its rarest ones, so that everyday phrases cause no work. Where a seed occurs, the words around it
-are aligned with the item (Smith-Waterman): matches count for the score, edits against it.
+Every run of a few words of an item is a seed. Documents are scanned for seeds, and wherever one occurs,
+the words around it are aligned with the item (Smith-Waterman): matches count for the score, edits against
+it. Only passages with too few of the item's words to reach the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -123,19 +123,18 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_score: float =
     seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed"))
     found = stored(_passages(documents.where("doc_id IS NOT NULL"), _seed_filter(seeds), reach), "passages")
 
-    # The rarer half of each item's seeds that occur at all.
     hits = found.select("doc_id", "start", F.explode("seeds").alias("seed"))
-    used = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    sought = (seeds.join(used, "seed").groupBy("item_id").agg(F.array_sort(F.collect_list(F.struct("n", "seed"))).alias("by_use"))
-              .select("item_id", F.explode(F.expr("slice(by_use, 1, CAST(ceil(size(by_use) / 2) AS INT))")).alias("x")).select("item_id", "x.seed"))
-    pairs = hits.join(sought, "seed").select("doc_id", "start", "item_id").distinct()
+    pairs = hits.join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, start, item_id, passage, item in zip(*(batch.column(c) for c in ("doc_id", "start", "item_id", "passage", "item")), strict=True):
-                words = item.values.to_numpy()
-                total, a, b = align(passage.values.to_numpy(), words)
+                words, around = item.values.to_numpy(), passage.values.to_numpy()
+                # The score is at most the number of the item's words that the passage has.
+                if np.isin(words, around).sum() < min_score * len(words):
+                    continue
+                total, a, b = align(around, words)
                 if total >= min_score * len(words):
                     rows.append((doc.as_py(), item_id.as_py(), total / len(words), start.as_py() + a, start.as_py() + b))
             names = ("doc_id", "item_id", "score", "start", "end")

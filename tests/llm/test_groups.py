@@ -72,6 +72,16 @@ def test_benchmark_items_are_found_copied_and_edited(spark):
     assert contaminated(documents(spark, []), benchmark).collect() == []
 
 
+def test_an_edited_item_is_found_beside_exact_copies(spark):
+    item = prose(950, 40)
+    rows = [(40, edited(item, 5, "q")), (41, " ".join(item.split()[:22])), *((50 + i, item) for i in range(3))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    alone = {r.doc_id: r.score for i in (0, 1) for r in contaminated(documents(spark, rows[i:i + 1]), benchmark).collect()}
+    together = {r.doc_id: r.score for r in contaminated(documents(spark, rows), benchmark).collect()}
+    assert set(alone) == {40, 41}
+    assert together == {**alone, 50: 1, 51: 1, 52: 1}
+
+
 def test_a_repeated_passage_stays_in_the_first_document_only(spark):
     passage = " ".join(f"{prose(50 + i, 9).replace('.', '')}." for i in range(6))
     own = {i: f"{prose(70 + i, 12).replace('.', '')}." for i in range(4)}
