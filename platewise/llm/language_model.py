@@ -30,13 +30,11 @@ from .stored import stored
 from .words import Text, slices
 
 #: Longest n-gram. Each further level costs another pass over the text.
-ORDER = 2
-#: Longer n-grams seen once say little beyond their parts and are left to smoothing.
-LEAST_COUNT = 2
+ORDER = 3
 DISCOUNT = 0.75
 #: Distinct n-grams a task holds before it passes their counts on.
 HELD = 6_000_000
-#: A byte b stands for 10 ** (-b / STEPS), the largest such value not above the exact one.
+#: A byte b stands for 10 ** (-b / STEPS), the largest such value not above the exact one; 255 stands for 0.
 STEPS = 40
 
 END = np.uint64(1)
@@ -47,7 +45,7 @@ def to_byte(share: np.ndarray) -> np.ndarray:
 
 
 def from_byte(code: np.ndarray) -> np.ndarray:
-    return 10.0 ** (-code.astype(float) / STEPS)
+    return np.where(code == 255, 0.0, 10.0 ** (-code.astype(float) / STEPS))
 
 
 @dataclass
@@ -199,13 +197,11 @@ def _write_level(counts: DataFrame, model: Model, level: int, folder: str) -> No
         if level:
             context = (keys // np.uint64(width)).astype(np.int64)
             parent, inverse = np.unique(context, return_inverse=True)
-            # A context counts as often as all its successors, those left out included.
             total = np.bincount(inverse, n)
             share = to_byte(np.maximum(n - DISCOUNT, 0) / total[inverse])
-            kept = n >= LEAST_COUNT
             left = np.zeros(int(context[-1] - context[0]) + 1, np.uint8)
-            left[parent - parent[0]] = to_byte(np.maximum(1 - np.bincount(inverse[kept], from_byte(share[kept]), len(parent)), 1e-6))
-            first, keys, share = int(context[0]) * width, keys[kept], share[kept]
+            left[parent - parent[0]] = to_byte(np.maximum(1 - np.bincount(inverse, from_byte(share), len(parent)), 1e-6))
+            first = int(context[0]) * width
             values = share.tobytes() + left.tobytes()
         else:
             first, left, values = int(keys[0]), np.zeros(0), n.astype(np.int64).tobytes()

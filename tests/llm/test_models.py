@@ -80,6 +80,12 @@ def test_language_model_probabilities_add_up(spark, order):
     assert (empty.n_known, empty.score) == (0, 0.0)
 
 
+def test_language_model_knows_words_by_the_two_before_them(spark):
+    model = fit(documents(spark, [(1, "a x b"), (2, "c x d")]))
+    score = {r.doc_id: r.score for r in score_texts(documents(spark, [(1, "a x b"), (2, "a x d")]), model).collect()}
+    assert score[1] > score[2] + 0.1
+
+
 def test_assignment_fills_sequences_and_balances_cost():
     rng = np.random.default_rng(1)
     lengths = rng.geometric(1 / 600, 3000)
