@@ -6,12 +6,14 @@ numbers small. Context and number make one increasing key, so a level is one mon
 rank of a context's first possible key points to its successors. Probabilities are smoothed by absolute
 discounting, interpolated with the next shorter context, and stored in a byte each.
 
-Spark counts the n-grams and writes each level in segments to the shared folder. Executors fetch the
-files once and map them into memory, so a model may be larger than a task's share of it.
+Spark counts the n-grams and writes each level in segments to the shared folder. Tasks map the segments
+they need into memory, so a model may be larger than a task's share of it.
 """
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,7 +21,6 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ ORDER = 3
 DISCOUNT = 0.75
 #: Distinct n-grams a task holds before it passes their counts on.
 HELD = 6_000_000
+#: A segment of n-grams comes from about so many tokens of the text.
+SEGMENT_TOKENS = 1_000_000
 #: A byte b stands for 10 ** (-b / STEPS), the largest such value not above the exact one; 255 stands for 0.
 STEPS = 40
 
@@ -66,6 +69,7 @@ class Model:
     levels: list[list[Segment]] = field(default_factory=list)
     tokens: int = 0
     vocabulary: int = 0
+    folder: str = ""
 
     def width(self) -> int:
         """Successor numbers are below this: no context has more successors than there are words."""
@@ -83,6 +87,21 @@ def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, ends, END), np.repeat(np.arange(text.rows), text.n_words + 1)
 
 
+def _located(folder: str, name: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{folder}/{name}" if "://" in folder or folder.startswith("file:") else f"file://{folder}/{name}")
+
+
+def _mapped(folder: str, name: str) -> np.ndarray:
+    """A file of the shared folder, mapped into memory; from a remote store by way of an unnamed local file."""
+    system, path = _located(folder, name)
+    if isinstance(system, fs.LocalFileSystem):
+        return np.memmap(path, np.uint64, "r")
+    with tempfile.TemporaryFile() as local, system.open_input_stream(path) as source:
+        shutil.copyfileobj(source, local, 1 << 20)
+        local.flush()
+        return np.memmap(local, np.uint64, "r")
+
+
 class Reader:
     """A model's mapped files in one worker."""
 
@@ -94,7 +113,7 @@ class Reader:
     def _open(self, segment: Segment) -> tuple:
         """Keys, values of the keys, and the weight each context leaves to shorter ones."""
         if segment.name not in self._files:
-            words = np.memmap(SparkFiles.get(segment.name), np.uint64, "r")
+            words = _mapped(self.model.folder, segment.name)
             size, kind = int(words[0]), int(words[1])
             rest = words[2 + size:].view(np.uint8)
             values = rest[:segment.n * kind].view(np.int64 if kind == 8 else np.uint8)
@@ -154,7 +173,7 @@ class Reader:
 
 
 def _counted(documents: DataFrame, model: Model, level: int) -> DataFrame:
-    """Keys of a level with how often the training texts have them."""
+    """Keys of a level with how often the training texts have them; a key may have several rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -181,43 +200,68 @@ def _counted(documents: DataFrame, model: Model, level: int) -> DataFrame:
         if held:
             yield batch()
 
-    return documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return documents.select("text").mapInArrow(count, "key long, n long")
+
 
+def _ranges(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys and their counts from sorted rows, ``step`` possible keys at a time."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
 
-def _write_level(counts: DataFrame, model: Model, level: int, folder: str) -> None:
-    """Write the keys and values of one level in segments, and let executors fetch them."""
-    width = model.width()
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(v) for v in zip(*held, strict=True))
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        return keys[first], np.add.reduceat(n, first)
+
+    for batch in batches:
+        keys, n = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()
+        part = keys // np.uint64(step)
+        cuts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(keys)]))
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if a == b:
+                continue
+            if held and held[0][0][0] // np.uint64(step) != part[a]:
+                yield merged()
+                held.clear()
+            held.append((keys[a:b], n[a:b]))
+    if held:
+        yield merged()
+
+
+def _write_level(counts: DataFrame, model: Model, level: int) -> None:
+    """Write the keys and values of one level in segments."""
+    width, folder = model.width(), model.folder
+    if level:
+        # Contexts are numbered in the order of hashes, so equal ranges of them hold about equal shares.
+        ranges = model.tokens // SEGMENT_TOKENS + 1
+        step = (sum(s.n for s in model.levels[-1]) // ranges + 1) * width
+        dealt = counts.repartition(ranges, F.expr(f"key div {step}"))
+    else:
+        step = 1 << 63
+        dealt = counts.repartitionByRange("key")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
-            return
-        keys, n = (table.column(c).to_numpy() for c in ("key", "n"))
-        keys = keys.view(np.uint64)
-        if level:
-            context = (keys // np.uint64(width)).astype(np.int64)
-            parent, inverse = np.unique(context, return_inverse=True)
-            total = np.bincount(inverse, n)
-            share = to_byte(np.maximum(n - DISCOUNT, 0) / total[inverse])
-            left = np.zeros(int(context[-1] - context[0]) + 1, np.uint8)
-            left[parent - parent[0]] = to_byte(np.maximum(1 - np.bincount(inverse, from_byte(share), len(parent)), 1e-6))
-            first = int(context[0]) * width
-            values = share.tobytes() + left.tobytes()
-        else:
-            first, left, values = int(keys[0]), np.zeros(0), n.astype(np.int64).tobytes()
-        code = encode(keys)
-        name = f"level{level}-{uuid.uuid4().hex}"
-        system, path = fs.FileSystem.from_uri(f"{folder}/{name}" if "://" in folder or folder.startswith("file:") else f"file://{folder}/{name}")
-        system.create_dir(path.rsplit("/", 1)[0])
-        with system.open_output_stream(path) as out:
-            out.write(np.array([len(code), 1 if level else 8], np.uint64).tobytes() + code.tobytes() + values + bytes(-len(values) % 8))
-        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (name, first, len(keys), len(left))], ["name", "first", "n", "parents"])
-
-    by_context = F.expr(f"key div {width}") if level else F.col("key")
-    parts = counts.repartitionByRange(by_context).sortWithinPartitions("key").mapInArrow(write, "name string, first long, n long, parents long").collect()
+        for keys, n in _ranges(batches, step):
+            if level:
+                context = (keys // np.uint64(width)).astype(np.int64)
+                parent, inverse = np.unique(context, return_inverse=True)
+                total = np.bincount(inverse, n)
+                share = to_byte(np.maximum(n - DISCOUNT, 0) / total[inverse])
+                left = np.zeros(int(context[-1] - context[0]) + 1, np.uint8)
+                left[parent - parent[0]] = to_byte(np.maximum(1 - np.bincount(inverse, from_byte(share), len(parent)), 1e-6))
+                first, values = int(context[0]) * width, share.tobytes() + left.tobytes()
+            else:
+                first, left, values = int(keys[0]), np.zeros(0), n.astype(np.int64).tobytes()
+            code = encode(keys)
+            name = f"level{level}-{uuid.uuid4().hex}"
+            system, path = _located(folder, name)
+            system.create_dir(path.rsplit("/", 1)[0])
+            with system.open_output_stream(path) as out:
+                out.write(np.array([len(code), 1 if level else 8], np.uint64).tobytes() + code.tobytes() + values + bytes(-len(values) % 8))
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (name, first, len(keys), len(left))], ["name", "first", "n", "parents"])
+
+    parts = dealt.sortWithinPartitions("key").mapInArrow(write, "name string, first long, n long, parents long").collect()
     at, segments = 0, []
     for row in sorted(parts, key=lambda r: r["first"]):
-        counts.sparkSession.sparkContext.addFile(f"{folder}/{row['name']}")
         segments.append(Segment(row["name"], row["first"], row["n"], at, row["parents"]))
         at += row["n"]
     model.levels.append(segments)
@@ -225,15 +269,14 @@ def _write_level(counts: DataFrame, model: Model, level: int, folder: str) -> No
 
 def fit(documents: DataFrame, order: int = ORDER) -> Model:
     """Count the n-grams of all texts, up to ``order`` words long, and write the trie."""
-    folder = run_folder(documents.sparkSession, "language_model")
-    model = Model()
+    model = Model(folder=run_folder(documents.sparkSession, "language_model"))
     for level in range(order):
         counts = _counted(documents, model, level)
         if not level:
-            counts = stored(counts, "words")
+            counts = stored(counts.groupBy("key").agg(F.sum("n").alias("n")), "words")
             total = counts.agg(F.count("*"), F.sum("n")).first()
             model.vocabulary, model.tokens = total[0], total[1] or 0
-        _write_level(counts, model, level, folder)
+        _write_level(counts, model, level)
     return model
 
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from platewise.llm import language_model
 from platewise.llm.elias_fano import EliasFano, encode
 from platewise.llm.language_model import fit, score_texts
 from platewise.llm.packing import SEQUENCE_TOKENS, assign, pack
@@ -86,6 +87,17 @@ def test_language_model_knows_words_by_the_two_before_them(spark):
     assert score[1] > score[2] + 0.1
 
 
+def test_language_model_is_read_from_the_shared_folder_in_any_number_of_segments(spark, monkeypatch):
+    rows = documents(spark, [(i, prose(i, 200)) for i in range(20)])
+    before = set(spark.sparkContext.listFiles)
+    whole = score_texts(rows, fit(rows)).orderBy("doc_id").collect()
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 300)
+    model = fit(rows)
+    assert min(len(level) for level in model.levels[1:]) > 5
+    assert score_texts(rows, model).orderBy("doc_id").collect() == whole
+    assert set(spark.sparkContext.listFiles) == before
+
+
 def test_assignment_fills_sequences_and_balances_cost():
     rng = np.random.default_rng(1)
     lengths = rng.geometric(1 / 600, 3000)
