@@ -1,6 +1,6 @@
 """Benchmark decontamination: find test items inside training documents, edited copies included.
 
-Every run of a few words of an item is a seed. Documents are scanned for seeds, and wherever one occurs,
+Every run of a few words of an item is a seed, and so is the whole of a shorter item. Documents are scanned for seeds, and wherever one occurs,
 the words around it are aligned with the item (Smith-Waterman): matches count for the score, edits against
 it. Only passages with too few of the item's words to reach the least score are not aligned.
 """
@@ -18,7 +18,7 @@ from ..sources.tables import table_path
 from .stored import stored
 from .words import Text, mix, ngrams, slices
 
-SEED_WORDS = 4
+SEED_WORDS = 3
 #: Share of an item's words that must align, net of edits.
 MIN_SCORE = 0.5
 EDIT_COST = 0.5
@@ -36,8 +36,12 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         text = Text(part.column("text"))
         words = text.word_hashes()
-        seeds, at = ngrams(words, text.doc, SEED_WORDS)
-        row = text.doc[at]
+        found = [ngrams(words, text.doc, n) for n in range(1, SEED_WORDS + 1)]
+        seeds, row = np.concatenate([s for s, _ in found]), text.doc[np.concatenate([at for _, at in found])]
+        size = np.repeat(np.arange(1, SEED_WORDS + 1), [len(s) for s, _ in found])
+        chosen = np.flatnonzero(size == np.minimum(text.n_words[row], SEED_WORDS))
+        seeds, row = seeds[chosen], row[chosen]
+        seeds = seeds[np.argsort(row, kind="stable")]
         lists = [(text.n_words, words), (np.bincount(row, minlength=text.rows), seeds)]
         yield pa.RecordBatch.from_arrays(
             [part.column("item_id"), *(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32()), pa.array(v.view(np.int64))) for n, v in lists)],
@@ -57,8 +61,8 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return out
 
 
-def _passages(documents: DataFrame, known: np.ndarray, reach: int) -> DataFrame:
-    """Stretches of documents around possible seeds, ``reach`` words to either side."""
+def _passages(documents: DataFrame, known: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
+    """Stretches of documents around possible seeds of the given sizes, ``reach`` words to either side."""
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,13 +70,18 @@ def _passages(documents: DataFrame, known: np.ndarray, reach: int) -> DataFrame:
         for part in slices(batches, "text"):
             text = Text(part.column("text"))
             words = text.word_hashes()
-            seeds, at = ngrams(words, text.doc, SEED_WORDS)
-            hit = np.ones(len(seeds), dtype=bool)
-            for where, bit in _filter_bits(seeds):
-                hit &= (known[where.astype(np.int64)] & bit) != 0
-            seeds, at = seeds[hit], at[hit]
-            if not len(at):
+            hits = []
+            for n in sizes:
+                seeds, at = ngrams(words, text.doc, n)
+                hit = np.ones(len(seeds), dtype=bool)
+                for where, bit in _filter_bits(seeds):
+                    hit &= (known[where.astype(np.int64)] & bit) != 0
+                hits.append((seeds[hit], at[hit]))
+            if not sum(len(at) for _, at in hits):
                 continue
+            seeds, at = (np.concatenate(v) for v in zip(*hits, strict=True))
+            order = np.argsort(at, kind="stable")
+            seeds, at = seeds[order], at[order]
             row = text.doc[at]
             new = np.concatenate(([True], (np.diff(at) > 2 * reach) | (np.diff(row) > 0)))
             first, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(at)) - 1
@@ -115,13 +124,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_score: float =
     document that holds an item.
 
     The score is the aligned share of the item, 1 for an exact copy. Documents without a find have no
-    row. Null and empty texts hold nothing, items of fewer than four words are never found, and rows
-    without an id are left out. Items with equal texts are each reported."""
+    row. Null and empty texts hold nothing, and rows without an id are left out. Items with equal texts are each reported."""
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL").distinct()
                    .mapInArrow(_item_words, "item_id long, item array<long>, seeds array<long>"), "items")
     reach = items.agg(F.max(F.size("item"))).first()[0] or 0
     seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-    found = stored(_passages(documents.where("doc_id IS NOT NULL"), _seed_filter(seeds), reach), "passages")
+    sizes = [r[0] for r in items.where(F.size("item") > 0).select(F.least(F.size("item"), F.lit(SEED_WORDS))).distinct().collect()]
+    found = stored(_passages(documents.where("doc_id IS NOT NULL"), _seed_filter(seeds), sizes, reach), "passages")
 
     hits = found.select("doc_id", "start", F.explode("seeds").alias("seed"))
     pairs = hits.join(seeds, "seed").select("doc_id", "start", "item_id").distinct()

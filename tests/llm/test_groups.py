@@ -82,6 +82,15 @@ def test_an_edited_item_is_found_beside_exact_copies(spark):
     assert together == {**alone, 50: 1, 51: 1, 52: 1}
 
 
+def test_short_items_and_items_with_every_fourth_word_changed_are_found(spark):
+    item = prose(960, 40)
+    rows = [(60, edited(item, 4, "q")), (61, f"{prose(961, 30)} Short item {prose(962, 30)}"), (62, "item short"), (63, "so very Brief"), (64, "alone")]
+    benchmark = spark.createDataFrame([(1, item), (2, "short item"), (3, "so very brief"), (4, "Alone")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contaminated(documents(spark, rows), benchmark).collect()}
+    assert found.pop((60, 1)) > 0.6
+    assert found == {(61, 2): 1, (63, 3): 1, (64, 4): 1}
+
+
 def test_a_repeated_passage_stays_in_the_first_document_only(spark):
     passage = " ".join(f"{prose(50 + i, 9).replace('.', '')}." for i in range(6))
     own = {i: f"{prose(70 + i, 12).replace('.', '')}." for i in range(4)}
