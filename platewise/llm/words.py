@@ -71,9 +71,10 @@ class Text:
     """The bytes of one text column with the positions of its words.
 
     ``starts``/``ends`` are byte positions of words in ``data``, ``doc`` the row of each word;
-    ``bounds[i]:bounds[i + 1]`` are the bytes of row i. Null texts are empty."""
+    ``bounds[i]:bounds[i + 1]`` are the bytes of row i. Null texts are empty. ``between`` flags the
+    single-byte characters that separate words."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, between: np.ndarray = SPACE):
         column = pc.fill_null(column, "").cast(pa.large_string())
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
@@ -81,7 +82,7 @@ class Text:
         self.data = raw[bounds[0]:bounds[-1]]
         self.bounds = bounds - bounds[0]
         self.rows = len(column)
-        self.in_word = ~SPACE[self.data]
+        self.in_word = ~between[self.data]
         cut = np.zeros(len(self.data) + 1, dtype=bool)
         cut[self.bounds] = True
         outside = np.concatenate(([True], ~self.in_word, [True]))
