@@ -67,27 +67,33 @@ def _as_number(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def _failure_count(df: DataFrame, check: Check) -> Column | None:
-    """Aggregate counting failing rows, or None when the column is missing or mistyped."""
-    if check.kind == "row_count":
-        return F.greatest(F.lit(0).cast("bigint"), F.lit(check.minimum) - F.count(F.lit(1)))
+def fails(df: DataFrame, check: Check) -> Column | None:
+    """Whether a row fails a check of one column (a null never does), or None when the column is
+    missing or mistyped."""
     if check.column not in df.columns:
         return None
     if check.kind == "between":
-        v = _as_number(df, check.column)
-        return F.count_if(~v.between(check.low, check.high))
+        return ~_as_number(df, check.column).between(check.low, check.high)
     if check.kind == "length":
-        return F.count_if(F.length(F.col(check.column)) != check.length)
+        return F.length(F.col(check.column)) != check.length
     if check.kind == "point_type":
         dtype = df.schema[check.column].dataType
         if isinstance(dtype, T.BinaryType):
-            return F.count_if(F.col(check.column).isNotNull() & ~is_wkb_point(check.column))
+            return F.col(check.column).isNotNull() & ~is_wkb_point(check.column)
         if isinstance(dtype, T.StructType) and {"lon", "lat"} <= set(dtype.fieldNames()):
-            return F.lit(0).cast("bigint")
+            return F.lit(False)
         return None
     raise ValueError(f"unknown check {check.kind}")
 
 
+def _failure_count(df: DataFrame, check: Check) -> Column | None:
+    """Aggregate counting failing rows, or None when the column is missing or mistyped."""
+    if check.kind == "row_count":
+        return F.greatest(F.lit(0).cast("bigint"), F.lit(check.minimum) - F.count(F.lit(1)))
+    failed = fails(df, check)
+    return None if failed is None else F.count_if(failed)
+
+
 def run_checks(df: DataFrame, table: str, checks) -> DataFrame:
     """All checks of one table in a single aggregation; one report row per check."""
     spark = df.sparkSession

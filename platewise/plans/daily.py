@@ -23,6 +23,7 @@ from ..operators import staging as S
 from ..session import run_folder
 from ..sources import logs as LG
 from ..sources import snapshots as SN
+from ..sources.ledger import ask_once
 from ..sources.tables import path_exists, read_logs, scan_snapshot, table_path
 from .enrichment import places_worklist, reviews_worklist
 
@@ -80,9 +81,9 @@ class DailyRefresh:
             status = "done"
         self.steps.append((f"append_{name}", status, self.spark.read.parquet(target).count(), target))
 
-    def _lookup(self, requests: DataFrame, request_col: str, fetch: Fetch | None, recorded: DataFrame) -> DataFrame:
+    def _lookup(self, name: str, requests: DataFrame, request_col: str, fetch: Fetch | None, recorded: DataFrame) -> DataFrame:
         if fetch is not None:
-            answers = E.call_provider(requests, request_col, fetch, partitions=self.lookup_partitions)
+            answers = ask_once(requests, request_col, fetch, self.day("answers", name), partitions=self.lookup_partitions)
         else:
             answers = E.answer_from_recorded(requests.select("meta_osm_id"), E.recorded_answers(recorded))
         return E.successful(answers).select("meta_osm_id", "response", ntz_literal(self.run_at).alias("created_at"))
@@ -135,16 +136,16 @@ class DailyRefresh:
         pw = self._step("places_worklist", self.day("worklists", "places"),
                         lambda: places_worklist(self.spark, links, logs["places"], self.limit, self.run_date))
         bodies = E.places_request_bodies(pw)
-        self._append("places", self._lookup(bodies, "body", self.places_fetch, self.recorded.get("places", logs["places"])))
+        self._append("places", self._lookup("places", bodies, "body", self.places_fetch, self.recorded.get("places", logs["places"])))
 
         rw = self._step("reviews_worklist", self.day("worklists", "reviews"),
                         lambda: reviews_worklist(self.spark, links, logs["search"], self.limit, self.run_date))
         urls = E.reviews_request_urls(rw)
-        self._append("search", self._lookup(urls, "search_url", self.search_fetch, self.recorded.get("search", logs["search"])))
+        self._append("search", self._lookup("search", urls, "search_url", self.search_fetch, self.recorded.get("search", logs["search"])))
         searched = self.spark.read.parquet(f"{self.log_path('search')}/batch={self.batch}")
         detail_requests = E.details_request_urls(searched)
         if self.details_fetch is not None:
-            details = self._lookup(detail_requests, "details_url", self.details_fetch, logs["details"])
+            details = self._lookup("details", detail_requests, "details_url", self.details_fetch, logs["details"])
         else:
             recorded = E.recorded_details(self.recorded.get("details", logs["details"]))
             hits = E.search_first_hits(searched).where(F.col("location_id").isNotNull())

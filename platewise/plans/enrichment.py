@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from ..operators import budget as B
 from ..operators import enrich as E
 from ..operators import mart as M
 from ..operators import staging as S
+from ..sources.ledger import ask_once
 from ..sources.logs import append_responses, ensure_response_log, read_log_table, upsert_payload_archive
-from ..sources.tables import path_exists, read_log, read_logs, table_path
+from ..sources.tables import file_system, path_exists, read_log, read_logs, read_raw, table_path
 from ..session import run_folder
-from .linkage import links, write_table
+from .linkage import check_snapshots, links, write_table
 
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
 DEFAULT_RUN_AT = dt.datetime(2025, 1, 15, 12, 0, 0)
@@ -125,20 +127,27 @@ def run_stage_details(spark: SparkSession, root: str, folder: str | None = None)
     return write_table(spark, S.stage_details(_log(spark, root, "details")), target)
 
 
-def run_restaurant_mart(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Every link with the fields of every logged places and details response. Writes the
-    staged places and details tables and the mart table; returns the mart."""
+def run_restaurant_mart(spark: SparkSession, root: str, folder: str | None = None, link_rows: DataFrame | None = None,
+                        enforce_gate: bool = False) -> DataFrame:
+    """Every link with the fields of every logged places and details response. Runs the quality
+    checks (``enforce_gate`` blocks the writes when one fails), writes the staged places and details
+    tables and the mart table; returns the mart. ``link_rows`` takes finished links."""
     folder = folder or run_folder(spark, "restaurant_mart")
+    check_snapshots(spark, read_raw(spark, root, "venues"), read_raw(spark, root, "inspections"), folder, enforce_gate)
+    link_rows = links(spark, root) if link_rows is None else link_rows
     places = run_stage_places(spark, root, folder)
     details = run_stage_details(spark, root, folder)
-    return write_table(spark, M.restaurant_mart(links(spark, root), places, details), f"{folder}/mart")
+    return write_table(spark, M.restaurant_mart(link_rows, places, details), f"{folder}/mart")
 
 
-def run_restaurant_mart_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Every link once, with its venue's latest places and details fields; writes the mart
-    table and returns it."""
+def run_restaurant_mart_latest(spark: SparkSession, root: str, folder: str | None = None, link_rows: DataFrame | None = None,
+                               enforce_gate: bool = False) -> DataFrame:
+    """Every link once, with its venue's latest places and details fields; runs the quality checks,
+    writes the mart table and returns it. Options as for the whole mart."""
     folder = folder or run_folder(spark, "restaurant_mart_latest")
-    mart = M.restaurant_mart_latest(links(spark, root), _log(spark, root, "places"), _log(spark, root, "details"),
+    check_snapshots(spark, read_raw(spark, root, "venues"), read_raw(spark, root, "inspections"), folder, enforce_gate)
+    link_rows = links(spark, root) if link_rows is None else link_rows
+    mart = M.restaurant_mart_latest(link_rows, _log(spark, root, "places"), _log(spark, root, "details"),
                                     S.stage_places, S.stage_details)
     return write_table(spark, mart, f"{folder}/mart")
 
@@ -181,23 +190,56 @@ def _lookup_log(spark: SparkSession, root: str, folder: str, name: str) -> str:
     """The log that a lookup both reads and appends to. A new one starts with the rows of ``root``,
     so that venues looked up before are not paid for again."""
     path = f"{folder}/{name}_log"
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{path}/batch=start/_SUCCESS"):
         append_responses(spark, _log(spark, root, name), path, batch_id="start")
     return path
 
 
+class LookupRun:
+    """One run of a lookup, with its requests and answers in a folder of its own.
+
+    The requests are written before the first is made, and answers are saved as they come in. If the run
+    stops, the next one with the same ``folder`` goes on with it: it makes the requests still open and
+    appends all answers to their logs, before any new worklist is drawn up."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        fs, runs = file_system(spark, f"{folder}/runs")
+        earlier = sorted(f.getPath().getName() for f in fs.listStatus(runs)) if fs.exists(runs) else []
+        stopped = [name for name in earlier if not path_exists(spark, f"{folder}/runs/{name}/finished")]
+        self.name = stopped[0] if stopped else f"{len(earlier) + 1:06d}"
+        self.folder = f"{folder}/runs/{self.name}"
+
+    def ask(self, name: str, requests: Callable[[], DataFrame], request_col: str, fetch, pause_s: float, partitions: int, log_path: str) -> DataFrame:
+        """Write ``requests()`` unless this run has them already, ask for what is open, and append the
+        successful answers to the log as one batch; returns the appended rows."""
+        path = f"{self.folder}/{name}_requests"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            write_table(self.spark, requests(), path)
+        answers = ask_once(self.spark.read.parquet(path), request_col, fetch, f"{self.folder}/{name}_answers", pause_s, partitions)
+        return append_responses(self.spark, E.successful(answers).select("meta_osm_id", "response", "created_at"), log_path, batch_id=self.name)
+
+    def finish(self) -> None:
+        fs, path = file_system(self.spark, f"{self.folder}/finished")
+        fs.create(path).close()
+
+
 def places_enrichment(spark: SparkSession, root: str, fetch, limit: int | None = None, as_of=DEFAULT_AS_OF,
                       log_folder: str | None = None, partitions: int = 8, pause_s: float = 0.1,
                       link_rows: DataFrame | None = None) -> DataFrame:
     """Look up each places worklist venue with ``fetch`` (request body -> (status, body)), append
     the successful answers to the places log in ``log_folder`` and archive the latest payloads;
-    returns the appended rows. A later run with the same folder goes on where this one ended."""
+    returns the appended rows.
+
+    A later run with the same folder goes on where this one ended, after a stop too (see
+    :class:`LookupRun`)."""
     folder = log_folder or run_folder(spark, "places_enrichment")
     log_path = _lookup_log(spark, root, folder, "places")
-    bodies = E.places_request_bodies(run_places_worklist(spark, root, limit, as_of, read_log_table(spark, log_path), link_rows))
-    answers = E.successful(E.call_provider(bodies, "body", fetch, pause_s, partitions))
-    appended = append_responses(spark, answers.select("meta_osm_id", "response"), log_path)
+    run = LookupRun(spark, f"{folder}/places")
+    requests = lambda: E.places_request_bodies(run_places_worklist(spark, root, limit, as_of, read_log_table(spark, log_path), link_rows))
+    appended = run.ask("places", requests, "body", fetch, pause_s, partitions, log_path)
     upsert_payload_archive(spark, {"places": appended}, f"{folder}/payloads")
+    run.finish()
     return appended
 
 
@@ -206,14 +248,15 @@ def reviews_enrichment(spark: SparkSession, root: str, search_fetch, details_fet
                        pause_s: float = 0.02, link_rows: DataFrame | None = None) -> DataFrame:
     """Search each reviews worklist venue with ``search_fetch``, then fetch the details of
     the first hit of that same search with ``details_fetch``; both answers are appended to
-    their logs under the venue id and archived. Returns the appended rows with their log name."""
+    their logs under the venue id and archived. Returns the appended rows with their log name.
+    A stopped run is resumed as for places; its searches get their details then."""
     folder = log_folder or run_folder(spark, "reviews_enrichment")
     search_path, details_path = (_lookup_log(spark, root, folder, name) for name in ("search", "details"))
-    urls = E.reviews_request_urls(run_reviews_worklist(spark, root, limit, as_of, read_log_table(spark, search_path), link_rows))
-    searches = E.successful(E.call_provider(urls, "search_url", search_fetch, pause_s, partitions))
-    logged = append_responses(spark, searches.select("meta_osm_id", "response"), search_path)
-    details = E.successful(E.call_provider(E.details_request_urls(logged), "details_url", details_fetch, pause_s, partitions))
-    logged_details = append_responses(spark, details.select("meta_osm_id", "response"), details_path)
+    run = LookupRun(spark, f"{folder}/reviews")
+    urls = lambda: E.reviews_request_urls(run_reviews_worklist(spark, root, limit, as_of, read_log_table(spark, search_path), link_rows))
+    logged = run.ask("search", urls, "search_url", search_fetch, pause_s, partitions, search_path)
+    logged_details = run.ask("details", lambda: E.details_request_urls(logged), "details_url", details_fetch, pause_s, partitions, details_path)
     upsert_payload_archive(spark, {"search": logged, "details": logged_details}, f"{folder}/payloads")
+    run.finish()
     return logged.select(F.lit("search").alias("log"), "*").unionByName(
         logged_details.select(F.lit("details").alias("log"), "*"))

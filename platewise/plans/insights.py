@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import hits as H
 from ..operators import insights as I
 from ..operators import staging as S
+from ..sources.logs import latest_payloads
 from ..sources.tables import read_log, table_path
 from .enrichment import run_restaurant_mart_latest
-from .linkage import linked_candidates
+from .linkage import linked_candidates, staged_venues
 
 
 def run_inspection_grade_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +26,17 @@ def run_rating_history(spark: SparkSession, root: str) -> DataFrame:
     return places.unionByName(details)
 
 
-def run_town_guide(spark: SparkSession, root: str) -> DataFrame:
-    """The ten best-rated restaurants of each town with the best grade at their latest inspection."""
-    return I.town_guide(run_restaurant_mart_latest(spark, root))
+def run_town_guide(spark: SparkSession, root: str, link_rows: DataFrame | None = None) -> DataFrame:
+    """The ten best-rated restaurants of each town with the best grade at their latest inspection.
+    ``link_rows`` takes finished links."""
+    return I.town_guide(run_restaurant_mart_latest(spark, root, link_rows=link_rows))
+
+
+def run_lookup_hit_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the place in each latest places and details response is from the venue looked up, by
+    name and point, and how many other venues received it."""
+    found = []
+    for name, paths in (("places", H.PLACES_HIT), ("details", H.DETAILS_HIT)):
+        latest = latest_payloads({name: read_log(spark, table_path(root, f"{name}_log"))})
+        found.append(H.audit_hits(latest, staged_venues(spark, root), paths).select(F.lit(name).alias("log"), "*"))
+    return found[0].union(found[1])

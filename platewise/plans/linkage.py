@@ -11,7 +11,8 @@ from ..functions.text import normalize_name, trim_text
 from ..operators import linkage as L
 from ..operators import staging as S
 from ..operators.spatial import distance_join
-from ..operators.quality import quality_gate, quality_report, report_frame
+from ..operators.quality import QualityGateError, quality_gate, quality_report, report_frame
+from ..operators.register import restaurant_register
 from ..session import run_folder
 from ..sources.tables import read_raw
 
@@ -37,11 +38,19 @@ def candidates(spark: SparkSession, root: str, meters: float = 30.0, hot_cell_ro
                                 hot_cell_rows=hot_cell_rows)
 
 
+def check_snapshots(spark: SparkSession, venues_raw: DataFrame, inspections_raw: DataFrame, folder: str, enforce: bool = True) -> None:
+    """Run the quality checks and keep their report in ``folder``; a failed check then stops the job
+    before it writes anything else, unless ``enforce`` is off."""
+    report = quality_gate(quality_report(venues_raw, inspections_raw), enforce=False)
+    report_frame(spark, report).write.mode("overwrite").parquet(f"{folder}/quality_report")
+    if enforce and not all(r["passed"] for r in report):
+        raise QualityGateError(report)
+
+
 def _gate_then_stage(spark: SparkSession, root: str, table: str, enforce_gate: bool, folder: str | None) -> DataFrame:
     folder = folder or run_folder(spark, f"stage_{table}")
     venues_raw, inspections_raw = read_raw(spark, root, "venues"), read_raw(spark, root, "inspections")
-    report = quality_gate(quality_report(venues_raw, inspections_raw), enforce=enforce_gate)
-    report_frame(spark, report).write.mode("overwrite").parquet(f"{folder}/quality_report")
+    check_snapshots(spark, venues_raw, inspections_raw, folder, enforce_gate)
     staged = S.stage_venues(venues_raw) if table == "venues" else S.stage_inspections(inspections_raw)
     return write_table(spark, staged, f"{folder}/staged/{table}")
 
@@ -119,13 +128,12 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def link_job(spark: SparkSession, venues_raw: DataFrame, inspections_raw: DataFrame, folder: str,
-             enforce_gate: bool = False) -> DataFrame:
+             enforce_gate: bool = True) -> DataFrame:
     """Quality checks, staged tables and links written under ``folder``; returns the links.
 
-    A failed check stops the job before any write when ``enforce_gate`` is set; otherwise
-    the report is kept with the run."""
-    report = quality_gate(quality_report(venues_raw, inspections_raw), enforce=enforce_gate)
-    report_frame(spark, report).write.mode("overwrite").parquet(f"{folder}/quality_report")
+    A failed check stops the job after its report is written; without ``enforce_gate`` the job
+    goes on."""
+    check_snapshots(spark, venues_raw, inspections_raw, folder, enforce_gate)
     venues = write_table(spark, S.stage_venues(venues_raw), f"{folder}/staged/venues")
     inspections = write_table(spark, S.stage_inspections(inspections_raw), f"{folder}/staged/inspections")
     found = L.link_inspections(S.prepare_venues(venues), S.prepare_inspections(inspections))
@@ -142,6 +150,12 @@ def run_link_inspections(spark: SparkSession, root: str, enforce_gate: bool = Fa
     return link_job(spark, read_raw(spark, root, "venues"), read_raw(spark, root, "inspections"), folder, enforce_gate)
 
 
+def run_restaurant_register(spark: SparkSession, root: str) -> DataFrame:
+    """One row per physical restaurant: its venue ids and names, the names it is filed under, its number
+    of inspections and latest grade."""
+    return restaurant_register(prepared_venues(spark, root), prepared_inspections(spark, root))
+
+
 def linked_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidates behind the links: they pass the match rule and have a complete link key. A link
     row names one venue only, though several may share its name and point."""

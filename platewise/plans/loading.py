@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as Q
+from ..operators import quarantine as QR
 from ..sources import logs as LG
 from ..sources import snapshots as SN
 from ..session import run_folder
@@ -48,14 +49,15 @@ def run_restore_snapshot(spark: SparkSession, root: str, restore_date=INSPECTION
                          bad_date=dt.date(2025, 1, 16)) -> DataFrame:
     """Recover from a bad load: archive the inspections under ``restore_date``, load an
     empty snapshot under ``bad_date``, then restore ``restore_date`` into the raw table and
-    re-run the quality checks on it. Returns the restored raw table."""
+    re-run the quality checks on it, keeping their report. Returns the restored raw table."""
     folder = run_folder(spark, "inspection_restore")
     archive, raw = f"{folder}/archive/inspections", f"{folder}/raw/inspections"
     snapshot = scan_snapshot(spark, table_path(root, "inspections"))
     SN.load_snapshot(spark, snapshot, "inspections", archive, raw, restore_date)
     SN.load_snapshot(spark, snapshot.limit(0), "inspections", archive, raw, bad_date)
     restored = SN.restore_snapshot(spark, "inspections", archive, raw, restore_date)
-    Q.quality_gate(Q.run_checks(restored, "inspections", Q.INSPECTION_CHECKS), enforce=False)
+    report = Q.quality_gate(Q.run_checks(restored, "inspections", Q.INSPECTION_CHECKS), enforce=False)
+    Q.report_frame(spark, report).write.parquet(f"{folder}/quality_report")
     return restored
 
 
@@ -66,6 +68,20 @@ def run_snapshot_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return Q.quality_report(venues, inspections)
 
 
+def run_quarantine_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the clean and the failing rows of both raw snapshots; how many rows fail for which value.
+
+    A few bad values then no longer hold up the daily chain, which can go on with
+    ``quarantine.clean_rows``, while the report tells the sources what to correct."""
+    folder = folder or run_folder(spark, "quarantine")
+    found = []
+    for table, checks in (("venues", Q.VENUE_CHECKS), ("inspections", Q.INSPECTION_CHECKS)):
+        snapshot = read_raw(spark, root, table)
+        QR.split_rows(snapshot, checks, f"{folder}/{table}")
+        found.append(QR.offending_values(QR.quarantined_rows(spark, f"{folder}/{table}", snapshot.schema), table, checks))
+    return found[0].union(found[1])
+
+
 def run_append_responses(spark: SparkSession, root: str, log_folder: str | None = None) -> DataFrame:
     """Append every row of the three given logs, as one batch each, to fresh logs created
     on first use; returns the rows as read back with their log name."""

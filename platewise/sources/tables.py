@@ -35,10 +35,15 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return require_columns(scan_snapshot(spark, table_path(root, name)), REQUIRED_COLUMNS[name], name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists in its file system, or in the default one if it names none."""
+def file_system(spark: SparkSession, path: str):
+    """The file system that a path names, or the default one if it names none, and the path in it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

@@ -68,6 +68,111 @@ def test_lookups_ask_once_and_not_again_in_the_same_month(spark, scratch, data_d
     assert second and not first & second
 
 
+class CountingProvider:
+    """Made up: notes every request in a folder and fails for good after so many calls."""
+
+    def __init__(self, folder, reply, calls=10**9):
+        self.folder, self.reply, self.calls = folder, reply, calls
+
+    def __call__(self, request):
+        import os
+        import uuid
+
+        os.makedirs(self.folder, exist_ok=True)
+        if len(os.listdir(self.folder)) >= self.calls:
+            raise ConnectionError("the provider is gone")
+        with open(f"{self.folder}/{uuid.uuid4().hex}", "w") as out:
+            out.write(request)
+        return 200, self.reply
+
+    def asked(self):
+        import os
+
+        return sorted(open(f"{self.folder}/{name}").read() for name in os.listdir(self.folder)) if os.path.exists(self.folder) else []
+
+
+def test_a_stopped_lookup_goes_on_without_asking_twice(spark, scratch, data_dir):
+    import pytest
+
+    from platewise.plans import enrichment
+
+    root = f"{data_dir}/sf0.001"
+    links = enrichment._links_once(spark, root, "test_links")
+    run = lambda provider: enrichment.places_enrichment(spark, root, provider, None, "2025-03-15", f"{scratch}/logs", 1, 0.0, links)
+    with pytest.raises(Exception, match="the provider is gone"):
+        run(CountingProvider(f"{scratch}/calls", '{"places": []}', calls=7))
+    whole = CountingProvider(f"{scratch}/calls", '{"places": []}')
+    assert len(whole.asked()) == 7
+    rows = run(whole).collect()
+    expected = enrichment.run_places_request_bodies(spark, root, as_of="2025-03-15").collect()
+    assert sorted(r.body for r in expected) == whole.asked()
+    assert sorted(r.meta_osm_id for r in rows) == sorted(r.meta_osm_id for r in expected) and len(rows) > 7
+
+
+def test_a_log_that_was_not_finished_is_begun_again(spark, scratch, data_dir):
+    from platewise.plans import enrichment
+    from platewise.sources.logs import ensure_response_log, read_log_table
+
+    # The log exists, but its first rows were never written.
+    ensure_response_log(spark, f"{scratch}/places_log")
+    path = enrichment._lookup_log(spark, f"{data_dir}/sf0.001", scratch, "places")
+    rows = read_log_table(spark, path).count()
+    assert rows == spark.read.parquet(f"{data_dir}/sf0.001/places_log.parquet").count()
+    assert read_log_table(spark, enrichment._lookup_log(spark, f"{data_dir}/sf0.001", scratch, "places")).count() == rows
+
+
+def test_searches_logged_before_a_stop_still_get_their_details(spark, scratch, data_dir):
+    import pytest
+
+    from platewise.plans import enrichment
+
+    root = f"{data_dir}/sf0.001"
+    links = enrichment._links_once(spark, root, "test_links")
+    search = CountingProvider(f"{scratch}/searches", '{"data":[{"location_id":"12"}]}')
+    run = lambda details: enrichment.reviews_enrichment(spark, root, search, details, None, "2025-03-15", f"{scratch}/logs", 2, 0.0, links)
+    with pytest.raises(Exception, match="the provider is gone"):
+        run(CountingProvider(f"{scratch}/details", "{}", calls=0))
+    n = len(search.asked())
+    details = CountingProvider(f"{scratch}/details", "{}")
+    rows = run(details).collect()
+    assert n > 0 and len(search.asked()) == len(details.asked()) == n
+    assert sorted(r.meta_osm_id for r in rows if r.log == "search") == sorted(r.meta_osm_id for r in rows if r.log == "details")
+
+
+def test_a_month_of_lookups_equals_a_plain_simulation(spark, scratch, data_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from platewise.plans import enrichment
+    from platewise.plans.lookup_month import lookup_month
+
+    root = f"{data_dir}/sf0.001"
+    links = enrichment._links_once(spark, root, "test_links")
+
+    # Made up: refuses ids that end in the digit of the day.
+    def answer(log, day, requests):
+        ok = F.lit(log == "details") | (F.col("meta_osm_id") % 10 != day.day)
+        return requests.select("meta_osm_id", F.when(ok, 200).otherwise(503).alias("status"), F.lit('{"data":[{"location_id":"1"}]}').alias("response"))
+
+    month = dt.date(2025, 3, 1)
+    found = {(r.provider, r.run_date.day): tuple(r)[2:] for r in lookup_month(spark, root, answer, month, scratch, links).collect()}
+    ids = sorted(r[0] for r in links.where("osm_ffs__meta_osm_id IS NOT NULL").select("osm_ffs__meta_osm_id").collect())
+    expected = {}
+    for provider, budget in (("places", len(set(ids)) // 2), ("reviews", len(set(ids)) // 2 / 2)):
+        done = set()
+        for day in range(1, 32):
+            open_ = [i for i in ids if i not in done]
+            requests = [i for i in open_ if open_.index(i) + 1 <= budget - len(done)]
+            if requests:
+                answered = [i for i in requests if i % 10 != day]
+                done |= set(answered)
+                expected[provider, day] = (len(requests), len(answered), len(done), max(0, budget - len(done)))
+    assert found == expected and len(expected) > 2
+    again = {(r.provider, r.run_date.day): tuple(r)[2:] for r in lookup_month(spark, root, None, month, scratch, links).collect()}
+    assert again == found
+
+
 def test_each_day_uses_its_own_snapshot(spark, scratch, data_dir):
     import datetime as dt
 
