@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..sources.tables import table_path
-from .components import connected_components
 from .stored import stored
 from .words import Text, mix, ngrams, slices
 

@@ -31,7 +31,7 @@ MOST_COPIES = 3
 #: A document with more than this share of its source's words is settled first.
 LONG_SHARE = 0.01
 #: Documents that meet in one group.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 5_000
 SEED = 11
 
 

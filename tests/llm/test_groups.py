@@ -5,7 +5,6 @@ from itertools import combinations
 
 import numpy as np
 
-from platewise.llm.components import connected_components
 from platewise.llm.decontamination import contaminated
 from platewise.llm.near_duplicates import near_duplicates
 from platewise.llm.repeated_passages import LEAST_WORDS, SPAN_SENTENCES, SPAN_WORDS, remove_repeats, shortest_spans
@@ -18,12 +17,6 @@ def edited(text: str, every: int, mark: str) -> str:
     return " ".join(f"{w}{mark}" if i % every == every - 1 else w for i, w in enumerate(words))
 
 
-def test_components_of_paths_stars_and_loops(spark):
-    pairs = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (2, 1), (2, 1), (300, 299)]
-    found = {r.id: r.component for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
-    assert found == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 130)}, 299: 299, 300: 299}
-
-
 def test_near_duplicates_equal_comparison_of_all_pairs(spark):
     rows = [r for r in ODD if r[0] != 4]
     for k in range(12):
