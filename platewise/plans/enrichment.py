@@ -14,7 +14,7 @@ from ..operators import mart as M
 from ..operators import staging as S
 from ..sources.ledger import ask_once
 from ..sources.logs import append_responses, ensure_response_log, read_log_table, upsert_payload_archive
-from ..sources.tables import file_system, path_exists, read_log, read_logs, read_raw, table_path
+from ..sources.tables import file_system, path_exists, read_log, read_logs, read_raw, spread, table_path
 from ..session import run_folder
 from .linkage import check_snapshots, links, write_table
 
@@ -117,14 +117,14 @@ def run_stage_places(spark: SparkSession, root: str, folder: str | None = None)
     """Rating, map link, rating count and display name per logged places response, written
     as the staged places table; returns the table."""
     target = f"{folder or run_folder(spark, 'stage_places')}/staged/places"
-    return write_table(spark, S.stage_places(_log(spark, root, "places")), target)
+    return write_table(spark, S.stage_places(spread(_log(spark, root, "places"))), target)
 
 
 def run_stage_details(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Name, web link, rating and review count per logged details response, written as the
     staged details table; returns the table."""
     target = f"{folder or run_folder(spark, 'stage_details')}/staged/details"
-    return write_table(spark, S.stage_details(_log(spark, root, "details")), target)
+    return write_table(spark, S.stage_details(spread(_log(spark, root, "details"))), target)
 
 
 def run_restaurant_mart(spark: SparkSession, root: str, folder: str | None = None, link_rows: DataFrame | None = None,

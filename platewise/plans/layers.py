@@ -10,7 +10,7 @@ from ..operators import staging as S
 from ..session import run_folder
 from ..sources.catalog import define_relations
 from ..sources.releases import Release, read_relation
-from ..sources.tables import read_log, read_raw, table_path
+from ..sources.tables import read_log, read_raw, spread, table_path
 from .linkage import check_snapshots
 
 RELATIONS = (
@@ -30,10 +30,10 @@ def build_layers(spark: SparkSession, root: str, home: str, enforce_gate: bool =
     check_snapshots(spark, venues, inspections, release.folder, enforce_gate)
     release.write("staging.venues", S.stage_venues(venues))
     release.write("staging.inspections", S.stage_inspections(inspections))
-    release.write("staging.places", S.stage_places(read_log(spark, table_path(root, "places_log"))))
-    release.write("staging.details", S.stage_details(read_log(spark, table_path(root, "details_log"))))
-    release.write("intermediate.prepared_venues", S.prepare_venues(release.read("staging.venues")))
-    release.write("intermediate.prepared_inspections", S.prepare_inspections(release.read("staging.inspections")))
+    release.write("staging.places", S.stage_places(spread(read_log(spark, table_path(root, "places_log")))))
+    release.write("staging.details", S.stage_details(spread(read_log(spark, table_path(root, "details_log")))))
+    release.write("intermediate.prepared_venues", S.prepare_venues(spread(release.read("staging.venues"))))
+    release.write("intermediate.prepared_inspections", S.prepare_inspections(spread(release.read("staging.inspections"))))
     release.write("intermediate.links", L.link_inspections(
         release.read("intermediate.prepared_venues"), release.read("intermediate.prepared_inspections")))
     release.write("marts.restaurants", M.restaurant_mart(

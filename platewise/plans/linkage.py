@@ -14,15 +14,15 @@ from ..operators.spatial import distance_join
 from ..operators.quality import QualityGateError, quality_gate, quality_report, report_frame
 from ..operators.register import restaurant_register
 from ..session import run_folder
-from ..sources.tables import read_raw
+from ..sources.tables import read_raw, spread
 
 
 def staged_venues(spark: SparkSession, root: str) -> DataFrame:
-    return S.stage_venues(read_raw(spark, root, "venues"))
+    return S.stage_venues(spread(read_raw(spark, root, "venues")))
 
 
 def staged_inspections(spark: SparkSession, root: str) -> DataFrame:
-    return S.stage_inspections(read_raw(spark, root, "inspections"))
+    return S.stage_inspections(spread(read_raw(spark, root, "inspections")))
 
 
 def prepared_venues(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +136,7 @@ def link_job(spark: SparkSession, venues_raw: DataFrame, inspections_raw: DataFr
     check_snapshots(spark, venues_raw, inspections_raw, folder, enforce_gate)
     venues = write_table(spark, S.stage_venues(venues_raw), f"{folder}/staged/venues")
     inspections = write_table(spark, S.stage_inspections(inspections_raw), f"{folder}/staged/inspections")
-    found = L.link_inspections(S.prepare_venues(venues), S.prepare_inspections(inspections))
+    found = L.link_inspections(S.prepare_venues(spread(venues)), S.prepare_inspections(spread(inspections)))
     return write_table(spark, found, f"{folder}/links")
 
 

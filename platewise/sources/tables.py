@@ -35,6 +35,14 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return require_columns(scan_snapshot(spark, table_path(root, name)), REQUIRED_COLUMNS[name], name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows evenly over the tasks of a shuffle, before they are cleaned.
+
+    A snapshot is one export, often a single row group that only one task can read, and cleaning a row
+    costs many times what moving it does. Only the columns used later are moved."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def file_system(spark: SparkSession, path: str):
     """The file system that a path names, or the default one if it names none, and the path in it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
