@@ -6,8 +6,8 @@ import numpy as np
 
 _HEADER = 4
 
-#: Place of the k-th zero in a byte.
-_ZERO_AT = np.array([[([i for i in range(8) if not byte >> i & 1] + [8] * 8)[k] for k in range(8)] for byte in range(256)], np.int64)
+#: Place of the k-th one in a byte.
+_ONE_AT = np.array([[([i for i in range(8) if byte >> i & 1] + [8] * 8)[k] for k in range(8)] for byte in range(256)], np.int64)
 
 
 def encode(keys: np.ndarray) -> np.ndarray:
@@ -41,22 +41,36 @@ class EliasFano:
         low = words[_HEADER + 2 * size:].view(np.uint8)
         self.low = np.ndarray((len(low) - 7,), "<u8", low, strides=(1,))
 
-    def _before_step(self, step: np.ndarray) -> np.ndarray:
-        """How many keys have a high part of at most ``step``: the place of a zero, less the zeros."""
-        word = np.searchsorted(self.zeros, step.astype(np.uint64), side="right") - 1
-        left = step - self.zeros[word].astype(np.int64)
-        bits = self.unary[word]
-        place = word * 64
-        todo = np.ones(len(step), dtype=bool)
-        out = np.full(len(step), self.n)
-        for _ in range(8):
-            byte = (bits & np.uint64(255)).astype(np.int64)
-            zeros = 8 - np.bitwise_count(byte.astype(np.uint8)).astype(np.int64)
-            here = todo & (left < zeros)
-            out[here] = place[here] + _ZERO_AT[byte[here], left[here]] - step[here]
-            todo &= ~here
-            left, place, bits = left - zeros, place + 8, bits >> np.uint64(8)
-        return np.minimum(out, self.n)
+    def _zero(self, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the k-th zero of the bit string (from 0): its word and the bit within."""
+        word = np.searchsorted(self.zeros, k.astype(np.uint64), side="right") - 1
+        left = k - self.zeros[word].astype(np.int64)
+        zeros = ~self.unary[word]
+        bit = np.zeros(len(k), np.int64)
+        for half in (32, 16, 8):
+            lower = np.bitwise_count(zeros & np.uint64((1 << half) - 1)).astype(np.int64)
+            above = left >= lower
+            left -= lower * above
+            bit += above * half
+            zeros >>= (above * half).astype(np.uint64)
+        return word, bit + _ONE_AT[(zeros & np.uint64(255)).astype(np.int64), np.minimum(left, 7)]
+
+    def _range(self, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the first key with this high part and of the first one after it: the keys
+        between two zeros."""
+        word, bit = self._zero(np.maximum(step - 1, 0))
+        first = step == 0
+        word[first], bit[first] = 0, -1
+        start = word * 64 + bit + 1 - step
+        # Most often the next zero is in the same word.
+        later = ~self.unary[word] & ~((np.uint64(1) << (bit + 1).astype(np.uint64)) - np.uint64(1))
+        later[bit == 63] = 0
+        end = word * 64 + np.bitwise_count((later & (~later + np.uint64(1))) - np.uint64(1)).astype(np.int64) - step
+        far = np.flatnonzero(later == 0)
+        if len(far):
+            word, bit = self._zero(step[far])
+            end[far] = word * 64 + bit - step[far]
+        return start, np.minimum(end, self.n)
 
     def _low_part(self, at: np.ndarray) -> np.ndarray:
         bit = at * self.low_bits
@@ -72,12 +86,15 @@ class EliasFano:
         last = self.unary.size * 64 - self.n
         beyond = step >= last
         step = np.minimum(step, last - 1)
-        end = self._before_step(step)
-        start = np.where(step > 0, self._before_step(np.maximum(step - 1, 0)), 0)
-        high = end.copy()
-        while (open_ := start < end).any():
-            middle = (start + end) >> 1
-            less = open_ & (self._low_part(np.minimum(middle, self.n - 1)) < low)
-            start, end = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, end)
+        start, high = self._range(step)
+        open_ = np.flatnonzero(start < high)
+        first, end = start[open_], high[open_]
+        while len(open_):
+            middle = (first + end) >> 1
+            less = self._low_part(middle) < low[open_]
+            first, end = np.where(less, middle + 1, first), np.where(less, end, middle)
+            start[open_] = first
+            more = first < end
+            open_, first, end = open_[more], first[more], end[more]
         found = (start < high) & (self._low_part(np.minimum(start, self.n - 1)) == low) & ~below & ~beyond
         return np.where(below, 0, np.where(beyond, self.n, start)), found

@@ -144,32 +144,49 @@ class Reader:
         return number, found, value, rest
 
     def nodes(self, tokens: np.ndarray, row: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per level: whether each token's n-gram can exist there, its key, number, presence, value and
-        the remaining weight of its context."""
+        """Per level: which tokens have a context there, their key, whether the n-gram that is one word
+        shorter exists, and then presence, value and the remaining weight of the context. For a level that
+        has yet to be written, the first three alone."""
         unique, inverse = np.unique(tokens, return_inverse=True)
         number, found, value, _ = (v[inverse] for v in self.rank(0, unique))
-        yield np.ones(len(tokens), dtype=bool), tokens, number, found, value, np.zeros(len(tokens), np.uint8)
+        everywhere = np.ones(len(tokens), dtype=bool)
+        yield everywhere, tokens, everywhere, found, value, np.zeros(len(tokens), np.uint8)
         same = np.concatenate(([False], row[1:] == row[:-1]))
-        word, context, is_context = number, number, found
-        last, last_known, relative = None, None, word
+        context, relative = number, number
+        width = np.uint64(self.model.width())
         for level in range(1, order):
-            # The context ends right before the token; both it and the shorter n-gram must exist.
-            possible = same & np.roll(is_context, 1) & found
-            width = np.uint64(self.model.width())
-            key = np.roll(context, 1).astype(np.uint64) * width + relative.astype(np.uint64)
+            # The context ends right before the token. A token that never followed the context's last
+            # words has no number there, but the context leaves it the weight of all unseen ones.
+            begins, shorter = np.roll(context, 1).astype(np.uint64) * width, found
+            has_context = same & np.roll(found, 1)
+            key = begins + np.where(shorter, relative, 0).astype(np.uint64)
             if level >= len(self.model.levels):
-                yield possible, key, None, None, None, None
+                yield has_context, key, shorter, None, None, None
                 return
-            chosen, back = np.unique(key[possible], return_inverse=True)
-            parts = self.rank(level, chosen)
-            number, found, value, rest = (np.zeros(len(tokens), p.dtype) for p in parts)
-            for whole, part in zip((number, found, value, rest), parts, strict=True):
-                whole[possible] = part[back]
-            yield possible, key, number, found, value, rest
-            # Rank among the successors of the context's last part: numbers from its first one on.
-            starts, back = np.unique(np.roll(context, 1).astype(np.uint64) * width, return_inverse=True)
-            relative = number - self.rank(level, starts)[0][back]
-            context, is_context = number, found
+            at = np.flatnonzero(has_context)
+            number, found, value, rest = (np.zeros(len(tokens), t) for t in (np.int64, bool, np.int64, np.uint8))
+            number[at], found[at], value[at], rest[at] = self.rank(level, key[at])
+            found &= shorter
+            yield has_context, key, shorter, found, value, rest
+            if level + 1 < order:
+                # Rank among the successors of the context's last part: numbers from its first one on.
+                starts, back = np.unique(begins[found], return_inverse=True)
+                relative = np.zeros(len(tokens), np.int64)
+                relative[found] = number[found] - self.rank(level, starts)[0][back]
+                context = number
+
+    def probabilities(self, tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: whether it is known, its share of all tokens, and its probability after the
+        tokens before it in its row. Over all known tokens and one unknown the probabilities add up to 1,
+        less what rounding to bytes takes away."""
+        model = self.model
+        for level, (has_context, _, _, found, value, rest) in enumerate(self.nodes(tokens, row, max(len(model.levels), 1))):
+            if not level:
+                known = found
+                base = p = np.where(found, (value + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)), model.unseen())
+            else:
+                p = np.where(has_context, np.where(found, from_byte(value), 0) + from_byte(rest) * p, p)
+        return known, base, p
 
 
 def _counted(documents: DataFrame, model: Model, level: int) -> DataFrame:
@@ -188,8 +205,8 @@ def _counted(documents: DataFrame, model: Model, level: int) -> DataFrame:
         for part in slices(batches, "text"):
             tokens, row = text_tokens(part.column("text"))
             if level:
-                possible, tokens, *_ = list(Reader(model).nodes(tokens, row, level + 1))[-1]
-                tokens = tokens[possible]
+                has_context, keys, shorter, *_ = list(Reader(model).nodes(tokens, row, level + 1))[-1]
+                tokens = keys[has_context & shorter]
             keys, n = np.unique(tokens, return_counts=True)
             held.append((keys, n.astype(np.int64)))
             if sum(len(k) for k, _ in held) > HELD:
@@ -268,7 +285,10 @@ def _write_level(counts: DataFrame, model: Model, level: int) -> None:
 
 
 def fit(documents: DataFrame, order: int = ORDER) -> Model:
-    """Count the n-grams of all texts, up to ``order`` words long, and write the trie."""
+    """Count the n-grams of all texts, up to ``order`` words long, and write the trie.
+
+    Null and empty texts consist of their end; repeated rows count each time. Without rows the model knows
+    no word."""
     model = Model(folder=run_folder(documents.sparkSession, "language_model"))
     for level in range(order):
         counts = _counted(documents, model, level)
@@ -290,13 +310,7 @@ def score_texts(documents: DataFrame, model: Model, *keep: str) -> DataFrame:
         reader = Reader(model)
         for part in slices(batches, "text"):
             tokens, row = text_tokens(part.column("text"))
-            base = p = known = None
-            for level, (possible, _, _, found, value, rest) in enumerate(reader.nodes(tokens, row, len(model.levels))):
-                if not level:
-                    known = found
-                    base = p = np.where(found, (value + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)), model.unseen())
-                else:
-                    p = np.where(possible, np.where(found, from_byte(value), 0) + from_byte(rest) * p, p)
+            known, base, p = reader.probabilities(tokens, row)
             total = lambda v: np.bincount(row, v, part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *(part.column(c) for c in keep), pa.array(total(None).astype(np.int64)), pa.array(total(known).astype(np.int64)), pa.array(total(np.log10(base))), pa.array(total(np.log10(p)))],

@@ -1,9 +1,12 @@
 """Quality rules and model, page text, language model and packing on small made-up tables."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from platewise.llm import language_model
@@ -81,6 +84,52 @@ def test_language_model_probabilities_add_up(spark, order):
     assert (empty.n_known, empty.score) == (0, 0.0)
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_all_next_tokens_add_up_to_one(spark, order):
+    corpus = [(i, prose(i % 40, 60)) for i in range(80)] + [(90 + i, "aa bb cc") for i in range(5)]
+    model = fit(documents(spark, corpus), order)
+    words = sorted({w for _, text in corpus for w in text.split()})
+    # After common and rare words, at the start, after a word that ended a text, and after unknown ones.
+    for context in ("aa bb", "", corpus[3][1][:40].rsplit(" ", 1)[0], corpus[7][1], "zz", "aa zz", "cc aa"):
+        texts = [f"{context} {w}" for w in [*words, "never"]]
+        tokens, row = language_model.text_tokens(pa.array([*texts, context]))
+        _, _, p = language_model.Reader(model).probabilities(tokens, row)
+        n = len(context.split())
+        begin = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
+        # The last row ends where the others have one more word.
+        total = p[begin + n].sum()
+        assert 0.94 < total <= 1 + 1e-9, context
+
+
+def test_scores_equal_a_plain_model(spark):
+    rows = [(i, prose(i % 25, 40)) for i in range(60)]
+    asked = [(100 + i, prose(i, 50)) for i in range(40)] + [(200, "new " + prose(3, 9)), (201, "")]
+    tokens = lambda text: [*text.lower().split(), None]
+    counts = [Counter(tuple(t[i:i + k]) for _, text in rows for t in [tokens(text)] for i in range(len(t) - k + 1)) for k in (1, 2, 3)]
+    after = {1: {}, 2: {}}
+    for k in (1, 2):
+        for gram, n in counts[k].items():
+            after[k].setdefault(gram[:-1], []).append(n)
+    total, vocabulary = counts[0].total(), len(counts[0])
+
+    def probability(gram):
+        k = len(gram) - 1
+        if not k:
+            return (counts[0][gram] + 0.5) / (total + 0.5 * (vocabulary + 1))
+        seen = after[k].get(gram[:-1])
+        if not seen:
+            return probability(gram[1:])
+        left = 1 - sum(n - language_model.DISCOUNT for n in seen) / sum(seen)
+        return max(counts[k][gram] - language_model.DISCOUNT, 0) / sum(seen) + left * probability(gram[1:])
+
+    found = {r.doc_id: r.score for r in score_texts(documents(spark, asked), fit(documents(spark, rows))).collect()}
+    for i, text in asked:
+        t = tokens(text)
+        expected = sum(math.log10(probability(tuple(t[max(0, j - 2):j + 1]))) for j in range(len(t)))
+        # Bytes hold each share to within a 40th of a power of ten.
+        assert abs(found[i] - expected) < 0.03 * len(t), i
+
+
 def test_language_model_knows_words_by_the_two_before_them(spark):
     model = fit(documents(spark, [(1, "a x b"), (2, "c x d")]))
     score = {r.doc_id: r.score for r in score_texts(documents(spark, [(1, "a x b"), (2, "a x d")]), model).collect()}
