@@ -60,14 +60,12 @@ HISTORY_GRADE_KEY = "ea-app_code_synthese_eval_sanit"
 MAX_EDITS = 3
 
 
-def linkage_candidates(venues: DataFrame, inspections: DataFrame, meters: float = 30.0,
-                       hot_cell_rows: int | None = None) -> DataFrame:
+def linkage_candidates(venues: DataFrame, inspections: DataFrame, meters: float = 30.0) -> DataFrame:
     """Every prepared venue and prepared inspection whose points are within ``meters``,
     with prefixed columns and the edit distance of their matching keys."""
     v = venues.select(*[F.col(c).alias(OSM + c) for c in VENUE_LINK_COLUMNS])
     e = inspections.select(*[F.col(c).alias(EA + c) for c in INSPECTION_LINK_COLUMNS])
-    pairs = distance_join(v, e, OSM + "meta_geo_point", EA + "geores", meters=meters, distance_col=None,
-                          replicate="left", hot_cell_rows=hot_cell_rows)
+    pairs = distance_join(v, e, OSM + "meta_geo_point", EA + "geores", meters=meters, distance_col=None)
     pairs = pairs.withColumn(
         EDIT_DISTANCE, edit_distance(OSM + "normalized_name", EA + "normalized_app_libelle_etablissement")
     )

@@ -6,10 +6,10 @@ its reach ball touches (at most 8, about 3.4 on average with the default cube si
 4 x radius); the other side stays in its home cube. An equi-join on the cube finds every
 candidate exactly once, and the exact haversine test keeps the true pairs.
 
-Skew: many rows geocoded to one spot land in one cube, where the work is rows times rows. With
-``hot_cell_rows``, cubes whose home side holds more rows than that are spread over several tasks, each with
-a copy of the other side's rows. The hot-cube list is read with a bounded ``limit`` and
-broadcast only when it fits; beyond that bound it is joined as a normal table.
+Skew: many rows of both sides geocoded to one spot meet in one cube, where the work is rows times rows,
+however few bytes they take. Both sides are therefore written once with their cubes and counted. Where a
+cube expects more than ``pairs_per_task`` pairs, its rows form a grid: each side is cut into parts, and
+every part of one meets every part of the other in a task of its own.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_M, haversine_m, reach_cells_xyz, to_cartesian
+from ..session import run_folder
 
 # Extra reach so that rounding in the 3-D coordinates cannot hide a pair at the boundary.
 BOUNDARY_SLACK_M = 0.001
-MAX_BROADCAST_HOT_CELLS = 100_000
+#: Pairs of one cube that a task compares, at a few million a second.
+PAIRS_PER_TASK = 20_000_000
 
 _CELL = ("_cx", "_cy", "_cz")
 
@@ -61,13 +63,28 @@ def _with_reach(df: DataFrame, point: str, side: float, reach: float) -> DataFra
     return exploded.withColumns({n: F.col("_cell")[f] for n, f in zip(_CELL, ("cx", "cy", "cz"))}).drop("_cell")
 
 
-def _hot_cells(home: DataFrame, hot_cell_rows: int) -> tuple[DataFrame, bool]:
-    """Cubes of the home side holding more than ``hot_cell_rows`` rows, with the number of
-    salt buckets each needs, and whether that table is small enough to broadcast."""
-    counts = home.where(F.col("_cx") != F.lit(_NO_CELL)).groupBy(*_CELL).count().where(F.col("count") > hot_cell_rows)
-    hot = counts.select(*_CELL, F.ceil(F.col("count") / F.lit(hot_cell_rows)).cast("int").alias("_buckets"))
-    fits = hot.limit(MAX_BROADCAST_HOT_CELLS + 1).count() <= MAX_BROADCAST_HOT_CELLS
-    return hot, fits
+def _written(df: DataFrame) -> DataFrame:
+    """The rows with a number each, computed once. A task that runs again then deals them out alike."""
+    path = f"{run_folder(df.sparkSession, 'distance_join')}/side"
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _hot_cells(copied: DataFrame, home: DataFrame, pairs_per_task: int) -> DataFrame:
+    """Cubes with too many pairs for a task, and into how many parts each side is cut: as unevenly as
+    the sides are long, so that the fewest rows are copied."""
+    counts = copied.groupBy(*_CELL).agg(F.count("*").cast("double").alias("_a")).join(home.groupBy(*_CELL).agg(F.count("*").cast("double").alias("_b")), list(_CELL))
+    tasks = F.col("_a") * F.col("_b") / pairs_per_task
+    parts = F.least(F.col("_a"), F.greatest(F.lit(1.0), F.ceil(F.sqrt(tasks * F.col("_a") / F.col("_b")))))
+    return counts.where(tasks > 1).withColumn("_copied_parts", parts.cast("int")).select(
+        *_CELL, "_copied_parts", F.ceil(tasks / F.col("_copied_parts")).cast("int").alias("_home_parts"))
+
+
+def _dealt(side: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
+    """Each row with its own part and a copy for every part of the other side."""
+    joined = side.join(hot, list(_CELL), "left")
+    copies = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(other), F.lit(1)).cast("long") - 1)
+    return joined.withColumn(f"{own}_at", F.pmod("_row", F.coalesce(F.col(own), F.lit(1)))).withColumn(f"{other}_at", F.explode(copies)).drop(own, other)
 
 
 def distance_join(
@@ -79,12 +96,13 @@ def distance_join(
     distance_col: str | None = "distance_m",
     replicate: str = "left",
     cell_factor: float = 4.0,
-    hot_cell_rows: int | None = None,
+    pairs_per_task: int | None = PAIRS_PER_TASK,
     radius: float = EARTH_RADIUS_M,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on great-circle distance <= ``meters``
     (inclusive). NULL points never match; repeated rows give repeated pairs. Column names
-    of the two sides must not collide. ``distance_col`` (if given) holds the distance."""
+    of the two sides must not collide. ``distance_col`` (if given) holds the distance. Without
+    ``pairs_per_task`` nothing is written, and one task compares all pairs of a cube."""
     if meters <= 0 or cell_factor < 2:
         raise ValueError("meters must be positive and cell_factor at least 2")
     side = meters * cell_factor
@@ -97,17 +115,13 @@ def distance_join(
     home = _with_home(home, home_pt, side)
 
     keys = list(_CELL)
-    if hot_cell_rows:
-        hot, fits = _hot_cells(home, hot_cell_rows)
-        hot = F.broadcast(hot) if fits else hot
-        home = home.join(hot, keys, "left").withColumn(
-            "_salt", F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-                F.floor(F.rand(7) * F.col("_buckets")).cast("int"))
-        ).drop("_buckets")
-        copied = copied.join(hot, keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets") - 1, F.lit(0))))
-        ).drop("_buckets")
-        keys.append("_salt")
+    if pairs_per_task:
+        copied, home = _written(copied), _written(home)
+        hot = _hot_cells(copied, home, pairs_per_task)
+        if not hot.isEmpty():
+            copied, home = _dealt(copied, hot, "_copied_parts", "_home_parts"), _dealt(home, hot, "_home_parts", "_copied_parts")
+            keys += ["_copied_parts_at", "_home_parts_at"]
+        copied, home = copied.drop("_row"), home.drop("_row")
 
     pairs = copied.join(home, keys, "inner").drop(*keys)
     dist_name = distance_col or "_distance_m"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
+from ..sources.logs import read_payload_archive
 from ..streaming import logs as SL
 
 
@@ -18,7 +19,7 @@ def run_stream_payload_archive(spark: SparkSession, root: str, target: str | Non
     folder = target or run_folder(spark, "stream_payload_archive")
     query = SL.start_payload_archive(spark, _streams(spark, root), folder, f"{folder}/_checkpoint")
     query.awaitTermination()
-    return SL.read_payload_archive(spark, folder)
+    return read_payload_archive(spark, folder)
 
 
 def run_stream_monthly_usage(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from ..functions.dates import ntz_literal
 from ..schemas import LOG_COLUMNS, LOG_SCHEMA
 from ..session import run_folder
+from .releases import Release, published
 from .tables import path_exists
 
 
 # Fetch times are written to JSON with all six fractional digits (the default keeps three).
 _NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_PAYLOAD_SCHEMA = "meta_osm_id bigint, response string, created_at timestamp_ntz"
+#: Parts of each log's archive that are rewritten on their own.
+BUCKETS = 32
 
 
 class NullFieldError(ValueError):
@@ -84,32 +88,55 @@ def latest_payloads(logs: dict[str, DataFrame]) -> DataFrame:
         "log", "meta_osm_id", F.col("_b.response").alias("response"), F.col("_b.created_at").alias("created_at"))
 
 
-def upsert_payload_archive(spark: SparkSession, logs: dict[str, DataFrame], archive: str) -> DataFrame:
-    """Maintain the keyed JSON-lines archive ``<archive>/log=<name>/``: the latest payload
-    per venue id. The previous archive and the logs are reduced together, so a rerun never
-    duplicates a key and an entry changes only when a newer row arrived. Each run writes a
-    new version folder and then points ``CURRENT`` at it; readers follow the pointer."""
-    previous = read_payload_archive(spark, archive)
-    fresh = latest_payloads(logs)
-    merged = fresh if previous is None else latest_payloads_from(previous.unionByName(fresh))
-    version = f"{archive.rstrip('/')}/v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    merged.write.partitionBy("log").mode("overwrite").option("timestampNTZFormat", _NTZ_FORMAT).json(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(
-        f"{archive.rstrip('/')}/CURRENT")
-    return read_payload_archive(spark, archive)
-
-
 def latest_payloads_from(rows: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("response", "created_at"), F.struct("created_at", "response"))
     return rows.groupBy("log", "meta_osm_id").agg(best.alias("_b")).select(
         "log", "meta_osm_id", F.col("_b.response").alias("response"), F.col("_b.created_at").alias("created_at"))
 
 
-def read_payload_archive(spark: SparkSession, archive: str) -> DataFrame | None:
-    pointer = f"{archive.rstrip('/')}/CURRENT"
-    if not path_exists(spark, pointer):
-        return None
-    version = spark.read.text(pointer).first()[0]
-    schema = "meta_osm_id bigint, response string, created_at timestamp_ntz, log string"
-    return spark.read.schema(schema).option("timestampNTZFormat", _NTZ_FORMAT).json(version) \
-        .select("log", "meta_osm_id", "response", "created_at")
+def _read_buckets(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Rows of the given buckets, named ``log.number``."""
+    out = spark.createDataFrame([], f"log string, {_PAYLOAD_SCHEMA}")
+    for name in sorted({bucket.split(".")[0] for bucket in folders}):
+        paths = [path for bucket, path in sorted(folders.items()) if bucket.split(".")[0] == name]
+        rows = spark.read.schema(_PAYLOAD_SCHEMA).option("timestampNTZFormat", _NTZ_FORMAT).json(paths)
+        out = out.union(rows.select(F.lit(name).alias("log"), "*"))
+    return out
+
+
+def upsert_payloads(fresh: DataFrame, archive: str) -> None:
+    """Bring the keyed archive up to date with ``fresh`` rows (``log`` and the log columns).
+
+    Each log is kept as JSON lines in buckets by venue id, and only buckets with a fresh row are written
+    anew; then all of them are switched at once. An entry changes only when a newer row arrived, so the
+    order of rows and repeated upserts make no difference. One job at a time may write to an archive."""
+    spark = fresh.sparkSession
+    path = f"{run_folder(spark, 'payloads')}/fresh"
+    bucket = F.pmod(F.xxhash64("meta_osm_id"), F.lit(BUCKETS))
+    latest_payloads_from(fresh).withColumn("bucket", bucket).write.parquet(path)
+    fresh = spark.read.parquet(path)
+    touched = {f"{r.log}.{r.bucket}": r for r in fresh.select("log", "bucket").distinct().collect()}
+    if not touched:
+        return
+    release = Release(spark, archive)
+    before = _read_buckets(spark, {name: release.tables[name] for name in touched if name in release.tables})
+    merged = latest_payloads_from(before.union(fresh.drop("bucket"))).withColumn("bucket", bucket)
+    merged.repartition("log", "bucket").write.partitionBy("log", "bucket").option("timestampNTZFormat", _NTZ_FORMAT).json(f"{release.folder}/payloads")
+    for name, r in touched.items():
+        release.tables[name] = f"{release.folder}/payloads/log={r.log}/bucket={r.bucket}"
+    release.publish()
+
+
+def upsert_payload_archive(spark: SparkSession, logs: dict[str, DataFrame], archive: str) -> DataFrame:
+    """Upsert the rows of ``logs`` into the keyed archive and return the whole archive."""
+    fresh = None
+    for name, log in logs.items():
+        part = log.select(F.lit(name).alias("log"), *LOG_COLUMNS)
+        fresh = part if fresh is None else fresh.union(part)
+    upsert_payloads(fresh, archive)
+    return read_payload_archive(spark, archive)
+
+
+def read_payload_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The latest payload per log and venue id. What is read does not grow with the number of upserts."""
+    return _read_buckets(spark, published(spark, archive))

@@ -1,13 +1,12 @@
 """Streaming views of the response logs: the latest payload per key, and monthly usage.
 
-Both jobs read the three logs as append-only file streams and keep their state in
-Structured Streaming's state store (one entry per key, or per key and month), so a restart
-from the checkpoint neither loses nor double-counts rows. No watermark is used: rows may
-arrive arbitrarily late and still count, so no key or month is ever closed.
-
-Each micro-batch writes the keys it updated to ``<target>/changes/batch=<id>`` with
-overwrite semantics, so a replayed batch replaces its own output. Readers reduce the
-change table per key (see :func:`read_payload_archive`, :func:`read_monthly_usage`).
+Both jobs read the three logs as append-only file streams. A restart from the checkpoint neither loses nor
+double-counts rows, and rows may arrive arbitrarily late.
+
+The payload archive is upserted by micro-batch (see :func:`platewise.sources.logs.upsert_payloads`).
+Monthly usage keeps a running count per log, month and venue id in the state store; each micro-batch
+writes the counts it changed to ``<target>/changes/batch=<id>`` with overwrite semantics, so a replayed
+batch replaces its own output, and readers take the last count of each key.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import month_start_of
 from ..schemas import LOG_SCHEMA
-from ..sources.logs import latest_payloads_from
+from ..sources.logs import read_payload_archive, upsert_payloads
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -55,25 +54,15 @@ def _write_changes(target: str):
 
 def start_payload_archive(spark: SparkSession, streams: dict[str, DataFrame], target: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep the latest (created_at, response) per (log, meta_osm_id) as the streams arrive.
-    A late row never replaces a newer one because the state keeps the maximum."""
-    _use_rocksdb(spark)
-    latest = tagged_union(streams).groupBy("log", "meta_osm_id").agg(
-        F.max(F.struct("created_at", "response")).alias("_latest"))
-    rows = latest.select("log", "meta_osm_id", F.col("_latest.response").alias("response"),
-                         F.col("_latest.created_at").alias("created_at"))
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _write_changes(target))
+    """Upsert the rows of each micro-batch into the keyed archive that the batch jobs keep as well.
+
+    The archive itself is the state: a late row never replaces a newer one, and a batch that runs again
+    after a stop changes nothing."""
+    writer = tagged_union(streams).writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: upsert_payloads(batch, target))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_payload_archive(spark: SparkSession, target: str) -> DataFrame:
-    """The archive as of the last committed batch: one row per (log, meta_osm_id)."""
-    changes = spark.read.parquet(f"{target}/changes").select("log", "meta_osm_id", "response", "created_at")
-    return latest_payloads_from(changes)
-
-
 def start_monthly_usage(spark: SparkSession, streams: dict[str, DataFrame], target: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Count rows per (log, calendar month, venue id) as the streams arrive; the state holds

@@ -76,8 +76,8 @@ def test_distance_join_equals_brute_force(spark):
     rf = spark.createDataFrame(right, "rid long, lon double, lat double").select("rid", F.struct("lon", "lat").alias("rp"))
     expected = sorted((a[0], b[0]) for a in left if a[1] is not None for b in right
                       if _haversine(a[1:], b[1:]) <= 30.0)
-    for hot in (None, 2):
-        got = sorted((r.lid, r.rid) for r in distance_join(lf, rf, "lp", "rp", 30.0, hot_cell_rows=hot).collect())
+    for hot in (None, 1, 2, 10**9):
+        got = sorted((r.lid, r.rid) for r in distance_join(lf, rf, "lp", "rp", 30.0, pairs_per_task=hot).collect())
         assert got == expected
     assert (997, 999) in expected and len(expected) > 50
 
@@ -103,6 +103,24 @@ def test_hot_cube_of_copies_is_salted_without_changing_pairs(spark):
     lf = spark.createDataFrame(near, "lid long, lon double, lat double").select("lid", F.struct("lon", "lat").alias("lp"))
     rf = spark.createDataFrame(hot + spread, "rid long, lon double, lat double").select("rid", F.struct("lon", "lat").alias("rp"))
     plain = sorted((r.lid, r.rid) for r in distance_join(lf, rf, "lp", "rp").collect())
-    salted = distance_join(lf, rf, "lp", "rp", hot_cell_rows=50)
+    salted = distance_join(lf, rf, "lp", "rp", pairs_per_task=50)
     assert sorted((r.lid, r.rid) for r in salted.collect()) == plain
     assert len(plain) == 2 * 300 + 1
+
+
+def test_a_spot_shared_by_both_sides_is_spread_evenly(spark):
+    # Half of either side is one repeated row at a single spot: 90,000 pairs.
+    rows = [(7, 2.4017, 46.6123)] * 300 + [(1000 + i, 2.0 + i * 1e-2, 47.0) for i in range(300)]
+    side = lambda name: spark.createDataFrame(rows, f"{name}id long, lon double, lat double").select(f"{name}id", F.struct("lon", "lat").alias(f"{name}p"))
+    pairs = distance_join(side("l"), side("r"), "lp", "rp", pairs_per_task=1500)
+    assert pairs.count() == 300 * 300 + 300
+    conf = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        found = [r["count"] for r in distance_join(side("l"), side("r"), "lp", "rp", pairs_per_task=1500).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(found) == 300 * 300 + 300 and max(found) < 0.1 * sum(found) and len(found) > 20
