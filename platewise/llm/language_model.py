@@ -36,7 +36,9 @@ DISCOUNT = 0.75
 #: Distinct n-grams a task holds before it passes their counts on.
 HELD = 6_000_000
 #: A segment of n-grams comes from about so many tokens of the text.
-SEGMENT_TOKENS = 1_000_000
+SEGMENT_TOKENS = 2_000_000
+#: Text that a task looks up at a time: more of it means fewer visits to each segment.
+LOOKUP_BYTES = 1 << 21
 #: A byte b stands for 10 ** (-b / STEPS), the largest such value not above the exact one; 255 stands for 0.
 STEPS = 40
 
@@ -202,7 +204,7 @@ def _counted(documents: DataFrame, model: Model, level: int) -> DataFrame:
             keys, n = merged()
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", LOOKUP_BYTES):
             tokens, row = text_tokens(part.column("text"))
             if level:
                 has_context, keys, shorter, *_ = list(Reader(model).nodes(tokens, row, level + 1))[-1]
@@ -308,7 +310,7 @@ def score_texts(documents: DataFrame, model: Model, *keep: str) -> DataFrame:
     text gives every token the probability of an unseen word."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", LOOKUP_BYTES):
             tokens, row = text_tokens(part.column("text"))
             known, base, p = reader.probabilities(tokens, row)
             total = lambda v: np.bincount(row, v, part.num_rows)
