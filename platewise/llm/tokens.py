@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from .words import Text
 
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED = 900_000
+END_MARKS = ".,;:!?"
 
 
 class WordTokenizer:
@@ -23,13 +25,52 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = self._mapped_letters()
         self.forget()
 
+    def _mapped_letters(self) -> dict[int, str] | None:
+        """What each Latin-1 letter becomes before merging, if words of such letters are kept whole and a
+        mark after one is a piece of its own. Such words, most by far, then need neither normalizer nor
+        splitter."""
+        letters = [c for c in map(chr, range(256)) if c.isalpha()]
+        pieces = lambda text: [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+        mapped = {ord(c): "".join(pieces(c)) for c in letters}
+        word = "".join(letters)
+        whole = word.translate(mapped)
+        return mapped if all(pieces(word + mark) == [whole, *mark] for mark in ("", *END_MARKS)) else None
+
     def forget(self) -> None:
         self.place: dict[int, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
+        if self.letters is None:
+            return self._encode_any(words)
+        marks, known = {mark: self._piece(mark) for mark in END_MARKS}, {}
+        out: list[list[int]] = []
+        others = []
+        for word in words:
+            mark = marks.get(word[-1])
+            letters = word if mark is None else word[:-1]
+            if letters.isalpha() and (letters.isascii() or max(letters) <= "ÿ"):
+                letters = letters.lower()
+                ids = known.get(letters)
+                if ids is None:
+                    ids = known[letters] = self._piece(letters if letters.isascii() else letters.translate(self.letters))
+                out.append(ids if mark is None else ids + mark)
+            else:
+                others.append(len(out))
+                out.append([])
+        for i, ids in zip(others, self._encode_any([words[i] for i in others]), strict=True):
+            out[i] = ids
+        return out
+
+    def _piece(self, piece: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(piece)]
+
+    def _encode_any(self, words: list[str]) -> list[list[int]]:
+        if not words:
+            return []
         joined = self.tokenizer.normalizer.normalize_str(" ".join(words))
         lengths = np.array([len(w) for w in joined.split(" ")])
         if len(lengths) != len(words) or any(s in w for w in words for s in self.special if "<" in w):
@@ -41,7 +82,7 @@ class WordTokenizer:
         owner = np.searchsorted(ends, [at for _, (at, _) in found], side="right").tolist()
         for (piece, _), i in zip(found, owner, strict=True):
             if piece not in pieces:
-                pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
+                pieces[piece] = self._piece(piece)
             out[i] += pieces[piece]
         return out
 
@@ -51,16 +92,17 @@ class WordTokenizer:
         hashes, first, inverse = np.unique(text.word_hashes(fold=False), return_index=True, return_inverse=True)
         if len(self.place) > REMEMBERED:
             self.forget()
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.place]
-        if new:
+        place = np.fromiter(map(self.place.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
+        new = np.flatnonzero(place < 0)
+        if len(new):
             data = text.data.tobytes()
             at = first[new]
             encoded = self._encode_words([data[a:b].decode() for a, b in zip(text.starts[at].tolist(), text.ends[at].tolist(), strict=True)])
-            self.place.update(zip((keys[i] for i in new), range(len(self.ends) - 1, len(self.ends) - 1 + len(new)), strict=True))
-            self.ids = np.concatenate((self.ids, np.array([t for ids in encoded for t in ids], np.uint32)))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in encoded])))
-        place = np.array([self.place[h] for h in keys], np.int64)[inverse]
+            place[new] = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(new))
+            self.place.update(zip(hashes[new].tolist(), place[new].tolist(), strict=True))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))))
+        place = place[inverse]
         lengths = self.ends[place + 1] - self.ends[place]
         before = np.cumsum(lengths) - lengths
         ids = self.ids[np.repeat(self.ends[place] - before, lengths) + np.arange(lengths.sum())]
