@@ -34,6 +34,8 @@ PERCENT = 75
 #: A linked pair matches in 18 of 24 coordinates on average, and in fewer than 9 once in 50,000.
 COORDINATES = 24
 MATCHES = 9
+#: Fewer than this once in 5 billion.
+FEWEST_MATCHES = 4
 
 #: 64-bit words in the bitmap of a set.
 BITMAP_WORDS = 16
@@ -102,6 +104,14 @@ def _rarest_marks(sets: DataFrame) -> DataFrame:
             .select("x.mark", "id"))
 
 
+def _in_reach(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``apart`` (``id``, ``part``) with enough marks that members of other parts have too. One
+    or two such marks come from a shared passage; a partner has more."""
+    marks = apart.join(sets, "id").select("id", "part", F.explode("marks").alias("mark"))
+    several = marks.groupBy("mark").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("mark")
+    return stored(marks.join(several, "mark", "left_semi").groupBy("id", "part").agg(F.count("*").alias("n")).where(F.col("n") >= FEWEST_MATCHES).select("id", "part"), "apart")
+
+
 def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """``id``, ``shingles`` and ``bitmap`` of the documents with the given ``id``."""
     chosen = documents.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
@@ -170,7 +180,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # member with the smallest share of shingles of its own, then each against each.
     parts = _relabelled(posted, group)
     several = parts.groupBy("mark").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("mark")
-    apart = stored(parts.join(several, "mark", "left_semi").select("id", "part").distinct(), "apart")
+    apart = _in_reach(stored(parts.join(several, "mark", "left_semi").select("id", "part").distinct(), "apart"), sets)
     rest = _sets_of(documents, apart)
     rare = stored(_rarest_shingles(rest).join(apart, "id").join(rest.select("id", "bitmap"), "id"), "postings")
     columns = ("id", "part", "size", "bitmap")
