@@ -13,6 +13,8 @@ from ..operators import staging as S
 from ..operators.spatial import distance_join
 from ..operators.quality import QualityGateError, quality_gate, quality_report, report_frame
 from ..operators.register import restaurant_register
+from ..operators.relocation import at_new_points, moves, relocate
+from ..operators.scoring import limit_accuracy, score_links
 from ..session import run_folder
 from ..sources.tables import read_raw, spread
 
@@ -155,6 +157,25 @@ def run_restaurant_register(spark: SparkSession, root: str) -> DataFrame:
     return restaurant_register(prepared_venues(spark, root), prepared_inspections(spark, root))
 
 
+def run_score_links(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each venue and establishment within 100 m are the same restaurant."""
+    return score_links(prepared_venues(spark, root), prepared_inspections(spark, root))
+
+
+def run_linkage_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """What each limit of distance and edits finds and gets wrong, judged by business ids."""
+    return limit_accuracy(prepared_venues(spark, root), prepared_inspections(spark, root))
+
+
+def run_relocate_inspections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Inspections without a point of their own and where their address is filed otherwise. Writes all
+    prepared inspections at their new points, for linking."""
+    folder = folder or run_folder(spark, "relocate_inspections")
+    relocated = write_table(spark, relocate(prepared_inspections(spark, root)), f"{folder}/relocated")
+    write_table(spark, at_new_points(relocated), f"{folder}/prepared_inspections")
+    return moves(relocated)
+
+
 def linked_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidates behind the links: they pass the match rule and have a complete link key. A link
     row names one venue only, though several may share its name and point."""

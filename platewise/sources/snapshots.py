@@ -9,10 +9,11 @@ is a Parquet folder replaced whole by one dated snapshot.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .tables import REQUIRED_COLUMNS, require_columns
+from .tables import REQUIRED_COLUMNS, file_system, require_columns
 
 
 def _date_text(run_date) -> str:
@@ -36,8 +37,18 @@ def read_archived(spark: SparkSession, archive: str, run_date) -> DataFrame:
 
 
 def replace_raw_table(spark: SparkSession, snapshot: DataFrame, raw_path: str) -> DataFrame:
-    """Replace the raw table whole and return it as read back."""
-    snapshot.write.mode("overwrite").parquet(raw_path)
+    """Replace the raw table whole and return it as read back.
+
+    The new table is finished beside the old one before it takes its place. The old one stays as
+    ``<raw_path>.before-<id>`` until its owner removes it."""
+    run = uuid.uuid4().hex
+    new, before = f"{raw_path.rstrip('/')}.new-{run}", f"{raw_path.rstrip('/')}.before-{run}"
+    snapshot.write.parquet(new)
+    fs, target = file_system(spark, raw_path)
+    moves = [(raw_path, before)] if fs.exists(target) else []
+    for source, destination in [*moves, (new, raw_path)]:
+        if not fs.rename(file_system(spark, source)[1], file_system(spark, destination)[1]):
+            raise OSError(f"cannot move {source} to {destination}")
     return spark.read.parquet(raw_path)
 
 
