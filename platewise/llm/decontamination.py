@@ -1,8 +1,13 @@
 """Benchmark decontamination: find test items inside training documents, edited copies included.
 
-Every run of a few words of an item is a seed, and so is the whole of a shorter item. Documents are scanned for seeds, and wherever one occurs,
-the words around it are aligned with the item (Smith-Waterman): matches count for the score, edits against
-it. Only passages with too few of the item's words to reach the least score are not aligned.
+Every run of a few words of an item is a seed, and so is the whole of a shorter item. Documents are
+scanned for seeds, and the words around one are aligned with the item (Smith-Waterman): matches count for
+the score, edits against it.
+
+Some seeds stand in nearly every document, such as "one of the", so a seed alone pairs nothing. Who matches
+half of an item's words has at least one of its rarer half, counted over all passages. A passage therefore
+meets an item under such a rare word and needs a seed of it as well; no passage that could reach the least
+score is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +37,13 @@ def _filter_bits(seeds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return [((h >> np.uint64(6)) % np.uint64(FILTER_WORDS), np.uint64(1) << (h & np.uint64(63))) for h in (seeds, mix(seeds))]
 
 
+def _may_hold(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    hit = np.ones(len(hashes), dtype=bool)
+    for where, bit in _filter_bits(hashes):
+        hit &= (known[where.astype(np.int64)] & bit) != 0
+    return hit
+
+
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         text = Text(part.column("text"))
@@ -49,7 +61,7 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of fixed size over the seeds, put together by Spark."""
+    """A Bloom filter of fixed size over ``seed`` hashes, put together by Spark."""
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, bit in _filter_bits(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)):
@@ -61,21 +73,20 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return out
 
 
-def _passages(documents: DataFrame, known: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
-    """Stretches of documents around possible seeds of the given sizes, ``reach`` words to either side."""
-    shared = documents.sparkSession.sparkContext.broadcast(known)
+def _passages(documents: DataFrame, known: np.ndarray, known_words: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
+    """Stretches of documents around possible seeds of the given sizes, ``reach`` words to either side,
+    with those seeds and the ``words`` that items may have."""
+    shared = documents.sparkSession.sparkContext.broadcast((known, known_words))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, known_words = shared.value
         for part in slices(batches, "text"):
             text = Text(part.column("text"))
             words = text.word_hashes()
             hits = []
             for n in sizes:
                 seeds, at = ngrams(words, text.doc, n)
-                hit = np.ones(len(seeds), dtype=bool)
-                for where, bit in _filter_bits(seeds):
-                    hit &= (known[where.astype(np.int64)] & bit) != 0
+                hit = _may_hold(known, seeds)
                 hits.append((seeds[hit], at[hit]))
             if not sum(len(at) for _, at in hits):
                 continue
@@ -88,13 +99,31 @@ def _passages(documents: DataFrame, known: np.ndarray, sizes: list[int], reach:
             begin = np.cumsum(text.n_words) - text.n_words
             start = np.maximum(at[first] - reach, begin[row[first]])
             end = np.minimum(at[last] + SEED_WORDS + reach, begin[row[first]] + text.n_words[row[first]])
+            wanted = _may_hold(known_words, words)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(row[first])), pa.array(start - begin[row[first]], pa.int64()),
                  pa.array([words[a:b].view(np.int64) for a, b in zip(start, end, strict=True)], pa.list_(pa.int64())),
-                 pa.array([np.unique(seeds[a:b + 1]).view(np.int64) for a, b in zip(first, last, strict=True)], pa.list_(pa.int64()))],
-                ["doc_id", "start", "passage", "seeds"])
+                 pa.array([np.unique(seeds[a:b + 1]).view(np.int64) for a, b in zip(first, last, strict=True)], pa.list_(pa.int64())),
+                 pa.array([np.unique(words[a:b][wanted[a:b]]).view(np.int64) for a, b in zip(start, end, strict=True)], pa.list_(pa.int64()))],
+                ["doc_id", "start", "passage", "seeds", "words"])
+
+    return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, start long, passage array<long>, seeds array<long>, words array<long>")
+
+
+def _pairs(found: DataFrame, items: DataFrame, min_score: float) -> DataFrame:
+    """``doc_id``, ``start`` and ``item_id`` of passages that have both a seed of an item and one of the
+    rarest words that decide whether the item can reach ``min_score``.
 
-    return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, start long, passage array<long>, seeds array<long>")
+    To do so a passage matches ceil(min_score * n) of an item's n words, so it has one of any
+    n - ceil(min_score * n) + 1 of them."""
+    uses = found.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    by_use = items.select("item_id", F.explode("item").alias("word")).join(uses, "word", "left").groupBy("item_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("by_use"))
+    deciding = F.size("by_use") - F.ceil(min_score * F.size("by_use")).cast("int") + 1
+    rare = by_use.select("item_id", F.explode(F.array_distinct(F.slice("by_use", 1, deciding))).alias("x")).select("item_id", "x.word")
+    rare = stored(rare.join(items.select("item_id", F.col("seeds").alias("item_seeds")), "item_id"), "rare_words")
+    met = found.select("doc_id", "start", "seeds", F.explode("words").alias("word")).join(rare, "word")
+    return met.where(F.arrays_overlap("seeds", "item_seeds")).select("doc_id", "start", "item_id").distinct()
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
@@ -128,12 +157,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_score: float =
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL").distinct()
                    .mapInArrow(_item_words, "item_id long, item array<long>, seeds array<long>"), "items")
     reach = items.agg(F.max(F.size("item"))).first()[0] or 0
-    seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+    seeds, words = (items.select(F.explode(c).alias("seed")).distinct() for c in ("seeds", "item"))
     sizes = [r[0] for r in items.where(F.size("item") > 0).select(F.least(F.size("item"), F.lit(SEED_WORDS))).distinct().collect()]
-    found = stored(_passages(documents.where("doc_id IS NOT NULL"), _seed_filter(seeds), sizes, reach), "passages")
+    found = stored(_passages(documents.where("doc_id IS NOT NULL"), _seed_filter(seeds), _seed_filter(words), sizes, reach), "passages")
 
-    hits = found.select("doc_id", "start", F.explode("seeds").alias("seed"))
-    pairs = hits.join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
+    pairs = _pairs(found, items, min_score)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +177,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_score: float =
             names = ("doc_id", "item_id", "score", "start", "end")
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.float64() if i == 2 else pa.int64()) for i in range(5)], list(names))
 
-    scored = (pairs.join(found.drop("seeds").distinct(), ["doc_id", "start"]).join(items.drop("seeds"), "item_id")
+    scored = (pairs.join(found.drop("seeds", "words").distinct(), ["doc_id", "start"]).join(items.drop("seeds"), "item_id")
               .mapInArrow(score, "doc_id long, item_id long, score double, start long, end long"))
     return scored.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("score", "start", "end"), F.struct("score", -F.col("start"))).alias("x")).select("doc_id", "item_id", "x.*")
 

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from platewise.llm.decontamination import contaminated
+from platewise.llm.decontamination import _pairs, align, contaminated
 from platewise.llm.near_duplicates import near_duplicates
 from platewise.llm.repeated_passages import LEAST_WORDS, SPAN_SENTENCES, SPAN_WORDS, remove_repeats, shortest_spans
 
@@ -84,6 +84,35 @@ def test_short_items_and_items_with_every_fourth_word_changed_are_found(spark):
     assert found == {(61, 2): 1, (63, 3): 1, (64, 4): 1}
 
 
+def test_finds_equal_aligning_every_document_with_every_item(spark):
+    rng = np.random.default_rng(8)
+    phrase = "one of the"
+    items = {i: f"{prose(970 + i, 12)} {phrase} {prose(990 + i, 12)}" for i in range(6)}
+    rows = [(200 + i, f"{prose(300 + i, 30)} {phrase} {prose(400 + i, 30)}") for i in range(60)]
+    for i in range(60):
+        words = items[i % 6].split()
+        kept = [w if rng.random() > 0.08 * (i % 8) else "q" for w in words[int(rng.integers(0, 14)):]]
+        rows.append((300 + i, f"{prose(500 + i, 20)} {' '.join(kept)} {prose(600 + i, 20)}"))
+    lower = lambda text: np.array(text.lower().split())
+    runs = lambda words: {tuple(words[k:k + 3]) for k in range(len(words) - 2)}
+    expected = {}
+    for d, text in rows:
+        for i, item in items.items():
+            score = align(lower(text), lower(item))[0] / len(item.split())
+            if score >= 0.5 and runs(lower(text)) & runs(lower(item)):
+                expected[d, i] = score
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contaminated(documents(spark, rows), benchmark).collect()}
+    assert found == expected and len(expected) > 20
+
+
+def test_a_run_that_all_documents_have_does_not_pair_them(spark):
+    passages = [(d, 0, [0], [7], [1, 2, 3, 100 + d]) for d in range(50)] + [(90, 0, [0], [7], [1, 2, 3, 21, 22])]
+    found = spark.createDataFrame(passages, "doc_id long, start long, passage array<long>, seeds array<long>, words array<long>")
+    items = spark.createDataFrame([(1, [1, 2, 3, 21, 22, 23], [7]), (2, [1, 2, 3, 31, 32, 33], [7]), (3, [21, 22], [8])], "item_id long, item array<long>, seeds array<long>")
+    assert [tuple(r) for r in _pairs(found, items, 0.6).collect()] == [(90, 0, 1)]
+
+
 def test_a_repeated_passage_stays_in_the_first_document_only(spark):
     passage = " ".join(f"{prose(50 + i, 9).replace('.', '')}." for i in range(6))
     own = {i: f"{prose(70 + i, 12).replace('.', '')}." for i in range(4)}
