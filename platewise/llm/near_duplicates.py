@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources.tables import table_path
-from .stored import stored
+from .stored import discard, stored
 from .words import Text, mix, ngrams, slices
 
 SHINGLE_WORDS = 5
@@ -34,8 +34,6 @@ PERCENT = 75
 #: A linked pair matches in 18 of 24 coordinates on average, and in fewer than 9 once in 50,000.
 COORDINATES = 24
 MATCHES = 9
-#: Fewer than this once in 5 billion.
-FEWEST_MATCHES = 4
 
 #: 64-bit words in the bitmap of a set.
 BITMAP_WORDS = 16
@@ -104,14 +102,6 @@ def _rarest_marks(sets: DataFrame) -> DataFrame:
             .select("x.mark", "id"))
 
 
-def _in_reach(apart: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``apart`` (``id``, ``part``) with enough marks that members of other parts have too. One
-    or two such marks come from a shared passage; a partner has more."""
-    marks = apart.join(sets, "id").select("id", "part", F.explode("marks").alias("mark"))
-    several = marks.groupBy("mark").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("mark")
-    return stored(marks.join(several, "mark", "left_semi").groupBy("id", "part").agg(F.count("*").alias("n")).where(F.col("n") >= FEWEST_MATCHES).select("id", "part"), "apart")
-
-
 def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """``id``, ``shingles`` and ``bitmap`` of the documents with the given ``id``."""
     chosen = documents.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
@@ -173,21 +163,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     marks = lambda name: sets.select(F.col("id").alias(name), F.col("marks").alias(f"marks_{name}"))
     met = F.size(F.array_intersect("marks_a", "marks_b")) >= MATCHES
     near = stored(stars.join(marks("a"), "a").join(marks("b"), "b").where(met).select("a", "b"), "pairs")
-    linked = stored(_confirmed(near, _sets_of(documents, near.selectExpr("a AS id").union(near.select("b")).distinct())), "linked")
+    full = _sets_of(documents, near.selectExpr("a AS id").union(near.select("b")).distinct())
+    linked = stored(_confirmed(near, full), "linked")
+    discard(full, near)
     group = connected_components(linked)
 
     # Members of a posting list that are still apart, by their rarest shingles: first against the
     # member with the smallest share of shingles of its own, then each against each.
     parts = _relabelled(posted, group)
     several = parts.groupBy("mark").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("mark")
-    apart = _in_reach(stored(parts.join(several, "mark", "left_semi").select("id", "part").distinct(), "apart"), sets)
+    apart = stored(parts.join(several, "mark", "left_semi").select("id", "part").distinct(), "apart")
+    discard(posted)
     rest = _sets_of(documents, apart)
     rare = stored(_rarest_shingles(rest).join(apart, "id").join(rest.select("id", "bitmap"), "id"), "postings")
     columns = ("id", "part", "size", "bitmap")
     hubs = rare.groupBy("shingle").agg(F.min_by(F.struct(*columns), F.struct(F.col("own") / F.col("size"), "id")).alias("hub")).select("shingle", "hub.*")
     linked = stored(linked.union(_confirmed(_meeting(hubs, rare), rest)), "linked")
-    rare = stored(_relabelled(rare, connected_components(linked)), "postings")
-    group = connected_components(linked.union(_confirmed(_meeting(rare, rare), rest)))
+    first, rare = rare, stored(_relabelled(rare, connected_components(linked)), "postings")
+    discard(first, apart)
+    linked = stored(linked.union(_confirmed(_meeting(rare, rare), rest)), "linked")
+    discard(rare, rest)
+    group = connected_components(linked)
 
     whole = (merged.join(group, merged["id"] == group["id"], "left")
              .select("n_shingles", "sum_a", "sum_b", F.coalesce("component", merged["id"]).alias("component_id")))
