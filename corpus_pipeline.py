@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and
-``sf_dir`` the folder with the label and benchmark tables. All but the last return documents.
+``sf_dir`` the folder with the label and benchmark tables. All but the last return documents, with the
+columns they came with. An empty table gives an empty one. Documents without an id are judged by their text
+alone: they are never copies, nor searched for benchmark items. Rows that repeat an id share its fate.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from platewise.sources.tables import table_path
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Null, empty and very short texts don't."""
     return quality_rules.keep_good(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
