@@ -8,19 +8,24 @@ words inside repeated phrases.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .labelled import labelled_rates
+from .stored import stored
 from .text_stats import COUNTS, RATES, counted, rates
 
-#: Labelled documents the forest and its threshold are set from, at most.
+#: Labelled documents the forest is fitted on, at most. Its threshold is set from all of them.
 SAMPLE_ROWS = 8_000
+#: Share of good documents that may go.
+LOST = 0.004
+STEPS = 10_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -90,37 +95,50 @@ def fails_plain_rules(n_words: np.ndarray, repeat_share: np.ndarray) -> np.ndarr
     return (n_words < MIN_WORDS) | (100 * repeat_share > MAX_REPEAT_PERCENT)
 
 
-def fit_rules(x: np.ndarray, good: np.ndarray, lost: float = 0.004) -> IsolationForest | None:
-    """A forest over good rows and the lowest threshold that loses at most the share ``lost`` of
-    them; if bad rows leave a gap above it, the threshold lies in the middle of the gap.
-
-    Rows that fail a plain rule are left out, as the forest never decides on them. Without good
-    rows there is no forest, and only the plain rules hold."""
+def fit_rules(x: np.ndarray, good: np.ndarray) -> IsolationForest | None:
+    """A forest over good rows. Rows that fail a plain rule are left out, as the forest never decides on
+    them. Without good rows there is no forest, and only the plain rules hold."""
     judged = ~fails_plain_rules(np.expm1(x[:, RATES.index("log_words")]).round(), x[:, RATES.index("repeat_words")])
     x, good = x[judged], good[judged]
     if not (good == 1).any():
         return None
-    usual, every = spread(x[good == 1]), spread(x)
-    forest = IsolationForest.fit(usual, every.min(axis=0), every.max(axis=0))
-    forest.threshold = float(np.quantile(forest.score(usual), 1 - lost))
-    bad = forest.score(spread(x[good == 0]))
-    if len(bad) and bad.min() > forest.threshold:
-        forest.threshold = float((forest.threshold + bad.min()) / 2)
-    return forest
+    every = spread(x)
+    return IsolationForest.fit(spread(x[good == 1]), every.min(axis=0), every.max(axis=0))
+
+
+def _scored(batches: Iterator[pa.RecordBatch], forest: IsolationForest | None) -> Iterator[tuple]:
+    """Slices of texts with their counts, anomaly, and failure of a plain rule."""
+    for part, c in counted(batches):
+        anomaly = forest.score(spread(rates(c))) if forest else np.zeros(part.num_rows)
+        yield part, c, anomaly, fails_plain_rules(c["n_words"], c["n_repeat_words"] / np.maximum(c["n_words"], 1))
 
 
-def _verdicts(documents: DataFrame, labels: DataFrame, sample_rows: int) -> Callable:
-    """A function that adds anomaly, failure of a plain rule, and the verdict to slices of texts."""
-    x, label = labelled_rates(documents, labels, "quality", sample_rows)
-    forest = fit_rules(x, label)
+def _score(documents: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[DataFrame, IsolationForest | None]:
+    """Counts, ``anomaly`` and ``base_failed`` of every document, and the forest with its threshold."""
+    forest = fit_rules(*labelled_rates(documents, labels, "quality", sample_rows))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, c, anomaly, failed in _scored(batches, forest):
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), *(pa.array(c[k], pa.int64()) for k in COUNTS), pa.array(anomaly), pa.array(failed)],
+                ["doc_id", *COUNTS, "anomaly", "base_failed"])
 
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for part, c in counted(batches):
-            anomaly = forest.score(spread(rates(c))) if forest else np.zeros(part.num_rows)
-            failed = fails_plain_rules(c["n_words"], c["n_repeat_words"] / np.maximum(c["n_words"], 1))
-            yield part, c, anomaly, failed, ~failed & (anomaly <= (forest.threshold if forest else 1.0))
+    scored = stored(documents.select("doc_id", "text").mapInArrow(
+        score, f"doc_id long, {', '.join(f'{k} long' for k in COUNTS)}, anomaly double, base_failed boolean"), "anomalies")
+    if forest:
+        forest.threshold = _threshold(scored, labels)
+    return scored, forest
 
-    return judged
+
+def _threshold(scored: DataFrame, labels: DataFrame, lost: float = LOST) -> float:
+    """The lowest threshold that loses at most the share ``lost`` of all documents labelled good; if those
+    labelled bad leave a gap above it, the middle of the gap. Anomalies are counted in steps of 1 / STEPS."""
+    marked = scored.where("NOT base_failed").join(labels.select("doc_id", F.col("quality").alias("label")).where("label IN (0, 1)"), "doc_id")
+    counts = marked.groupBy("label", F.ceil(F.col("anomaly") * STEPS).alias("step")).count().orderBy("step").collect()
+    good, bad = ([(r.step, r["count"]) for r in counts if r.label == label] for label in (1, 0))
+    at = int(np.searchsorted(np.cumsum([n for _, n in good]), (1 - lost) * sum(n for _, n in good)))
+    step = good[at][0]
+    return ((step + bad[0][0] - 1) / 2 if bad and bad[0][0] > step else step) / STEPS
 
 
 def judge(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -128,25 +146,17 @@ def judge(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
 
     Null and empty texts have no words and fail the rule on short texts. Repeated rows are judged
     alike, each on its own; other columns, whatever their names, are not read."""
-    judged = _verdicts(documents, labels, sample_rows)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, c, anomaly, failed, kept in judged(batches):
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *(pa.array(c[k], pa.int64()) for k in COUNTS), pa.array(anomaly), pa.array(failed), pa.array(kept)],
-                ["doc_id", *COUNTS, "anomaly", "base_failed", "kept"])
-
-    return documents.select("doc_id", "text").mapInArrow(
-        score, f"doc_id long, {', '.join(f'{k} long' for k in COUNTS)}, anomaly double, base_failed boolean, kept boolean")
+    scored, forest = _score(documents, labels, sample_rows)
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= (forest.threshold if forest else 1.0)))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The documents that :func:`judge` keeps, with all their columns; no row is moved."""
-    judged = _verdicts(documents, labels, sample_rows)
+    _, forest = _score(documents, labels, sample_rows)
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, *_, kept in judged(batches):
-            yield part.filter(pa.array(kept))
+        for part, _, anomaly, failed in _scored(batches, forest):
+            yield part.filter(pa.array(~failed & (anomaly <= (forest.threshold if forest else 1.0))))
 
     return documents.mapInArrow(filtered, documents.schema)
 
