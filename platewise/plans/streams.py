@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
 from ..sources.logs import read_payload_archive
+from ..sources.tables import table_path
 from ..streaming import logs as SL
 
 
 def _streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: SL.log_stream(spark, root, glob=f"{name}_log.parquet") for name in ("places", "search", "details")}
+    # A log is one file or a folder of files. As a pattern, its path may be either.
+    return {name: SL.log_stream(spark, table_path(root, f"{{{name}_log}}")) for name in ("places", "search", "details")}
 
 
 def run_stream_payload_archive(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

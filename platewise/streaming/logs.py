@@ -22,14 +22,13 @@ from ..sources.logs import read_payload_archive, upsert_payloads
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def log_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """An append-only stream of log rows from the Parquet files of ``folder``."""
+def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """An append-only stream of log rows from the Parquet files of a folder. A pattern as ``path`` may also
+    stand for a single file."""
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.load(path)
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:

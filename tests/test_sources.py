@@ -124,3 +124,19 @@ def test_materialize_table_and_view(spark, scratch):
     assert spark.table("staging.places_log_copy").count() == 1
     view = materialize_view(df.where("meta_osm_id = 1"), "places_of_one")
     assert view.count() == 2 and spark.sql("SELECT count(*) FROM places_of_one").first()[0] == 2
+
+
+def test_stream_jobs_read_a_log_of_one_file_or_of_several(spark, scratch):
+    from platewise.plans import streams
+
+    places = spark.createDataFrame([(i % 3, "{}", dt.datetime(2024, 12, 1 + i)) for i in range(6)], LOG_SCHEMA)
+    places.repartition(3).write.parquet(f"{scratch}/places_log.parquet")
+    log(spark, "details").write.parquet(f"{scratch}/details_log.parquet")
+    log(spark, "search").coalesce(1).write.parquet(f"{scratch}/parts")
+    (part,) = (name for name in os.listdir(f"{scratch}/parts") if name.endswith(".parquet"))
+    os.link(f"{scratch}/parts/{part}", f"{scratch}/search_log.parquet")
+    usage = {(r.log, r.month_start): (r.distinct_keys, r.log_rows) for r in streams.run_stream_monthly_usage(spark, scratch).collect()}
+    assert usage["places", dt.datetime(2024, 12, 1)] == (3, 6) and {name for name, _ in usage} == {"places", "search", "details"}
+    assert sum(rows for (name, _), (_, rows) in usage.items() if name == "search") == log(spark, "search").count()
+    archive = streams.run_stream_payload_archive(spark, scratch)
+    assert archive.where("log = 'places'").count() == 3 and archive.select("log").distinct().count() == 3
