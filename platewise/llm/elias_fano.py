@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 _HEADER = 4
+#: Low parts packed at a time; a multiple of 8, so that each lot begins with a new byte.
+_KEYS_AT_ONCE = 1 << 16
 
 #: Place of the k-th one in a byte.
 _ONE_AT = np.array([[([i for i in range(8) if byte >> i & 1] + [8] * 8)[k] for k in range(8)] for byte in range(256)], np.int64)
@@ -24,12 +26,16 @@ def encode(keys: np.ndarray) -> np.ndarray:
     bits = np.zeros(words * 64, np.uint8)
     bits[high + np.arange(n)] = 1
     unary = np.packbits(bits, bitorder="little").view(np.uint64)
-    low = np.zeros((n * low_bits + 63) // 64 * 64 + 64, np.uint8)
-    at = np.arange(n) * low_bits
-    for k in range(low_bits):
-        low[at + k] = (keys >> np.uint64(k)).astype(np.uint8) & 1
+    low = np.zeros((n * low_bits + 63) // 64 * 8 + 8, np.uint8)
+    for a in range(0, n if low_bits else 0, _KEYS_AT_ONCE):
+        part = keys[a:a + _KEYS_AT_ONCE]
+        digits = np.empty((len(part), low_bits), np.uint8)
+        for k in range(low_bits):
+            digits[:, k] = (part >> np.uint64(k)).astype(np.uint8) & 1
+        packed = np.packbits(digits.ravel(), bitorder="little")
+        low[a * low_bits // 8:][:len(packed)] = packed
     zeros = np.concatenate(([0], np.cumsum(64 - np.bitwise_count(unary).astype(np.int64))))[:-1].astype(np.uint64)
-    return np.concatenate((np.array([n, low_bits, words, base], np.uint64), unary, zeros, np.packbits(low, bitorder="little").view(np.uint64)))
+    return np.concatenate((np.array([n, low_bits, words, base], np.uint64), unary, zeros, low.view(np.uint64)))
 
 
 class EliasFano:
@@ -88,13 +94,15 @@ class EliasFano:
         step = np.minimum(step, last - 1)
         start, high = self._range(step)
         open_ = np.flatnonzero(start < high)
-        first, end = start[open_], high[open_]
+        first, end, sought = start[open_], high[open_], low[open_]
         while len(open_):
             middle = (first + end) >> 1
-            less = self._low_part(middle) < low[open_]
+            less = (self._low_part(middle) < sought) & (first < end)
             first, end = np.where(less, middle + 1, first), np.where(less, end, middle)
-            start[open_] = first
             more = first < end
-            open_, first, end = open_[more], first[more], end[more]
+            left = np.count_nonzero(more)
+            if left < 0.7 * len(more):
+                start[open_[~more]] = first[~more]
+                open_, first, end, sought = open_[more], first[more], end[more], sought[more]
         found = (start < high) & (self._low_part(np.minimum(start, self.n - 1)) == low) & ~below & ~beyond
         return np.where(below, 0, np.where(beyond, self.n, start)), found

@@ -37,6 +37,10 @@ DISCOUNT = 0.75
 HELD = 6_000_000
 #: A segment of n-grams comes from about so many tokens of the text.
 SEGMENT_TOKENS = 1_000_000
+#: Tokens looked up together. Each lot visits most segments, whose number grows with the text.
+LOOKED_UP = 500_000
+#: Rows passed on at a time, so that the buffers between worker and executor stay small.
+PASSED_ON = 1 << 18
 #: A byte b stands for 10 ** (-b / STEPS), the largest such value not above the exact one; 255 stands for 0.
 STEPS = 40
 
@@ -47,8 +51,11 @@ def to_byte(share: np.ndarray) -> np.ndarray:
     return np.clip(np.ceil(-np.log10(np.maximum(share, 1e-9)) * STEPS - 1e-9), 0, 255).astype(np.uint8)
 
 
+_SHARES = np.append(10.0 ** (-np.arange(255) / STEPS), 0.0)
+
+
 def from_byte(code: np.ndarray) -> np.ndarray:
-    return np.where(code == 255, 0.0, 10.0 ** (-code.astype(float) / STEPS))
+    return _SHARES[code]
 
 
 @dataclass
@@ -87,6 +94,33 @@ def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, ends, END), np.repeat(np.arange(text.rows), text.n_words + 1)
 
 
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], np.ndarray, np.ndarray]]:
+    """Slices of texts to be looked up together, with their tokens and the row of each."""
+    parts: list[pa.RecordBatch] = []
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    rows = 0
+
+    def lot() -> tuple[list[pa.RecordBatch], np.ndarray, np.ndarray]:
+        return parts, *(np.concatenate(v) for v in zip(*found, strict=True))
+
+    for part in slices(batches, "text"):
+        tokens, row = text_tokens(part.column("text"))
+        parts.append(part)
+        found.append((tokens, row + rows))
+        rows += part.num_rows
+        if sum(len(t) for t, _ in found) >= LOOKED_UP:
+            yield lot()
+            parts, found, rows = [], [], 0
+    if parts:
+        yield lot()
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of a sorted array and the sum of their counts."""
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), dtype=bool), keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+
 def _located(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{folder}/{name}" if "://" in folder or folder.startswith("file:") else f"file://{folder}/{name}")
 
@@ -95,11 +129,11 @@ def _mapped(folder: str, name: str) -> np.ndarray:
     """A file of the shared folder, mapped into memory; from a remote store by way of an unnamed local file."""
     system, path = _located(folder, name)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, np.uint64, "r")
+        return np.asarray(np.memmap(path, np.uint64, "r"))
     with tempfile.TemporaryFile() as local, system.open_input_stream(path) as source:
         shutil.copyfileobj(source, local, 1 << 20)
         local.flush()
-        return np.memmap(local, np.uint64, "r")
+        return np.asarray(np.memmap(local, np.uint64, "r"))
 
 
 class Reader:
@@ -121,27 +155,33 @@ class Reader:
         return self._files[segment.name]
 
     def rank(self, level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Number, presence, value, and the context's remaining weight, for each key of a level."""
+        """Number, presence, value, and the context's remaining weight, for each key of a level. A key that
+        occurs several times is looked up once."""
         segments = self.model.levels[level]
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.ones(len(keys), dtype=bool)
+        np.not_equal(keys[1:], keys[:-1], out=new[1:])
+        keys = keys[new]
         number, found, value, rest = np.zeros(len(keys), np.int64), np.zeros(len(keys), dtype=bool), np.zeros(len(keys), np.int64), np.zeros(len(keys), np.uint8)
-        order = np.argsort(keys, kind="stable")
-        cuts = np.searchsorted(keys[order], np.array([s.first for s in segments], np.uint64))
+        cuts = np.searchsorted(keys, np.array([s.first for s in segments], np.uint64))
         cuts = np.concatenate(([0], cuts[1:], [len(keys)])) if segments else []
         for segment, a, b in zip(segments, cuts, cuts[1:], strict=False):
             if a == b:
                 continue
-            at = order[a:b]
             index, values, left = self._open(segment)
-            r, f = index.rank(keys[at])
-            number[at], found[at] = r + segment.at, f
+            r, found[a:b] = index.rank(keys[a:b])
+            number[a:b] = r + segment.at
             if segment.n:
-                value[at] = np.where(f, values[np.minimum(r, segment.n - 1)], 0)
+                value[a:b] = np.where(found[a:b], values[np.minimum(r, segment.n - 1)], 0)
             if level:
                 width = self.model.width()
-                context = (keys[at] // np.uint64(width)).astype(np.int64) - segment.first // width
+                context = (keys[a:b] // np.uint64(width)).astype(np.int64) - segment.first // width
                 inside = (context >= 0) & (context < segment.parents)
-                rest[at] = np.where(inside, left[np.clip(context, 0, max(segment.parents - 1, 0))], 0)
-        return number, found, value, rest
+                rest[a:b] = np.where(inside, left[np.clip(context, 0, max(segment.parents - 1, 0))], 0)
+        at = np.empty(len(order), np.int64)
+        at[order] = np.cumsum(new) - 1
+        return number[at], found[at], value[at], rest[at]
 
     def nodes(self, tokens: np.ndarray, row: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Per level: which tokens have a context there, their key, whether the n-gram that is one word
@@ -194,28 +234,33 @@ def _counted(documents: DataFrame, model: Model, level: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, inverse = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            return keys, np.bincount(inverse, np.concatenate([n for _, n in held]), len(keys)).astype(np.int64)
+        def merge() -> None:
+            keys, n = (np.concatenate(v) for v in zip(*held, strict=True))
+            held.clear()
+            order = np.argsort(keys)
+            keys, n = keys[order], n[order]
+            del order
+            held.append(_summed(keys, n))
 
-        def batch() -> pa.RecordBatch:
-            keys, n = merged()
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        def rows() -> Iterator[pa.RecordBatch]:
+            keys, n = held.pop()
+            for a in range(0, len(keys), PASSED_ON):
+                yield pa.RecordBatch.from_arrays([pa.array(v[a:a + PASSED_ON]) for v in (keys.view(np.int64), n)], ["key", "n"])
 
-        for part in slices(batches, "text"):
-            tokens, row = text_tokens(part.column("text"))
+        for _, tokens, row in _lots(batches):
             if level:
-                has_context, keys, shorter, *_ = list(Reader(model).nodes(tokens, row, level + 1))[-1]
+                for has_context, keys, shorter, *_ in Reader(model).nodes(tokens, row, level + 1):
+                    pass
                 tokens = keys[has_context & shorter]
             keys, n = np.unique(tokens, return_counts=True)
             held.append((keys, n.astype(np.int64)))
             if sum(len(k) for k, _ in held) > HELD:
-                held[:] = [merged()]
+                merge()
                 if len(held[0][0]) > HELD // 2:
-                    yield batch()
-                    held.clear()
+                    yield from rows()
         if held:
-            yield batch()
+            merge()
+            yield from rows()
 
     return documents.select("text").mapInArrow(count, "key long, n long")
 
@@ -225,9 +270,7 @@ def _ranges(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[tuple[np.n
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
-        keys, n = (np.concatenate(v) for v in zip(*held, strict=True))
-        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        return keys[first], np.add.reduceat(n, first)
+        return _summed(*(np.concatenate(v) for v in zip(*held, strict=True)))
 
     for batch in batches:
         keys, n = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()
@@ -308,12 +351,11 @@ def score_texts(documents: DataFrame, model: Model, *keep: str) -> DataFrame:
     text gives every token the probability of an unseen word."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model)
-        for part in slices(batches, "text"):
-            tokens, row = text_tokens(part.column("text"))
+        for parts, tokens, row in _lots(batches):
             known, base, p = reader.probabilities(tokens, row)
-            total = lambda v: np.bincount(row, v, part.num_rows)
+            total = lambda v: np.bincount(row, v, sum(part.num_rows for part in parts))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *(part.column(c) for c in keep), pa.array(total(None).astype(np.int64)), pa.array(total(known).astype(np.int64)), pa.array(total(np.log10(base))), pa.array(total(np.log10(p)))],
+                [*(pa.concat_arrays([part.column(c) for part in parts]) for c in ("doc_id", *keep)), pa.array(total(None).astype(np.int64)), pa.array(total(known).astype(np.int64)), pa.array(total(np.log10(base))), pa.array(total(np.log10(p)))],
                 ["doc_id", *keep, "n_tokens", "n_known", "base_score", "score"])
 
     kept = "".join(f", {c} {documents.schema[c].dataType.simpleString()}" for c in keep)

@@ -147,6 +147,27 @@ def test_language_model_is_read_from_the_shared_folder_in_any_number_of_segments
     assert set(spark.sparkContext.listFiles) == before
 
 
+def test_many_short_texts_are_looked_up_together():
+    # Each lookup visits most segments of the model, so it must not come once per slice of the text.
+    texts = pa.RecordBatch.from_arrays([pa.array(["word " * 20_000] * 40)], ["text"])
+    lots = list(language_model._lots(iter([texts])))
+    assert len(list(language_model.slices(iter([texts]), "text"))) == 4 and len(lots) == 2
+    for parts, tokens, row in lots:
+        assert np.bincount(row).tolist() == [20_001] * sum(part.num_rows for part in parts) and len(tokens) == len(row)
+
+
+def test_repeated_keys_are_looked_up_once(monkeypatch):
+    keys = np.arange(0, 3_000_000, 30, dtype=np.uint64)
+    model = language_model.Model([[language_model.Segment("made-up", 0, len(keys), 0)]])
+    reader, asked = language_model.Reader(model), []
+    index = EliasFano(encode(keys))
+    monkeypatch.setattr(EliasFano, "rank", lambda self, x, rank=EliasFano.rank: asked.append(len(x)) or rank(self, x))
+    monkeypatch.setattr(reader, "_open", lambda segment: (index, np.arange(len(keys)), np.zeros(0, np.uint8)))
+    number, found, value, _ = reader.rank(0, np.array([2_999_970, 31, 60, 31, 2_999_970], np.uint64))
+    assert asked == [3] and number.tolist() == [99_999, 2, 2, 2, 99_999]
+    assert found.tolist() == [True, False, True, False, True] and value.tolist() == [99_999, 0, 2, 0, 99_999]
+
+
 def test_assignment_fills_sequences_and_balances_cost():
     rng = np.random.default_rng(1)
     lengths = rng.geometric(1 / 600, 3000)
