@@ -129,7 +129,8 @@ def _reduced_venues(venues: DataFrame) -> DataFrame:
     filter would decode each point again; the distance join drops them."""
     v = venues.select(*[F.col(c).alias(OSM + c) for c in VENUE_LINK_COLUMNS])
     rest = [OSM + c for c in VENUE_LINK_COLUMNS if OSM + c != VENUE_ID]
-    per_id = v.where(F.col(LINK_KEY[0]).isNotNull()).groupBy(*LINK_KEY[:2], OSM + "siret").agg(
+    # Dealt by name and point, the rows serve both groupings and move once.
+    per_id = v.where(F.col(LINK_KEY[0]).isNotNull()).repartition(*LINK_KEY[:2]).groupBy(*LINK_KEY[:2], OSM + "siret").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(VENUE_ID, *rest)).alias("_first"))
     return per_id.groupBy(*LINK_KEY[:2]).agg(F.sum("_n").alias("_venues"), F.collect_list("_first").alias("_venue")).withColumns({
         OSM + "normalized_name": F.col("_venue")[0][OSM + "normalized_name"], "_vp": F.col("_venue")[0][OSM + "meta_geo_point"]})
@@ -143,7 +144,8 @@ def _reduced_inspections(inspections: DataFrame) -> DataFrame:
     rest = [EA + c for c in INSPECTION_LINK_COLUMNS if EA + c != GRADE]
     newest = F.struct(F.col(DATE).isNull().alias("_undated"), (-F.unix_date(DATE)).alias("_newest"), GRADE, *rest)
     key = LINK_KEY[2:]
-    per_date = e.where(F.col(key[0]).isNotNull()).groupBy(*key, EA + "siret", DATE, GRADE).agg(
+    # Dealt by name and point, the rows serve all three groupings and move once.
+    per_date = e.where(F.col(key[0]).isNotNull()).repartition(*key).groupBy(*key, EA + "siret", DATE, GRADE).agg(
         F.count(F.lit(1)).alias("_n"), F.min(newest).alias("_first"))
     per_id = per_date.groupBy(*key, EA + "siret").agg(_dated().alias("_dated"), _date_counts().alias("_dates"), F.min("_first").alias("_first"))
     return per_id.groupBy(*key).agg(F.sum("_dated").alias("_dated"), F.flatten(F.collect_list("_dates")).alias("_dates"), F.collect_list("_first").alias("_inspection")).withColumns({

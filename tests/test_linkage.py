@@ -81,3 +81,13 @@ def test_unlinked_inspections(spark):
     # e is 30.1 m away, g and i fail the match rule, k's venue is a bar, l and m have a
     # NULL name on one side; p is not a restaurant inspection.
     assert left == {"e", "g", "i", "k", "l", "m"}
+
+
+def test_rows_of_a_name_and_point_move_once_before_they_are_paired(spark):
+    from platewise.operators import linkage
+
+    venues = spark.createDataFrame([], ", ".join(f"{c} {'struct<lon:double,lat:double>' if c == 'meta_geo_point' else 'string'}" for c in linkage.VENUE_LINK_COLUMNS))
+    kinds = {"geores": "struct<lon:double,lat:double>", "date_inspection": "date", "app_code_synthese_eval_sanit": "bigint"}
+    inspections = spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in linkage.INSPECTION_LINK_COLUMNS))
+    for reduced in (linkage._reduced_venues(venues), linkage._reduced_inspections(inspections)):
+        assert reduced._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
