@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_M, haversine_m, reach_cells_xyz, to_cartesian
 from ..session import run_folder
+from .prefilter import likely_in
 
 # Extra reach so that rounding in the 3-D coordinates cannot hide a pair at the boundary.
 BOUNDARY_SLACK_M = 0.001
@@ -66,7 +67,7 @@ def _with_reach(df: DataFrame, point: str, side: float, reach: float) -> DataFra
 def _written(df: DataFrame) -> DataFrame:
     """The rows with a number each, computed once. A task that runs again then deals them out alike."""
     path = f"{run_folder(df.sparkSession, 'distance_join')}/side"
-    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    df.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -118,6 +119,8 @@ def distance_join(
     if pairs_per_task:
         copied, home = _written(copied), _written(home)
         hot = _hot_cells(copied, home, pairs_per_task)
+        # Most cubes hold rows of one side only; those rows stay where they are.
+        copied, home = likely_in(copied, home, _CELL), likely_in(home, copied, _CELL)
         if not hot.isEmpty():
             copied, home = _dealt(copied, hot, "_copied_parts", "_home_parts"), _dealt(home, hot, "_home_parts", "_copied_parts")
             keys += ["_copied_parts_at", "_home_parts_at"]
