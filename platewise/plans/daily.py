@@ -115,7 +115,7 @@ class DailyRefresh:
         for name, log in logs.items():
             target = f"{self.log_path(name)}/batch=seed"
             if not self._done(target):
-                LG.append_responses(self.spark, log, self.log_path(name), batch_id="seed")
+                LG.append_responses(self.spark, log, self.log_path(name), batch_id="seed", settled=True)
             else:
                 LG.ensure_response_log(self.spark, self.log_path(name))
 

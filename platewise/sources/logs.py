@@ -53,11 +53,12 @@ def _check_no_nulls(batch: DataFrame) -> None:
 
 
 def append_responses(spark: SparkSession, batch: DataFrame, path: str, batch_id: str | None = None,
-                     fetched_at: dt.datetime | None = None) -> DataFrame:
+                     fetched_at: dt.datetime | None = None, settled: bool = False) -> DataFrame:
     """Append ``(meta_osm_id, response[, created_at])`` rows to the log at ``path``.
 
     ``created_at`` defaults to ``fetched_at`` (UTC now). The batch is computed once, into a work
-    folder: its rows may come from paid requests. Rows with a NULL field are refused before the
+    folder: its rows may come from paid requests. ``settled`` rows are read from files as they are and
+    need no such copy. Rows with a NULL field are refused before the
     log changes; there is no deduplication. Returns the appended rows as read back."""
     if "created_at" not in batch.columns:
         at = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -66,13 +67,14 @@ def append_responses(spark: SparkSession, batch: DataFrame, path: str, batch_id:
         F.col("meta_osm_id").cast("bigint"), F.col("response").cast("string"),
         F.col("created_at").cast("timestamp_ntz"),
     )
-    answers = f"{run_folder(spark, 'answers')}/batch"
-    batch.write.parquet(answers)
-    batch = spark.read.parquet(answers)
+    if not settled:
+        answers = f"{run_folder(spark, 'answers')}/batch"
+        batch.write.option("compression", "zstd").parquet(answers)
+        batch = spark.read.parquet(answers)
     _check_no_nulls(batch)
     ensure_response_log(spark, path)
     target = f"{path.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"
-    batch.write.mode("overwrite").parquet(target)
+    batch.write.mode("overwrite").option("compression", "zstd").parquet(target)
     return spark.read.parquet(target).select(*LOG_COLUMNS)
 
 
@@ -88,10 +90,11 @@ def latest_payloads(logs: dict[str, DataFrame]) -> DataFrame:
         "log", "meta_osm_id", F.col("_b.response").alias("response"), F.col("_b.created_at").alias("created_at"))
 
 
-def latest_payloads_from(rows: DataFrame) -> DataFrame:
+def latest_payloads_from(rows: DataFrame, *parts: str) -> DataFrame:
+    """The latest row per log and venue id, with the columns ``parts`` that follow from these two."""
     best = F.max_by(F.struct("response", "created_at"), F.struct("created_at", "response"))
-    return rows.groupBy("log", "meta_osm_id").agg(best.alias("_b")).select(
-        "log", "meta_osm_id", F.col("_b.response").alias("response"), F.col("_b.created_at").alias("created_at"))
+    return rows.groupBy("log", *parts, "meta_osm_id").agg(best.alias("_b")).select(
+        "log", *parts, "meta_osm_id", F.col("_b.response").alias("response"), F.col("_b.created_at").alias("created_at"))
 
 
 def _read_buckets(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
@@ -120,8 +123,9 @@ def upsert_payloads(fresh: DataFrame, archive: str) -> None:
         return
     release = Release(spark, archive)
     before = _read_buckets(spark, {name: release.tables[name] for name in touched if name in release.tables})
-    merged = latest_payloads_from(before.union(fresh.drop("bucket"))).withColumn("bucket", bucket)
-    merged.repartition("log", "bucket").write.partitionBy("log", "bucket").option("timestampNTZFormat", _NTZ_FORMAT).json(f"{release.folder}/payloads")
+    # Dealt by bucket, the rows serve both the choice of the latest and the files, and move once.
+    rows = before.union(fresh.drop("bucket")).withColumn("bucket", bucket).repartition("log", "bucket")
+    latest_payloads_from(rows, "bucket").write.partitionBy("log", "bucket").option("timestampNTZFormat", _NTZ_FORMAT).option("compression", "gzip").json(f"{release.folder}/payloads")
     for name, r in touched.items():
         release.tables[name] = f"{release.folder}/payloads/log={r.log}/bucket={r.bucket}"
     release.publish()

@@ -28,7 +28,7 @@ def snapshot_path(archive: str, run_date) -> str:
 def archive_snapshot(snapshot: DataFrame, archive: str, run_date) -> str:
     """Write ``snapshot`` as the archive entry of ``run_date``, replacing only that date."""
     path = snapshot_path(archive, run_date)
-    snapshot.write.mode("overwrite").parquet(path)
+    snapshot.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
 
 
@@ -43,7 +43,7 @@ def replace_raw_table(spark: SparkSession, snapshot: DataFrame, raw_path: str) -
     ``<raw_path>.before-<id>`` until its owner removes it."""
     run = uuid.uuid4().hex
     new, before = f"{raw_path.rstrip('/')}.new-{run}", f"{raw_path.rstrip('/')}.before-{run}"
-    snapshot.write.parquet(new)
+    snapshot.write.option("compression", "zstd").parquet(new)
     fs, target = file_system(spark, raw_path)
     moves = [(raw_path, before)] if fs.exists(target) else []
     for source, destination in [*moves, (new, raw_path)]:

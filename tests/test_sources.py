@@ -87,6 +87,14 @@ def test_payload_archive_upsert(spark, scratch):
     assert places[1].created_at == dt.datetime(2024, 12, 1)
 
 
+def test_payload_archive_is_smaller_than_its_text(spark, scratch):
+    text = '{"places":[{"rating":4.5}]}' * 2000
+    rows = spark.createDataFrame([(i, text, dt.datetime(2025, 1, 1)) for i in range(40)], "meta_osm_id long, response string, created_at timestamp_ntz")
+    got = LG.upsert_payload_archive(spark, {"places": rows}, f"{scratch}/arch").collect()
+    size = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(f"{scratch}/arch") for f in files)
+    assert len(got) == 40 and {r.response for r in got} == {text} and size < 40 * len(text) / 10
+
+
 def test_stream_archive_matches_batch_across_restarts(spark, scratch):
     rows = [(n, i, dt.datetime.fromisoformat(t), r) for n, i, t, r in LOG_ROWS]
     # Late arrival: the newest places row of venue 1 comes first, an older one after it.
