@@ -72,6 +72,7 @@ def pack(documents: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> Da
         def packed() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             names, ids, lengths = pa.concat_arrays([b[0] for b in block]), np.concatenate([b[1] for b in block]), np.concatenate([b[2] for b in block])
+            block.clear()
             pieces = np.array(assign(lengths), dtype=np.int64).reshape(-1, 5)
             begin = np.cumsum(lengths) - lengths
             for part in np.array_split(pieces, max(1, len(ids) >> 20)):
@@ -82,9 +83,8 @@ def pack(documents: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> Da
                      pa.array(length), pa.array(lengths[d]), pa.array(s + sequence), pa.array(offset)],
                     ["doc_id", "start", "ids", "length", "doc_tokens", "sequence_id", "offset"])
             sequence += int(pieces[:, 3].max()) + 1
-            block.clear()
 
-        for part in slices(batches, "text", 1 << 21):
+        for part in slices(batches, "text"):
             ids, lengths = encoder.encode(part.column("text"))
             block.append((part.column("doc_id"), np.insert(ids, np.cumsum(lengths), end).astype("<u4"), lengths + 1))
             if sum(len(b[1]) for b in block) >= BLOCK_TOKENS:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ class WordTokenizer:
         return mapped if all(pieces(word + mark) == [whole, *mark] for mark in ("", *END_MARKS)) else None
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
@@ -90,16 +90,20 @@ class WordTokenizer:
         """Ids of all rows, one after the other, and their number per row."""
         text = Text(column)
         hashes, first, inverse = np.unique(text.word_hashes(fold=False), return_index=True, return_inverse=True)
-        if len(self.place) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.forget()
-        place = np.fromiter(map(self.place.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
+        at = np.searchsorted(self.known, hashes)
+        place = np.full(len(hashes), -1)
+        old = np.flatnonzero(at < len(self.known))
+        old = old[self.known[at[old]] == hashes[old]]
+        place[old] = self.place[at[old]]
         new = np.flatnonzero(place < 0)
         if len(new):
             data = text.data.tobytes()
-            at = first[new]
-            encoded = self._encode_words([data[a:b].decode() for a, b in zip(text.starts[at].tolist(), text.ends[at].tolist(), strict=True)])
+            word = first[new]
+            encoded = self._encode_words([data[a:b].decode() for a, b in zip(text.starts[word].tolist(), text.ends[word].tolist(), strict=True)])
             place[new] = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(new))
-            self.place.update(zip(hashes[new].tolist(), place[new].tolist(), strict=True))
+            self.known, self.place = np.insert(self.known, at[new], hashes[new]), np.insert(self.place, at[new], place[new])
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))))
         place = place[inverse]

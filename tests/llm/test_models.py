@@ -196,3 +196,24 @@ def test_packed_pieces_give_back_the_token_ids(spark):
     taken = sorted((p.sequence_id, p.offset, p.length) for p in pieces)
     assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(taken, taken[1:]))
     assert pack(documents(spark, []), path).collect() == []
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_remembered_words_take_little_memory():
+    import tracemalloc
+
+    from platewise.llm.tokens import WordTokenizer
+
+    encoder = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(pa.array(["one"]))
+    # Made-up words, all different.
+    texts = [" ".join(f"w{k:x}" for k in range(at, at + 1000)) for at in range(0, 60_000, 1000)]
+    tracemalloc.start()
+    first = encoder.encode(pa.array(texts))
+    del first
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60_000 * 64
+    ids, lengths = encoder.encode(pa.array(texts[::-1]))
+    again = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode(pa.array(texts[::-1]))
+    assert ids.tolist() == again[0].tolist() and lengths.tolist() == again[1].tolist()
