@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
+from ..operators.prefilter import likely_in
 from ..sources.tables import table_path
 from .stored import discard, stored
 from .words import Text, mix, ngrams, slices
@@ -104,7 +105,9 @@ def _rarest_marks(sets: DataFrame) -> DataFrame:
 
 def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """``id``, ``shingles`` and ``bitmap`` of the documents with the given ``id``."""
-    chosen = documents.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    ids = ids.select(F.col("id").alias("doc_id")).distinct()
+    # Not a semi-join: Spark would do that first and move all texts.
+    chosen = likely_in(documents, ids, ["doc_id"]).join(ids, "doc_id")
     return stored(chosen.mapInArrow(_full_sets, "id long, shingles array<long>, bitmap array<long>"), "sets")
 
 
