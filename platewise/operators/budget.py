@@ -116,9 +116,15 @@ def rank_within_budget(eligible: DataFrame, key: str, budget: float, rank_col: s
     k = math.floor(budget) if budget is not None and budget > 0 else 0
     if k <= 0:
         return eligible.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
-    counts = eligible.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    ranks = _ranks(counts, key, rank_col).where(F.col(rank_col) <= k)
-    return eligible.join(ranks, eligible[key].eqNullSafe(ranks[key]), "inner").drop(ranks[key])
+    return ranked(eligible, key, rank_col, k)
+
+
+def ranked(rows: DataFrame, key: str, rank_col: str = "ranking", last: int | None = None) -> DataFrame:
+    """``rows`` with their competition rank by ``key`` (ascending, NULL first), up to rank ``last``."""
+    ranks = _ranks(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), key, rank_col)
+    if last is not None:
+        ranks = ranks.where(F.col(rank_col) <= last)
+    return rows.join(ranks, rows[key].eqNullSafe(ranks[key]), "inner").drop(ranks[key])
 
 
 def worklist(links: DataFrame, log: DataFrame, as_of, limit: float, key: str, columns, halve: bool = False) -> DataFrame:

@@ -173,6 +173,45 @@ def test_a_month_of_lookups_equals_a_plain_simulation(spark, scratch, data_dir):
     assert again == found
 
 
+def test_a_day_of_lookups_handles_only_links_within_its_budget(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from platewise.plans import lookup_month as M
+
+    for name in ("places", "search", "details"):
+        M.ensure_response_log(spark, f"{scratch}/{name}_log.parquet")
+    # Made up: 200 venues, every third one with two links, and two links without an id.
+    ids = sorted(i for i in range(200) for _ in range(1 + (i % 3 == 0)))
+    columns = sorted({*M.PLACES_WORKLIST_COLUMNS, *M.REVIEWS_WORKLIST_COLUMNS} - {M.ID})
+    links = spark.createDataFrame([(i,) for i in [None, None, *ids]], f"{M.ID} long").select(M.ID, *[F.lit("1").alias(c) for c in columns])
+    handled = []
+
+    def watched(spark, rows, log, limit, day):
+        handled.append(rows.count())
+        return places_worklist(spark, rows, log, limit, day)
+
+    def answer(log, day, requests):
+        return requests.select("meta_osm_id", F.when(F.col("meta_osm_id") % 7 != day.day, 200).otherwise(503).alias("status"), F.lit("{}").alias("response"))
+
+    places_worklist = M.places_worklist
+    monkeypatch.setattr(M, "places_worklist", watched)
+    found = [tuple(r)[1:] for r in M.lookup_month(spark, scratch, answer, dt.date(2025, 3, 1), f"{scratch}/run", links).orderBy("run_date").collect() if r.provider == "places"]
+    done, expected = set(), []
+    for day in range(1, 32):
+        open_ids = [*([] if done else [None, None]), *(i for i in ids if i not in done)]
+        requests = [i for i in open_ids if i is not None and open_ids.index(i) + 1 <= 100 - len(done)]
+        if not requests:
+            break
+        answered = [i for i in requests if i % 7 != day]
+        done |= set(answered)
+        expected.append((dt.date(2025, 3, day), len(requests), len(answered), len(done), 100.0 - len(done)))
+    assert found == expected and len(found) > 3
+    # Each worklist is drawn up from the one before and as many links behind it as there are lookups left.
+    assert handled[0] <= 102 and all(rows <= day[1] + day[4] + 3 for rows, day in zip(handled[1:], found, strict=False))
+
+
 def test_each_day_uses_its_own_snapshot(spark, scratch, data_dir):
     import datetime as dt
 
