@@ -38,15 +38,14 @@ def _queue(spark: SparkSession, link_rows: DataFrame, log: DataFrame, month: dt.
     return spark.read.parquet(path)
 
 
-def _within_reach(queue: DataFrame, work: DataFrame | None, remaining: float) -> DataFrame:
+def _within_reach(queue: DataFrame, work: DataFrame | None, last: int | None, remaining: float) -> DataFrame:
     """The rows that a worklist can take when ``remaining`` lookups are left: those of the last one,
-    ``work``, of which some were refused, and so many of the rows behind them.
+    ``work``, of which some were refused, and so many of the rows behind ``last``, the highest id requested.
 
     Every refused row is still within the budget, since only answers to other rows of its worklist
     reduced it. So no earlier worklist left a row behind."""
     if work is None:
         return queue.where(F.col("_place") <= remaining).drop("_place")
-    last = work.agg(F.max(ID)).first()[0]
     behind = queue.where(F.col(ID).isNotNull() if last is None else F.col(ID) > last)
     first = behind.agg(F.min("_place")).first()[0]
     again = work.select(*[c for c in queue.columns if c != "_place"])
@@ -88,13 +87,15 @@ def lookup_month(spark: SparkSession, root: str, answer: Answer, month: dt.date,
         before = read_log(spark, table_path(root, f"{log}_log"))
         queue = _queue(spark, link_rows.select(*columns), before, month, f"{folder}/queue/{log}")
         keys = B.keys_this_month(before, month).count()
-        rows, work = [], None
+        rows, work, last = [], None, None
         for day in (month.replace(day=d) for d in range(1, calendar.monthrange(month.year, month.month)[1] + 1)):
             path = f"{folder}/worklists/{log}/{day}"
             if not _written(spark, path):
-                open_rows = _within_reach(queue, work, max(0.0, budget - keys))
+                open_rows = _within_reach(queue, work, last, max(0.0, budget - keys))
                 write_table(spark, worklist(spark, open_rows, before.union(read_log_table(spark, new)), limit, day), path)
             work = spark.read.parquet(path)
+            # A refused venue may come alone after higher ids were answered.
+            last = max((i for i in (last, work.agg(F.max(ID)).first()[0]) if i is not None), default=None)
             requests = build(work).withColumnRenamed(request, "request")
             n = requests.count()
             if not n:

@@ -182,8 +182,8 @@ def test_a_day_of_lookups_handles_only_links_within_its_budget(spark, scratch, m
 
     for name in ("places", "search", "details"):
         M.ensure_response_log(spark, f"{scratch}/{name}_log.parquet")
-    # Made up: 200 venues, every third one with two links, and two links without an id.
-    ids = sorted(i for i in range(200) for _ in range(1 + (i % 3 == 0)))
+    # Made up: 200 venues, every third one with three links, and two links without an id.
+    ids = sorted(i for i in range(200) for _ in range(1 + 2 * (i % 3 == 0)))
     columns = sorted({*M.PLACES_WORKLIST_COLUMNS, *M.REVIEWS_WORKLIST_COLUMNS} - {M.ID})
     links = spark.createDataFrame([(i,) for i in [None, None, *ids]], f"{M.ID} long").select(M.ID, *[F.lit("1").alias(c) for c in columns])
     handled = []
@@ -209,7 +209,7 @@ def test_a_day_of_lookups_handles_only_links_within_its_budget(spark, scratch, m
         expected.append((dt.date(2025, 3, day), len(requests), len(answered), len(done), 100.0 - len(done)))
     assert found == expected and len(found) > 3
     # Each worklist is drawn up from the one before and as many links behind it as there are lookups left.
-    assert handled[0] <= 102 and all(rows <= day[1] + day[4] + 3 for rows, day in zip(handled[1:], found, strict=False))
+    assert handled[0] <= 102 and all(rows <= day[1] + day[4] + 4 for rows, day in zip(handled[1:], found, strict=False))
 
 
 def test_each_day_uses_its_own_snapshot(spark, scratch, data_dir):
