@@ -86,15 +86,26 @@ class EliasFano:
         """How many keys are below each ``x``, and whether ``x`` itself is a key."""
         if not self.n:
             return np.zeros(len(x), np.int64), np.zeros(len(x), dtype=bool)
+        # A number below the first key wraps around to one beyond the last.
         below = x < self.base
-        x = np.where(below, np.uint64(0), x - self.base)
-        step, low = (x >> np.uint64(self.low_bits)).astype(np.int64), x & np.uint64((1 << self.low_bits) - 1)
+        x = x - self.base
         last = self.unary.size * 64 - self.n
-        beyond = step >= last
-        step = np.minimum(step, last - 1)
-        start, high = self._range(step)
+        step, low = x >> np.uint64(self.low_bits), x & np.uint64((1 << self.low_bits) - 1)
+        beyond = step >= np.uint64(last)
+        start, high = self._range(np.minimum(step, np.uint64(last - 1)).astype(np.int64))
+        found = np.zeros(len(x), dtype=bool)
+        # Most high parts have one key or none, so the first one decides; the others are halved.
         open_ = np.flatnonzero(start < high)
-        first, end, sought = start[open_], high[open_], low[open_]
+        first, sought = start[open_], low[open_]
+        key = self._low_part(first)
+        found[open_] = key == sought
+        less = np.flatnonzero(key < sought)
+        open_, first, sought = open_[less], first[less] + 1, sought[less]
+        start[open_] = first
+        end = high[open_]
+        more = np.flatnonzero(first < end)
+        open_, first, end, sought = open_[more], first[more], end[more], sought[more]
+        halved, wanted = open_, sought
         while len(open_):
             middle = (first + end) >> 1
             less = (self._low_part(middle) < sought) & (first < end)
@@ -104,5 +115,10 @@ class EliasFano:
             if left < 0.7 * len(more):
                 start[open_[~more]] = first[~more]
                 open_, first, end, sought = open_[more], first[more], end[more], sought[more]
-        found = (start < high) & (self._low_part(np.minimum(start, self.n - 1)) == low) & ~below & ~beyond
-        return np.where(below, 0, np.where(beyond, self.n, start)), found
+        at = start[halved]
+        found[halved] = (at < high[halved]) & (self._low_part(np.minimum(at, self.n - 1)) == wanted)
+        if beyond.any():
+            start[beyond], found[beyond] = self.n, False
+        if below.any():
+            start[below], found[below] = 0, False
+        return start, found

@@ -2,8 +2,8 @@
 
 Level 1 holds the words, level k the successors of every (k-1)-gram. A successor is numbered relative
 to its context: by its rank among the words that ever follow the context's last word, which keeps the
-numbers small. Context and number make one increasing key, so a level is one monotone sequence; the
-rank of a context's first possible key points to its successors. Probabilities are smoothed by absolute
+numbers small. Context and number make one increasing key, so a level is one monotone sequence. Each
+context keeps where its successors begin, which turns their ranks into numbers. Probabilities are smoothed by absolute
 discounting, interpolated with the next shorter context, and stored in a byte each.
 
 Spark counts the n-grams and writes each level in segments to the shared folder. Tasks map the segments
@@ -60,13 +60,15 @@ def from_byte(code: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Segment:
-    """One file of a level: keys from ``first`` on, ``n`` of them, the earliest being number ``at``."""
+    """One file of a level: keys from ``first`` on, ``n`` of them, the earliest being number ``at``. They follow
+    ``parents`` contexts, of which ``begins`` (all or none) keep where their successors begin."""
 
     name: str
     first: int
     n: int
     at: int
     parents: int = 0
+    begins: int = 0
 
 
 @dataclass
@@ -145,31 +147,39 @@ class Reader:
         self.model = model
 
     def _open(self, segment: Segment) -> tuple:
-        """Keys, values of the keys, and the weight each context leaves to shorter ones."""
+        """Keys, values of the keys, the weight each context leaves to shorter ones, and where its successors begin."""
         if segment.name not in self._files:
             words = _mapped(self.model.folder, segment.name)
             size, kind = int(words[0]), int(words[1])
-            rest = words[2 + size:].view(np.uint8)
+            begins = words[2 + size:].view(np.uint32)[:segment.begins]
+            rest = words[2 + size + (segment.begins + 1) // 2:].view(np.uint8)
             values = rest[:segment.n * kind].view(np.int64 if kind == 8 else np.uint8)
-            self._files[segment.name] = (EliasFano(words[2:2 + size]), values, rest[segment.n * kind:segment.n * kind + segment.parents])
+            self._files[segment.name] = (EliasFano(words[2:2 + size]), values, rest[segment.n * kind:segment.n * kind + segment.parents], begins)
         return self._files[segment.name]
 
-    def rank(self, level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Number, presence, value, and the context's remaining weight, for each key of a level. A key that
-        occurs several times is looked up once."""
-        segments = self.model.levels[level]
+    def rank(self, level: int, keys: np.ndarray, relative: bool = False) -> tuple[np.ndarray, ...]:
+        """Number, presence, value, and the context's remaining weight, for each key of a level; with
+        ``relative`` also its number among the context's successors. A key that occurs several times is
+        looked up once."""
         order = np.argsort(keys)
         keys = keys[order]
         new = np.ones(len(keys), dtype=bool)
         np.not_equal(keys[1:], keys[:-1], out=new[1:])
-        keys = keys[new]
+        at = np.empty(len(order), np.int64)
+        at[order] = np.cumsum(new) - 1
+        return tuple(v[at] for v in self.rank_sorted(level, keys[new], relative))
+
+    def rank_sorted(self, level: int, keys: np.ndarray, relative: bool = False) -> tuple[np.ndarray, ...]:
+        """The same for keys that are distinct and in order."""
+        segments = self.model.levels[level]
         number, found, value, rest = np.zeros(len(keys), np.int64), np.zeros(len(keys), dtype=bool), np.zeros(len(keys), np.int64), np.zeros(len(keys), np.uint8)
+        among = np.zeros(len(keys) if relative else 0, np.int64)
         cuts = np.searchsorted(keys, np.array([s.first for s in segments], np.uint64))
         cuts = np.concatenate(([0], cuts[1:], [len(keys)])) if segments else []
         for segment, a, b in zip(segments, cuts, cuts[1:], strict=False):
             if a == b:
                 continue
-            index, values, left = self._open(segment)
+            index, values, left, *begins = self._open(segment)
             r, found[a:b] = index.rank(keys[a:b])
             number[a:b] = r + segment.at
             if segment.n:
@@ -178,17 +188,18 @@ class Reader:
                 width = self.model.width()
                 context = (keys[a:b] // np.uint64(width)).astype(np.int64) - segment.first // width
                 inside = (context >= 0) & (context < segment.parents)
-                rest[a:b] = np.where(inside, left[np.clip(context, 0, max(segment.parents - 1, 0))], 0)
-        at = np.empty(len(order), np.int64)
-        at[order] = np.cumsum(new) - 1
-        return number[at], found[at], value[at], rest[at]
+                context = np.clip(context, 0, max(segment.parents - 1, 0))
+                rest[a:b] = np.where(inside, left[context], 0)
+                if relative:
+                    among[a:b] = np.where(found[a:b], r - begins[0][context], 0)
+        return (number, found, value, rest, among) if relative else (number, found, value, rest)
 
     def nodes(self, tokens: np.ndarray, row: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Per level: which tokens have a context there, their key, whether the n-gram that is one word
         shorter exists, and then presence, value and the remaining weight of the context. For a level that
         has yet to be written, the first three alone."""
         unique, inverse = np.unique(tokens, return_inverse=True)
-        number, found, value, _ = (v[inverse] for v in self.rank(0, unique))
+        number, found, value, _ = (v[inverse] for v in self.rank_sorted(0, unique))
         everywhere = np.ones(len(tokens), dtype=bool)
         yield everywhere, tokens, everywhere, found, value, np.zeros(len(tokens), np.uint8)
         same = np.concatenate(([False], row[1:] == row[:-1]))
@@ -204,16 +215,15 @@ class Reader:
                 yield has_context, key, shorter, None, None, None
                 return
             at = np.flatnonzero(has_context)
-            number, found, value, rest = (np.zeros(len(tokens), t) for t in (np.int64, bool, np.int64, np.uint8))
-            number[at], found[at], value[at], rest[at] = self.rank(level, key[at])
+            number, found, value, rest, relative = (np.zeros(len(tokens), t) for t in (np.int64, bool, np.int64, np.uint8, np.int64))
+            if level + 1 < order:
+                # The next level numbers a token by its place among the successors of the context's last part.
+                number[at], found[at], value[at], rest[at], relative[at] = self.rank(level, key[at], relative=True)
+            else:
+                number[at], found[at], value[at], rest[at] = self.rank(level, key[at])
             found &= shorter
             yield has_context, key, shorter, found, value, rest
-            if level + 1 < order:
-                # Rank among the successors of the context's last part: numbers from its first one on.
-                starts, back = np.unique(begins[found], return_inverse=True)
-                relative = np.zeros(len(tokens), np.int64)
-                relative[found] = number[found] - self.rank(level, starts)[0][back]
-                context = number
+            context = number
 
     def probabilities(self, tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: whether it is known, its share of all tokens, and its probability after the
@@ -237,7 +247,8 @@ def _counted(documents: DataFrame, model: Model, level: int) -> DataFrame:
         def merge() -> None:
             keys, n = (np.concatenate(v) for v in zip(*held, strict=True))
             held.clear()
-            order = np.argsort(keys)
+            # Each lot is in order already, and a stable sort merges such runs.
+            order = np.argsort(keys, kind="stable")
             keys, n = keys[order], n[order]
             del order
             held.append(_summed(keys, n))
@@ -287,8 +298,9 @@ def _ranges(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[tuple[np.n
         yield merged()
 
 
-def _write_level(counts: DataFrame, model: Model, level: int) -> None:
-    """Write the keys and values of one level in segments."""
+def _write_level(counts: DataFrame, model: Model, level: int, longest: bool) -> None:
+    """Write the keys and values of one level in segments. The ``longest`` n-grams are no context, so nothing
+    is numbered by their place among successors."""
     width, folder = model.width(), model.folder
     if level:
         # Contexts are numbered in the order of hashes, so equal ranges of them hold about equal shares.
@@ -301,6 +313,7 @@ def _write_level(counts: DataFrame, model: Model, level: int) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, n in _ranges(batches, step):
+            begins = np.zeros(0, np.uint32)
             if level:
                 context = (keys // np.uint64(width)).astype(np.int64)
                 parent, inverse = np.unique(context, return_inverse=True)
@@ -308,6 +321,8 @@ def _write_level(counts: DataFrame, model: Model, level: int) -> None:
                 share = to_byte(np.maximum(n - DISCOUNT, 0) / total[inverse])
                 left = np.zeros(int(context[-1] - context[0]) + 1, np.uint8)
                 left[parent - parent[0]] = to_byte(np.maximum(1 - np.bincount(inverse, from_byte(share), len(parent)), 1e-6))
+                if not longest:
+                    begins = np.searchsorted(context, np.arange(context[0], context[-1] + 1)).astype(np.uint32)
                 first, values = int(context[0]) * width, share.tobytes() + left.tobytes()
             else:
                 first, left, values = int(keys[0]), np.zeros(0), n.astype(np.int64).tobytes()
@@ -316,13 +331,13 @@ def _write_level(counts: DataFrame, model: Model, level: int) -> None:
             system, path = _located(folder, name)
             system.create_dir(path.rsplit("/", 1)[0])
             with system.open_output_stream(path) as out:
-                out.write(np.array([len(code), 1 if level else 8], np.uint64).tobytes() + code.tobytes() + values + bytes(-len(values) % 8))
-            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (name, first, len(keys), len(left))], ["name", "first", "n", "parents"])
+                out.write(np.array([len(code), 1 if level else 8], np.uint64).tobytes() + code.tobytes() + begins.tobytes() + bytes(len(begins) % 2 * 4) + values + bytes(-len(values) % 8))
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (name, first, len(keys), len(left), len(begins))], ["name", "first", "n", "parents", "begins"])
 
-    parts = dealt.sortWithinPartitions("key").mapInArrow(write, "name string, first long, n long, parents long").collect()
+    parts = dealt.sortWithinPartitions("key").mapInArrow(write, "name string, first long, n long, parents long, begins long").collect()
     at, segments = 0, []
     for row in sorted(parts, key=lambda r: r["first"]):
-        segments.append(Segment(row["name"], row["first"], row["n"], at, row["parents"]))
+        segments.append(Segment(row["name"], row["first"], row["n"], at, row["parents"], row["begins"]))
         at += row["n"]
     model.levels.append(segments)
 
@@ -339,7 +354,7 @@ def fit(documents: DataFrame, order: int = ORDER) -> Model:
             counts = stored(counts.groupBy("key").agg(F.sum("n").alias("n")), "words")
             total = counts.agg(F.count("*"), F.sum("n")).first()
             model.vocabulary, model.tokens = total[0], total[1] or 0
-        _write_level(counts, model, level)
+        _write_level(counts, model, level, level + 1 == order)
     return model
 
 

@@ -147,6 +147,15 @@ def test_language_model_is_read_from_the_shared_folder_in_any_number_of_segments
     assert set(spark.sparkContext.listFiles) == before
 
 
+def test_each_part_of_the_model_is_searched_once_per_lookup(spark, monkeypatch):
+    texts = [prose(i, 200) for i in range(20)]
+    model = fit(documents(spark, list(enumerate(texts))))
+    asked = []
+    monkeypatch.setattr(EliasFano, "rank", lambda self, x, rank=EliasFano.rank: asked.append(len(x)) or rank(self, x))
+    language_model.Reader(model).probabilities(*language_model.text_tokens(pa.array(texts)))
+    assert len(asked) == sum(map(len, model.levels))
+
+
 def test_many_short_texts_are_looked_up_together():
     # Each lookup visits most segments of the model, so it must not come once per slice of the text.
     texts = pa.RecordBatch.from_arrays([pa.array(["word " * 20_000] * 40)], ["text"])
